@@ -75,8 +75,8 @@ def grid_cells_for(requests: DataFrame) -> DataFrame:
     """
     seq = F.sequence(F.lit(0), F.col("grid_resolution") - 1)
     return (with_calendar(requests)
-            .withColumn("lat_bin", F.explode(seq).cast("int"))
-            .withColumn("lon_bin", F.explode(seq).cast("int")))
+            .withColumn("lat_bin", F.explode(seq))
+            .withColumn("lon_bin", F.explode(seq)))
 
 
 def score_grid(valid_grids: DataFrame, model: ScoringModel) -> DataFrame:
@@ -141,9 +141,9 @@ def lattice_points(valid_areas: DataFrame, grid: GridSpec = MODEL_GRID) -> DataF
     land in a single task.
     """
     n = F.col("grid_size")
-    rows = (valid_areas.withColumn("i", F.explode(F.sequence(F.lit(0), n - 1)).cast("int"))
+    rows = (valid_areas.withColumn("i", F.explode(F.sequence(F.lit(0), n - 1)))
             .repartition("request_id", "i"))
-    pts = rows.withColumn("j", F.explode(F.sequence(F.lit(0), n - 1)).cast("int"))
+    pts = rows.withColumn("j", F.explode(F.sequence(F.lit(0), n - 1)))
     nd = n.cast("double")
     lat = F.col("center_latitude") + ((F.lit(2.0) * F.col("i") + F.lit(1.0)) / nd - F.lit(1.0)) \
         * F.col("radius_km") / F.lit(KM_PER_DEGREE)

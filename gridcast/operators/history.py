@@ -22,30 +22,41 @@ HISTORY_COLUMNS = INCIDENT_COLUMNS + ["location_ok"]
 _VERSION_ORDER = ["updated_at", "source_month"]
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
-    """One row per incident_id: the version with the greatest updated_at, then source_month.
+def _pick(raw: DataFrame, columns, agg) -> DataFrame:
+    """One row per incident_id, chosen by (updated_at, source_month) and then by a hash of the
+    whole row, so ties resolve the same way in every query. Only the needed columns travel
+    through the shuffle; the aggregation is partial, before the exchange."""
+    cols = [c for c in (columns or INCIDENT_COLUMNS) if c != "incident_id"]
+    rest = [c for c in cols if c not in _VERSION_ORDER]
+    row_hash = F.xxhash64(*INCIDENT_COLUMNS).alias("row_hash")
+    picked = raw.groupBy("incident_id").agg(agg(F.struct(*_VERSION_ORDER, row_hash, *rest)).alias("v"))
+    return picked.select("incident_id", *[F.col(f"v.{c}").alias(c) for c in cols])
 
-    The remaining columns break any further tie, so a rerun picks the same row.
-    """
-    rest = [c for c in INCIDENT_COLUMNS if c not in ["incident_id"] + _VERSION_ORDER]
-    latest = raw.groupBy("incident_id").agg(F.max(F.struct(*_VERSION_ORDER, *rest)).alias("v"))
-    return latest.select("incident_id", *[F.col(f"v.{c}").alias(c) for c in INCIDENT_COLUMNS[1:]])
+
+def latest_versions(raw: DataFrame, columns=None) -> DataFrame:
+    """One row per incident_id: the version with the greatest updated_at, then source_month."""
+    return _pick(raw, columns, F.max)
 
 
-def first_versions(raw: DataFrame) -> DataFrame:
+def first_versions(raw: DataFrame, columns=None) -> DataFrame:
     """One row per incident_id: its first delivery, the least updated_at, then source_month."""
-    rest = [c for c in INCIDENT_COLUMNS if c not in ["incident_id"] + _VERSION_ORDER]
-    first = raw.groupBy("incident_id").agg(F.min(F.struct(*_VERSION_ORDER, *rest)).alias("v"))
-    return first.select("incident_id", *[F.col(f"v.{c}").alias(c) for c in INCIDENT_COLUMNS[1:]])
+    return _pick(raw, columns, F.min)
+
 
+def current_history(raw: DataFrame, grid: GridSpec = MODEL_GRID, columns=None) -> DataFrame:
+    """The current incident table: latest versions, labels cleaned, and ``location_ok``.
 
-def current_history(raw: DataFrame, grid: GridSpec = MODEL_GRID) -> DataFrame:
-    """The current incident table: latest versions, labels cleaned, and ``location_ok``."""
-    cur = latest_versions(raw)
+    ``columns`` limits the table to the columns a query needs.
+    """
+    cols = list(columns or INCIDENT_COLUMNS)
+    if "incident_id" not in cols:
+        cols = ["incident_id"] + cols
+    cur = latest_versions(raw, cols)
     return cur.select(
         *[normalise_label(c).alias(c) if c in ("crime_type", "location_type") else F.col(c)
-          for c in INCIDENT_COLUMNS],
-        in_box("latitude", "longitude", grid).alias("location_ok"),
+          for c in cols],
+        *([in_box("latitude", "longitude", grid).alias("location_ok")]
+          if {"latitude", "longitude"} <= set(cols) else []),
     )
 
 
