@@ -19,22 +19,32 @@ from gridcast.sources.tables import INCIDENTS
 
 INCIDENT_COLUMNS = [f.name for f in INCIDENTS.fields]
 HISTORY_COLUMNS = INCIDENT_COLUMNS + ["location_ok"]
-_VERSION_ORDER = ["updated_at", "source_month"]
+
+
+# Order of versions: updated_at, then source_month, then the remaining columns in table order
+# with the free-text description last. Ties between distinct versions resolve the same way in
+# every query, in the streaming jobs and in SQL (ORDER BY these columns).
+VERSION_ORDER = (["updated_at", "source_month"]
+                 + [c for c in INCIDENT_COLUMNS if c not in ("updated_at", "source_month", "description")]
+                 + ["description"])
+
+
+def version_key():
+    """Struct whose ordering is the version order of incident rows."""
+    return F.struct(*VERSION_ORDER)
 
 
 def _pick(raw: DataFrame, columns, agg) -> DataFrame:
-    """One row per incident_id, chosen by (updated_at, source_month) and then by a hash of the
-    whole row, so ties resolve the same way in every query. Only the needed columns travel
-    through the shuffle; the aggregation is partial, before the exchange."""
+    """One row per incident_id chosen by the version order (partial aggregation, then one
+    shuffle on incident_id)."""
     cols = [c for c in (columns or INCIDENT_COLUMNS) if c != "incident_id"]
-    rest = [c for c in cols if c not in _VERSION_ORDER]
-    row_hash = F.xxhash64(*INCIDENT_COLUMNS).alias("row_hash")
-    picked = raw.groupBy("incident_id").agg(agg(F.struct(*_VERSION_ORDER, row_hash, *rest)).alias("v"))
+    picked = raw.groupBy("incident_id").agg(agg(version_key()).alias("v"))
     return picked.select("incident_id", *[F.col(f"v.{c}").alias(c) for c in cols])
 
 
 def latest_versions(raw: DataFrame, columns=None) -> DataFrame:
-    """One row per incident_id: the version with the greatest updated_at, then source_month."""
+    """One row per incident_id: the version with the greatest updated_at, then source_month,
+    then the rest of the row (see ``VERSION_ORDER``)."""
     return _pick(raw, columns, F.max)
 
 
@@ -165,11 +175,9 @@ def revisions(raw: DataFrame) -> DataFrame:
     Compares the earliest and the latest version (by updated_at, then source_month).
     """
     versions = raw.dropDuplicates()
-    rest = [c for c in INCIDENT_COLUMNS if c not in ["incident_id"] + _VERSION_ORDER]
-    order = F.struct(*_VERSION_ORDER, *rest)
     agg = versions.groupBy("incident_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_versions"),
-        F.min(order).alias("first"), F.max(order).alias("last"))
+        F.min(version_key()).alias("first"), F.max(version_key()).alias("last"))
     compared = [c for c in INCIDENT_COLUMNS if c not in ("incident_id", "updated_at", "source_month")]
     changed = F.array_compact(F.array(*[
         F.when(~_same(F.col(f"first.{c}"), F.col(f"last.{c}")), F.lit(c)) for c in compared]))

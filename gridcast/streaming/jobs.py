@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from gridcast.functions.grid import in_box, with_cells
 from gridcast.operators import forecast as fc
-from gridcast.operators.history import INCIDENT_COLUMNS
+from gridcast.operators.history import INCIDENT_COLUMNS, VERSION_ORDER, version_key
+from gridcast.sources.tables import INCIDENTS
 from gridcast.operators.requests import single_requests, validate_points
 from gridcast.settings import MODEL_GRID, RASTER_GRID
 from gridcast.sources import payloads as pl
@@ -119,14 +120,12 @@ def incident_upsert_stream(spark: SparkSession, source: str, output: str, checkp
                            trigger: str | None = None, max_files: int | None = None) -> StreamingQuery:
     """Keep each incident's latest version in state and log every change of it.
 
-    The state holds, per incident_id, the greatest (updated_at, source_month, row hash)
+    The state holds, per incident_id, the greatest version (updated_at, source_month, rest)
     version; older or repeated deliveries leave it as it is. Each micro-batch logs the
     current versions of the incidents it touched (see ``history_from_log``).
     """
     s = read_stream(spark, source, "incidents", max_files)
-    row_hash = F.xxhash64(*INCIDENT_COLUMNS).alias("row_hash")
-    latest = s.groupBy("incident_id").agg(
-        F.max(F.struct("updated_at", "source_month", row_hash, *UPSERT_VALUE)).alias("v"))
+    latest = s.groupBy("incident_id").agg(F.max(version_key()).alias("v"))
     flat = latest.select("incident_id", "v.updated_at", "v.source_month", *[f"v.{c}" for c in UPSERT_VALUE])
     w = (flat.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(lambda df, bid: write_micro_batch(df, output, bid)))
@@ -134,27 +133,18 @@ def incident_upsert_stream(spark: SparkSession, source: str, output: str, checkp
 
 
 CONTRIB_SCHEMA = "cell_id int, incident_date date, raster_lat int, raster_lon int, offences long, incidents long"
-_VERSION = ["upd", "src", "hash"]
-_CONTRIB = ["located", "cell_id", "incident_date", "raster_lat", "raster_lon", "offences"]
-
-
-def _versioned(s: DataFrame) -> DataFrame:
-    """Version key (updated_at, source_month, row hash) and the grid contribution of each row."""
-    cells = with_cells(s, grid=MODEL_GRID)
-    raster = with_cells(cells, grid=RASTER_GRID, prefix="r_")
-    return raster.select(
-        "incident_id", _micros("updated_at").alias("upd"), F.col("source_month").alias("src"),
-        F.xxhash64(*INCIDENT_COLUMNS).alias("hash"),
-        in_box("latitude", "longitude").alias("located"), "cell_id",
-        F.to_date("occurred_at").alias("incident_date"),
-        F.col("r_lat_bin").alias("raster_lat"), F.col("r_lon_bin").alias("raster_lon"),
-        F.coalesce(F.col("crime_count"), F.lit(0)).alias("offences"))
+_COMPARED = [c for c in VERSION_ORDER if c != "incident_id"]
 
 
 def _contribution(df: DataFrame, sign: int) -> DataFrame:
-    return (df.where("located")
-              .select("cell_id", "incident_date", "raster_lat", "raster_lon",
-                      (F.col("offences") * F.lit(sign)).alias("offences"), F.lit(sign).cast("long").alias("incidents")))
+    """Offences and incident count a version adds to its cell-day and raster cell."""
+    located = with_cells(with_cells(df.where(in_box("latitude", "longitude")), grid=MODEL_GRID),
+                         grid=RASTER_GRID, prefix="r_")
+    return located.select(
+        "cell_id", F.to_date("occurred_at").alias("incident_date"),
+        F.col("r_lat_bin").alias("raster_lat"), F.col("r_lon_bin").alias("raster_lon"),
+        (F.coalesce(F.col("crime_count"), F.lit(0)) * F.lit(sign)).alias("offences"),
+        F.lit(sign).cast("long").alias("incidents"))
 
 
 def incident_contribution_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -170,23 +160,20 @@ def incident_contribution_stream(spark: SparkSession, source: str, output: str,
     change log gives current totals (``cell_counts_from_log``, ``raster_from_log``).
     """
     from gridcast.streaming.io import latest_per_key, read_log
-    s = _versioned(read_stream(spark, source, "incidents", max_files))
-    latest = s.groupBy("incident_id").agg(F.max(F.struct(*_VERSION, *_CONTRIB)).alias("v"))
-    flat = latest.select("incident_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION + _CONTRIB])
+    s = read_stream(spark, source, "incidents", max_files)
+    latest = s.groupBy("incident_id").agg(F.max(version_key()).alias("v"))
+    flat = latest.select("incident_id", *[F.col(f"v.{c}").alias(c) for c in _COMPARED])
     versions_root, deltas_root = f"{output.rstrip('/')}/versions", f"{output.rstrip('/')}/changes"
-    version_schema = StructType.fromDDL(
-        "incident_id long, upd long, src string, hash long, located boolean, cell_id int, "
-        "incident_date date, raster_lat int, raster_lon int, offences long")
+    version_schema = INCIDENTS
 
     def handle(touched: DataFrame, batch_id: int) -> None:
         log = read_log(spark, versions_root, version_schema)
         prev = latest_per_key(log.where(F.col("micro_batch") < batch_id), ["incident_id"])
         prev = prev.join(touched.select("incident_id"), "incident_id", "left_semi").persist()
-        prev_keys = prev.select("incident_id", *[F.col(c).alias(f"prev_{c}") for c in _VERSION])
-        same = [F.col(c).eqNullSafe(F.col(f"prev_{c}")) for c in _VERSION]
+        prev_keys = prev.select("incident_id", F.struct(*_COMPARED).alias("prev_v"))
         changed = (touched.join(prev_keys, "incident_id", "left")
-                   .where(~(same[0] & same[1] & same[2]))
-                   .select("incident_id", *_VERSION, *_CONTRIB)).persist()
+                   .where(~F.struct(*_COMPARED).eqNullSafe(F.col("prev_v")))
+                   .select(*INCIDENT_COLUMNS)).persist()
         old = prev.join(changed.select("incident_id"), "incident_id", "left_semi")
         deltas = (_contribution(old, -1).unionByName(_contribution(changed, 1))
                   .groupBy("cell_id", "incident_date", "raster_lat", "raster_lon")
@@ -201,7 +188,7 @@ def incident_contribution_stream(spark: SparkSession, source: str, output: str,
     return _start(w, trigger)
 
 
-LATE_SCHEMA = "incident_id long, upd long, src string, hash long, occ long"
+LATE_SCHEMA = "incident_id long, occurred_at timestamp_ntz, updated_at timestamp_ntz, source_month string"
 
 
 def first_delivery_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -212,10 +199,8 @@ def first_delivery_stream(spark: SparkSession, source: str, output: str, checkpo
     versions leave it as it is. ``late_incidents_from_log`` reads the latest logged value.
     """
     s = read_stream(spark, source, "incidents", max_files)
-    prepared = s.select("incident_id", _micros("updated_at").alias("upd"), F.col("source_month").alias("src"),
-                        F.xxhash64(*INCIDENT_COLUMNS).alias("hash"), _micros("occurred_at").alias("occ"))
-    first = prepared.groupBy("incident_id").agg(F.min(F.struct("upd", "src", "hash", "occ")).alias("v"))
-    flat = first.select("incident_id", "v.upd", "v.src", "v.hash", "v.occ")
+    first = s.groupBy("incident_id").agg(F.min(version_key()).alias("v"))
+    flat = first.select("incident_id", "v.occurred_at", "v.updated_at", "v.source_month")
     w = (flat.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(lambda df, bid: write_micro_batch(df, output, bid)))
     return _start(w, trigger)

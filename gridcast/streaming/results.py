@@ -10,7 +10,7 @@ from gridcast.functions.grid import in_box
 from gridcast.functions.text import normalise_label
 from gridcast.sources.tables import FORECAST_REQUESTS, INCIDENTS
 from gridcast.streaming.io import latest_per_key, read_file_sink, read_log
-from gridcast.streaming.jobs import CONTRIB_SCHEMA, LATE_SCHEMA, UPSERT_VALUE, from_micros
+from gridcast.streaming.jobs import CONTRIB_SCHEMA, LATE_SCHEMA, UPSERT_VALUE
 
 
 def _schema(ddl: str) -> StructType:
@@ -78,10 +78,9 @@ def raster_from_log(spark: SparkSession, root: str) -> DataFrame:
 def late_incidents_from_log(spark: SparkSession, root: str, threshold_days: float = 30.0) -> DataFrame:
     """Incidents whose first delivery came more than ``threshold_days`` after they occurred."""
     cur = latest_per_key(read_log(spark, root, _schema(LATE_SCHEMA)), ["incident_id"])
-    delay = (F.col("upd") - F.col("occ")) / F.lit(86_400_000_000.0)
+    delay = F.expr("timestampdiff(MICROSECOND, occurred_at, updated_at)") / F.lit(86_400_000_000.0)
     return (cur.where(delay > F.lit(threshold_days))
-               .select("incident_id", from_micros("occ").alias("occurred_at"), from_micros("upd").alias("updated_at"),
-                       delay.alias("delay_days"), F.col("src").alias("source_month")))
+               .select("incident_id", "occurred_at", "updated_at", delay.alias("delay_days"), "source_month"))
 
 
 def windowed_counts(spark: SparkSession, path: str) -> DataFrame:
