@@ -9,6 +9,7 @@ from gridcast.functions.calendar import month_text
 from gridcast.operators import forecast as fc
 from gridcast.operators.requests import (single_requests, valid_batch_members, validate_areas,
                                          validate_grids, validate_points)
+from gridcast.plans import sql_text as _q
 from gridcast.plans.common import DEFAULT_AS_OF, registry, requests
 from gridcast.settings import DEFAULT_MODEL_ID, MAX_BATCH
 from gridcast.sources import registry as reg
@@ -139,3 +140,93 @@ def model_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.model_info(registry(spark, tables_dir))
+
+
+# ---- reference SQL (DuckDB) of what the queries return ------------------------------
+
+
+POINT_FORECAST_SQL = f"SELECT {_q.FORECAST_COLUMNS} FROM ({_q.SCORED}) WHERE batch_id IS NULL"
+
+_VALID_BATCHES = f"""SELECT batch_id FROM ({_q.VALIDATED}) WHERE batch_id IS NOT NULL
+GROUP BY batch_id HAVING count(*) BETWEEN 1 AND 100 AND count_if(len(errors) > 0) = 0"""
+
+BATCH_FORECAST_SQL = f"""SELECT batch_id, pos, {_q.FORECAST_COLUMNS} FROM ({_q.SCORED})
+WHERE batch_id IN ({_VALID_BATCHES})"""
+
+FORECAST_RISK_SUMMARY_SQL = f"""WITH rows AS (
+  SELECT prediction_date, risk_level, predicted_count, confidence_upper FROM ({POINT_FORECAST_SQL})
+  UNION ALL
+  SELECT prediction_date, risk_level, predicted_count, confidence_upper FROM ({BATCH_FORECAST_SQL}))
+SELECT strftime(prediction_date, '%Y-%m') AS month, risk_level, count(*) AS n_forecasts,
+  sum(predicted_count) AS total_predicted, avg(confidence_upper) AS mean_upper
+FROM rows GROUP BY ALL"""
+
+GRID_FORECAST_SQL = f"""SELECT request_id, lat_bin, lon_bin, prediction_date, horizon_days, grid_resolution,
+  {_q.round_count('mu')} AS predicted_count, {_q.risk('mu')} AS risk_level, model_version
+FROM ({_q.GRID_CELLS})"""
+
+GRID_RISK_COUNTS_SQL = f"""SELECT request_id,
+  CAST(count_if(risk_level = 'low') AS INTEGER) AS n_low, CAST(count_if(risk_level = 'medium') AS INTEGER) AS n_medium,
+  CAST(count_if(risk_level = 'high') AS INTEGER) AS n_high,
+  CAST(count_if(risk_level = 'critical') AS INTEGER) AS n_critical, sum(predicted_count) AS total_predicted
+FROM ({GRID_FORECAST_SQL}) GROUP BY request_id"""
+
+TOP_RISK_CELLS_SQL = f"""SELECT request_id, CAST(rank AS INTEGER) AS rank, lat_bin, lon_bin,
+  {_q.round_count('mu')} AS predicted_count, {_q.risk('mu')} AS risk_level
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY mu DESC, lat_bin, lon_bin) AS rank
+      FROM ({_q.GRID_CELLS}))
+WHERE rank <= 5"""
+
+_CENTRE_LAT = f"({_q.dbl(41.64)} + (a.a + 0.5::DOUBLE) * ({_q.dbl(42.02)} - {_q.dbl(41.64)}) / g.grid_resolution)"
+_CENTRE_LON = f"({_q.dbl(-87.94)} + (b.b + 0.5::DOUBLE) * ({_q.dbl(-87.52)} - {_q.dbl(-87.94)}) / g.grid_resolution)"
+
+GRID_RESCALED_SQL = f"""WITH c AS (
+  SELECT g.request_id, CAST(a.a AS INTEGER) AS lat_bin, CAST(b.b AS INTEGER) AS lon_bin,
+    {_q.rate('m', _q.lat_bin(_CENTRE_LAT), _q.lon_bin(_CENTRE_LON), _q.weekday('g.prediction_date'),
+             'month(g.prediction_date)')}
+      * g.horizon_days * 100::DOUBLE / (g.grid_resolution * g.grid_resolution) AS mu
+  FROM ({_q.VALID_GRIDS}) g, ({_q.model()}) m, range(0, g.grid_resolution) AS a(a),
+       range(0, g.grid_resolution) AS b(b))
+SELECT request_id, lat_bin, lon_bin, {_q.round_count('mu')} AS predicted_count, {_q.risk('mu')} AS risk_level FROM c"""
+
+_AREA_VALID = f"""SELECT * FROM area_requests
+WHERE {_q.in_box('center_latitude', 'center_longitude')} AND {_q.finite('radius_km')} AND radius_km >= 0
+  AND grid_size >= 1 AND hour BETWEEN 0 AND 23 AND day_of_week BETWEEN 0 AND 6 AND month BETWEEN 1 AND 12"""
+
+_AREA_POINTS = f"""SELECT r.request_id, CAST(i.i AS INTEGER) AS i, CAST(j.j AS INTEGER) AS j,
+  r.center_latitude + ((2::DOUBLE * i.i + 1::DOUBLE) / r.grid_size - 1::DOUBLE) * r.radius_km / 111.32::DOUBLE AS latitude,
+  r.center_longitude + ((2::DOUBLE * j.j + 1::DOUBLE) / r.grid_size - 1::DOUBLE) * r.radius_km
+    / (111.32::DOUBLE * cos(radians(r.center_latitude))) AS longitude,
+  r.hour, r.day_of_week, r.month
+FROM ({_AREA_VALID}) r, range(0, r.grid_size) AS i(i), range(0, r.grid_size) AS j(j)"""
+
+AREA_FORECAST_SQL = f"""WITH p AS (
+  SELECT p.*, {_q.lat_bin()} AS lat_bin, {_q.lon_bin()} AS lon_bin,
+    {_q.rate('m', _q.lat_bin(), _q.lon_bin(), 'p.day_of_week', 'p.month', 'p.hour')} AS mu
+  FROM ({_AREA_POINTS}) p, ({_q.model()}) m WHERE {_q.in_box()})
+SELECT request_id, i, j, latitude, longitude, lat_bin * 10 + lon_bin AS cell_id,
+  {_q.round_count('mu')} AS predicted_count, {_q.risk('mu')} AS risk_level FROM p"""
+
+SCORE_STORED_MODEL_SQL = f"""SELECT v.request_id, m.model_id,
+  {_q.rate('m', _q.lat_bin(), _q.lon_bin(), _q.weekday('prediction_date'), 'month(prediction_date)')} AS rate,
+  m.model_version
+FROM ({_q.VALIDATED}) v, ({_q.MODELS}) m WHERE len(v.errors) = 0"""
+
+CALENDAR_FEATURES_SQL = f"""SELECT request_id, {_q.lat_bin()} AS lat_bin, {_q.lon_bin()} AS lon_bin,
+  {_q.weekday('prediction_date')} AS day_of_week, CAST(month(prediction_date) AS INTEGER) AS month, 12 AS hour
+FROM ({_q.REQUESTS})
+WHERE {_q.finite('latitude')} AND {_q.finite('longitude')} AND prediction_date IS NOT NULL"""
+
+_META_OK = "(metadata_json IS NOT NULL AND json_valid(metadata_json) AND json_type(metadata_json) = 'OBJECT')"
+
+MODEL_CATALOG_SQL = f"""SELECT model_id, has_artifact,
+  CASE WHEN NOT has_artifact THEN 'baseline_v1'
+       WHEN {_META_OK} THEN COALESCE(json_extract_string(metadata_json, '$.version'), 'unknown')
+       ELSE 'unknown' END AS model_version,
+  CASE WHEN NOT has_artifact THEN 'PoissonRegressor'
+       WHEN {_META_OK} THEN json_extract_string(metadata_json, '$.name') END AS model_name,
+  CASE WHEN NOT has_artifact THEN 'baseline'
+       WHEN {_META_OK} THEN json_extract_string(metadata_json, '$.type') END AS model_type,
+  CASE WHEN NOT has_artifact THEN ['lat_bin', 'lon_bin', 'day_of_week', 'month', 'hour']
+       WHEN {_META_OK} THEN CAST(json_extract(metadata_json, '$.features') AS VARCHAR[]) END AS features
+FROM model_registry"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.plans import sql_text as _q
 from gridcast.operators import features as ft
 from gridcast.operators import history as hist
 from gridcast.plans.common import history
@@ -62,3 +63,62 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     usable = history(spark, tables_dir).where("location_ok")
     feats = ft.feature_input(usable)
     return ft.encode(feats, ft.fit_vocabularies(feats))
+
+
+# ---- reference SQL (DuckDB) of what the queries return ------------------------------
+
+INCIDENT_HISTORY_SQL = _q.CURRENT
+
+GRID_CELL_SQL = f"""SELECT incident_id,
+  CASE WHEN ok THEN {_q.lat_bin()} END AS lat_bin, CASE WHEN ok THEN {_q.lon_bin()} END AS lon_bin,
+  CASE WHEN ok THEN {_q.lat_bin()} * 10 + {_q.lon_bin()} END AS cell_id, {_q.in_box()} AS in_box
+FROM (SELECT *, {_q.finite('latitude')} AND {_q.finite('longitude')} AS ok FROM ({_q.LATEST}))"""
+
+TRAINING_COUNTS_SQL = _q.TRAINING
+
+_LOCATED_50 = f"""SELECT {_q.lat_bin('latitude', 50)} AS lat_bin, {_q.lon_bin('longitude', 50)} AS lon_bin,
+  strftime(occurred_at, '%Y-%m') AS month, crime_count
+FROM ({_q.CURRENT}) WHERE location_ok"""
+
+RASTER_SQL = f"""WITH s AS (SELECT lat_bin, lon_bin, sum(crime_count) AS c FROM ({_LOCATED_50}) GROUP BY ALL)
+SELECT CAST(a.a AS INTEGER) AS lat_bin, CAST(b.b AS INTEGER) AS lon_bin, CAST(COALESCE(s.c, 0) AS BIGINT) AS crime_count
+FROM range(0, 50) AS a(a) CROSS JOIN range(0, 50) AS b(b) LEFT JOIN s ON s.lat_bin = a.a AND s.lon_bin = b.b"""
+
+RASTER_BY_MONTH_SQL = f"""WITH s AS (SELECT month, lat_bin, lon_bin, sum(crime_count) AS c FROM ({_LOCATED_50}) GROUP BY ALL),
+months AS (SELECT DISTINCT month FROM s)
+SELECT m.month, CAST(a.a AS INTEGER) AS lat_bin, CAST(b.b AS INTEGER) AS lon_bin,
+  CAST(COALESCE(s.c, 0) AS BIGINT) AS crime_count
+FROM months m CROSS JOIN range(0, 50) AS a(a) CROSS JOIN range(0, 50) AS b(b)
+LEFT JOIN s ON s.month = m.month AND s.lat_bin = a.a AND s.lon_bin = b.b"""
+
+RASTER_MONTH_CHANGE_SQL = f"""WITH r AS ({RASTER_BY_MONTH_SQL})
+SELECT cur.month, cur.lat_bin, cur.lon_bin, cur.crime_count AS current, prev.crime_count AS previous,
+  cur.crime_count - prev.crime_count AS change
+FROM r cur JOIN r prev
+  ON prev.month = strftime(CAST(cur.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+ AND prev.lat_bin = cur.lat_bin AND prev.lon_bin = cur.lon_bin"""
+
+INCIDENT_QUARANTINE_SQL = f"""SELECT incident_id, source_month, reasons FROM (
+  SELECT incident_id, source_month, list_filter([
+    CASE WHEN NOT ({_q.finite('latitude')} AND {_q.finite('longitude')}) THEN 'no_coordinates' END,
+    CASE WHEN {_q.finite('latitude')} AND {_q.finite('longitude')} AND NOT {_q.in_box()} THEN 'outside_box' END,
+    CASE WHEN crime_type IS NULL THEN 'no_crime_type' END], lambda x: x IS NOT NULL) AS reasons
+  FROM ({_q.CURRENT}))
+WHERE len(reasons) > 0"""
+
+_COMPARED = ["case_number", "occurred_at", "block", "beat", "district", "crime_type", "description",
+             "location_type", "latitude", "longitude", "arrest", "domestic", "crime_count"]
+_ASC = ", ".join(f"{c} ASC NULLS FIRST" for c in hist.VERSION_ORDER)
+_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in hist.VERSION_ORDER)
+
+INCIDENT_REVISIONS_SQL = f"""WITH v AS (SELECT DISTINCT * FROM incidents),
+o AS (SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY {_ASC}) AS r_first,
+             row_number() OVER (PARTITION BY incident_id ORDER BY {_DESC}) AS r_last,
+             count(*) OVER (PARTITION BY incident_id) AS n FROM v),
+f AS (SELECT * FROM o WHERE r_first = 1 AND n >= 2),
+l AS (SELECT * FROM o WHERE r_last = 1 AND n >= 2)
+SELECT f.incident_id, CAST(f.n AS INTEGER) AS n_versions, f.updated_at AS first_updated_at,
+  l.updated_at AS last_updated_at,
+  list_filter([{", ".join(f"CASE WHEN f.{c} IS DISTINCT FROM l.{c} THEN '{c}' END" for c in _COMPARED)}],
+              lambda x: x IS NOT NULL) AS changed_columns
+FROM f JOIN l USING (incident_id)"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
                                StructType)
 
+from gridcast.plans import sql_text as _q
 from gridcast.functions.scoring import (interval_lower, interval_upper, poisson_deviance_term,
                                         poisson_rate, round_interval)
 from gridcast.operators import forecast as fc
@@ -208,3 +209,48 @@ def feature_table_fit(spark: SparkSession, tables_dir: str, reg_param: float = 0
     rows = [("intercept", float(model.intercept))] + list(zip(terms, coef))
     return spark.createDataFrame(rows, "term string, coefficient double")
 
+
+
+# ---- reference SQL (DuckDB) of what the queries return ------------------------------
+
+def _scored_training(model_sql: str) -> str:
+    return f"""SELECT t.*, {_q.rate('m', 't.lat_bin', 't.lon_bin', 't.day_of_week', 't.month', '12')} AS rate
+FROM ({_q.TRAINING}) t, ({model_sql}) m"""
+
+
+CALIBRATION_BINS_SQL = f"""SELECT CASE WHEN rate >= 5 THEN 7 WHEN rate >= 2 THEN 6 WHEN rate >= 1 THEN 5
+  WHEN rate >= 0.5 THEN 4 WHEN rate >= 0.2 THEN 3 WHEN rate >= 0.1 THEN 2 WHEN rate >= 0.05 THEN 1 ELSE 0 END AS band,
+  count(*) AS n_rows, avg(rate) AS mean_predicted, avg(crime_count) AS mean_observed
+FROM ({_scored_training(_q.model())}) GROUP BY band"""
+
+MODEL_DRIFT_SQL = f"""SELECT strftime(incident_date, '%Y-%m') AS month, count(*) AS n_rows, avg(rate) AS mean_predicted,
+  avg(crime_count) AS mean_observed, avg(crime_count) / avg(rate) AS ratio
+FROM ({_scored_training(_q.model())}) GROUP BY strftime(incident_date, '%Y-%m')"""
+
+_DEVIANCE = "2 * (CASE WHEN crime_count > 0 THEN crime_count * ln(crime_count / rate) ELSE 0 END - (crime_count - rate))"
+
+MODEL_COMPARISON_SQL = f"""SELECT t.model_id, t.model_version, count(*) AS n_rows, avg(rate) AS mean_predicted,
+  avg(abs(crime_count - rate)) AS mae, avg({_DEVIANCE}) AS deviance
+FROM (SELECT t.*, m.model_id, m.model_version,
+        {_q.rate('m', 't.lat_bin', 't.lon_bin', 't.day_of_week', 't.month', '12')} AS rate
+      FROM ({_q.TRAINING}) t, ({_q.MODELS}) m WHERE t.incident_date >= DATE '2025-01-01') t
+GROUP BY ALL"""
+
+FORECAST_VS_ACTUAL_SQL = f"""WITH tc AS ({_q.TRAINING}),
+span AS (SELECT min(incident_date) AS d0, max(incident_date) AS d1 FROM tc),
+f AS (SELECT s.*, {_q.round_count('mu')} AS predicted_count,
+        {_q.round_interval('greatest(0::DOUBLE, mu - 1.96::DOUBLE * sqrt(mu))')} AS lo,
+        {_q.round_interval('mu + 1.96::DOUBLE * sqrt(mu)')} AS hi, {_q.risk('mu')} AS risk_level,
+        s.prediction_date + (s.horizon - 1) AS end_date
+      FROM ({_q.SCORED}) s WHERE s.batch_id IS NULL)
+SELECT f.request_id, f.cell_id, f.prediction_date, f.horizon AS horizon_days, f.predicted_count,
+  CAST(sum(tc.crime_count) AS BIGINT) AS actual_count,
+  f.lo <= sum(tc.crime_count) AND sum(tc.crime_count) <= f.hi AS within_interval, f.risk_level
+FROM f, span, tc
+WHERE f.prediction_date >= span.d0 AND f.end_date <= span.d1
+  AND tc.cell_id = f.cell_id AND tc.incident_date BETWEEN f.prediction_date AND f.end_date
+GROUP BY f.request_id, f.cell_id, f.prediction_date, f.horizon, f.predicted_count, f.lo, f.hi, f.risk_level"""
+
+INTERVAL_COVERAGE_SQL = f"""SELECT risk_level, count(*) AS n_forecasts, avg(CASE WHEN within_interval THEN 1.0 ELSE 0.0 END) AS coverage,
+  avg(abs(actual_count - predicted_count)) AS mae
+FROM ({FORECAST_VS_ACTUAL_SQL}) GROUP BY risk_level"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.plans import sql_text as _q
 from gridcast.operators import forecast as fc
 from gridcast.plans.common import DEFAULT_AS_OF, registry
 from gridcast.settings import DEFAULT_MODEL_ID, MAX_BATCH
@@ -75,3 +76,10 @@ def payload_forecast_job(spark: SparkSession, tables_dir: str, model_id: str = D
                          as_of=DEFAULT_AS_OF) -> DataFrame:
     model = reg.load_model(registry(spark, tables_dir), model_id)
     return payload_forecasts(payloads(spark, tables_dir), model, as_of)
+
+
+# ---- reference SQL (DuckDB) of what the queries return ------------------------------
+
+PAYLOAD_ROUTE_STATS_SQL = """SELECT date_trunc('hour', received_at) AS hour_start, route, count(*) AS n_payloads,
+  count_if(body IS NULL OR NOT json_valid(body)) AS n_unreadable, CAST(COALESCE(sum(strlen(body)), 0) AS BIGINT) AS body_bytes
+FROM (SELECT DISTINCT * FROM request_payloads) GROUP BY ALL"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcast.plans import sql_text as _q
 from gridcast.functions.calendar import day_of_week, month_text
 from gridcast.functions.grid import in_box, is_finite, with_cells
 from gridcast.operators import history as hist
@@ -144,3 +145,66 @@ def request_cell_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_requests"),
         F.count("batch_id").alias("n_batched"),
         F.sum("horizon_days").cast("bigint").alias("total_horizon_days"))
+
+
+# ---- reference SQL (DuckDB) of what the queries return ------------------------------
+
+CELL_COUNT_PROFILE_SQL = f"""SELECT cell_id, count(*) AS n_days, sum(crime_count) AS total,
+  sum(crime_count) / count(*) AS mean_count, var_pop(crime_count) AS var_count, max(crime_count) AS max_count,
+  CASE WHEN sum(crime_count) <> 0 THEN var_pop(crime_count) / (sum(crime_count) / count(*)) END AS dispersion
+FROM ({_q.TRAINING}) GROUP BY cell_id"""
+
+HOUR_WEEKDAY_PROFILE_SQL = f"""WITH c AS (
+  SELECT {_q.weekday('CAST(occurred_at AS DATE)')} AS day_of_week, CAST(hour(occurred_at) AS INTEGER) AS hour,
+         count(*) AS n FROM ({_q.LATEST}) GROUP BY ALL),
+slots AS (SELECT CAST(d.d AS INTEGER) AS day_of_week, CAST(h.h AS INTEGER) AS hour
+          FROM range(0, 7) AS d(d) CROSS JOIN range(0, 24) AS h(h))
+SELECT s.day_of_week, s.hour, CAST(COALESCE(c.n, 0) AS BIGINT) AS n_incidents,
+  COALESCE(c.n, 0) / (SELECT count(*) FROM ({_q.LATEST})) AS share
+FROM slots s LEFT JOIN c USING (day_of_week, hour)"""
+
+MONTHLY_TYPE_TREND_SQL = f"""SELECT strftime(occurred_at, '%Y-%m') AS month, crime_type, count(*) AS n_incidents,
+  CAST(COALESCE(sum(crime_count), 0) AS BIGINT) AS offences
+FROM ({_q.CURRENT}) GROUP BY ALL"""
+
+DISTRICT_TYPE_MIX_SQL = f"""SELECT district, crime_type, count(*) AS n_incidents,
+  count(*) / sum(count(*)) OVER (PARTITION BY district) AS share
+FROM ({_q.CURRENT}) WHERE district IS NOT NULL AND crime_type IS NOT NULL GROUP BY district, crime_type"""
+
+TOP_CELLS_BY_YEAR_SQL = f"""WITH loc AS ({_q.LOCATED}),
+s AS (SELECT CAST(year(occurred_at) AS INTEGER) AS year, cell_id, COALESCE(sum(crime_count), 0) AS offences
+      FROM loc GROUP BY ALL),
+frame AS (SELECT y.year, CAST(c.c AS INTEGER) AS cell_id FROM (SELECT DISTINCT year FROM s) y CROSS JOIN range(0, 100) AS c(c))
+SELECT year, CAST(rank AS INTEGER) AS rank, cell_id, CAST(offences AS BIGINT) AS offences FROM (
+  SELECT f.year, f.cell_id, COALESCE(s.offences, 0) AS offences,
+         row_number() OVER (PARTITION BY f.year ORDER BY COALESCE(s.offences, 0) DESC, f.cell_id) AS rank
+  FROM frame f LEFT JOIN s USING (year, cell_id))
+WHERE rank <= 10"""
+
+DAILY_CITYWIDE_COUNTS_SQL = f"""WITH d AS (
+  SELECT CAST(occurred_at AS DATE) AS incident_date, count(*) AS n, COALESCE(sum(crime_count), 0) AS o
+  FROM ({_q.LATEST}) GROUP BY ALL),
+span AS (SELECT min(incident_date) AS d0, max(incident_date) AS d1 FROM d),
+dense AS (SELECT CAST(g.g AS DATE) AS incident_date FROM span, generate_series(span.d0, span.d1, INTERVAL 1 DAY) AS g(g))
+SELECT dense.incident_date, CAST(COALESCE(d.n, 0) AS BIGINT) AS n_incidents, CAST(COALESCE(d.o, 0) AS BIGINT) AS offences,
+  avg(COALESCE(d.n, 0)) OVER (ORDER BY dense.incident_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS mean_7d
+FROM dense LEFT JOIN d USING (incident_date)"""
+
+COORDINATE_QUALITY_REPORT_SQL = f"""SELECT source_month, count(*) AS n_rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM incidents i2 WHERE i2.source_month = i.source_month)) AS n_repeats,
+  count(DISTINCT incident_id) AS n_incidents,
+  count_if(NOT ({_q.finite('latitude')} AND {_q.finite('longitude')})) AS n_missing,
+  count_if({_q.finite('latitude')} AND {_q.finite('longitude')} AND NOT {_q.in_box()}) AS n_outside,
+  count_if({_q.in_box()} AND (latitude = {_q.dbl(41.64)} OR latitude = {_q.dbl(42.02)}
+                              OR longitude = {_q.dbl(-87.94)} OR longitude = {_q.dbl(-87.52)})) AS n_edge
+FROM incidents i GROUP BY source_month"""
+
+REPORT_DELAY_PROFILE_SQL = f"""WITH f AS (SELECT strftime(occurred_at, '%Y-%m') AS month,
+  epoch_us(updated_at) - epoch_us(occurred_at) AS us FROM ({_q.FIRST}))
+SELECT month, count(*) AS n_incidents, count_if(us > 7 * 86400000000) AS n_late_7d,
+  count_if(us > 60 * 86400000000) AS n_late_60d, max(us) / 3600000000::DOUBLE AS max_delay_hours
+FROM f GROUP BY month"""
+
+REQUEST_CELL_DEMAND_SQL = f"""SELECT strftime(received_at, '%Y-%m') AS month, {_q.lat_bin()} * 10 + {_q.lon_bin()} AS cell_id,
+  count(*) AS n_requests, count(batch_id) AS n_batched, CAST(sum(horizon) AS BIGINT) AS total_horizon_days
+FROM ({_q.VALIDATED}) WHERE len(errors) = 0 GROUP BY ALL"""

@@ -7,7 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridcast.plans import sql_text as _q
 from gridcast.plans.common import DEFAULT_AS_OF, registry
+from gridcast.plans.forecasts import POINT_FORECAST_SQL
+from gridcast.plans.history import RASTER_SQL
 from gridcast.session import work_path
 from gridcast.settings import DEFAULT_MODEL_ID
 from gridcast.sources.registry import load_model
@@ -87,3 +90,25 @@ def streaming_windowed_counts(spark: SparkSession, tables_dir: str, watermark: s
     _run(jobs.windowed_count_stream(spark, table_glob(tables_dir, "incidents"), f"{root}/out",
                                     f"{root}/checkpoint", watermark))
     return results.windowed_counts(spark, f"{root}/out")
+
+
+# ---- reference SQL (DuckDB): a drained stream equals these batch results ------------
+
+STREAMING_FORECAST_SQL = POINT_FORECAST_SQL
+
+STREAMING_REQUEST_DEDUPE_SQL = "SELECT DISTINCT * FROM forecast_requests"
+
+STREAMING_RISK_ALERTS_SQL = f"""SELECT request_id, cell_id, prediction_date, predicted_count, confidence_upper, model_version
+FROM ({POINT_FORECAST_SQL}) WHERE risk_level = 'critical'"""
+
+STREAMING_INCIDENT_UPSERT_SQL = f"""SELECT incident_id, updated_at, crime_type, location_type, latitude, longitude, arrest,
+  crime_count, location_ok FROM ({_q.CURRENT})"""
+
+STREAMING_CELL_COUNTS_SQL = f"""SELECT cell_id, incident_date, CAST(COALESCE(sum(crime_count), 0) AS BIGINT) AS crime_count
+FROM ({_q.LOCATED}) GROUP BY ALL"""
+
+STREAMING_RASTER_SQL = f"SELECT * FROM ({RASTER_SQL}) WHERE crime_count > 0"
+
+STREAMING_LATE_INCIDENTS_SQL = f"""SELECT incident_id, occurred_at, updated_at,
+  (epoch_us(updated_at) - epoch_us(occurred_at)) / 86400000000::DOUBLE AS delay_days, source_month
+FROM ({_q.FIRST}) WHERE epoch_us(updated_at) - epoch_us(occurred_at) > 30 * 86400000000"""
