@@ -8,6 +8,7 @@ aggregation (partial aggregation before the shuffle, no sort of the whole table)
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,10 +99,12 @@ def cell_day_counts(history: DataFrame, grid: GridSpec = MODEL_GRID) -> DataFram
 def training_counts(history: DataFrame, grid: GridSpec = MODEL_GRID) -> DataFrame:
     """Daily offences per cell over the whole history span, zero cell-days included.
 
-    Incidents are aggregated to cell-days first; the dense frame of cells x days is
-    generated from the span alone (it grows with days, not with incidents) and left-joined.
+    Incidents are aggregated to cell-days first and that small table (at most cells x days
+    rows) is kept, so the span and the counts come from one pass over the history. The dense
+    frame of cells x days is generated from the span alone (it grows with days, not with
+    incidents) and left-joined.
     """
-    daily = cell_day_counts(history, grid)
+    daily = cell_day_counts(history, grid).persist(StorageLevel.MEMORY_AND_DISK)
     span = daily.agg(F.min("incident_date").alias("d0"), F.max("incident_date").alias("d1"))
     frame = (span.where(F.col("d0").isNotNull())
                  .select(F.explode(F.sequence("d0", "d1")).alias("incident_date"))
@@ -133,7 +136,8 @@ def raster_by_month(history: DataFrame, grid: GridSpec = RASTER_GRID) -> DataFra
     """One dense raster per month of occurrence that has usable incidents."""
     sums = (located(history, grid).withColumn("month", month_text("occurred_at"))
             .groupBy("month", "lat_bin", "lon_bin")
-            .agg(F.sum("crime_count").alias("crime_count")))
+            .agg(F.sum("crime_count").alias("crime_count"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     months = sums.select("month").distinct()
     frame = (months.select("month", F.explode(F.sequence(F.lit(0), F.lit(grid.rows - 1))).alias("lat_bin"))
                    .select("month", "lat_bin", F.explode(F.sequence(F.lit(0), F.lit(grid.cols - 1))).alias("lon_bin")))

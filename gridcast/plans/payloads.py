@@ -15,8 +15,15 @@ from gridcast.sources.tables import read_table
 
 
 def payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The payload log with redeliveries (whole-row copies) removed."""
-    return read_table(spark, tables_dir, "request_payloads").dropDuplicates()
+    """The payload log with redeliveries (whole-row copies) removed.
+
+    Rows are hash-partitioned on payload_id into the session's shuffle partitions; that one
+    exchange serves the de-duplication and spreads the JSON parsing, the costly part, over
+    all tasks (a partition count set explicitly is not merged away by adaptive execution).
+    """
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    raw = read_table(spark, tables_dir, "request_payloads")
+    return raw.repartition(n, "payload_id").dropDuplicates()
 
 
 def request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,9 +31,8 @@ def request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejects(p: DataFrame, max_batch: int = MAX_BATCH) -> DataFrame:
-    return (p.select("payload_id", "route", pl.refusal_reason(F.col("route"), F.col("body"), max_batch)
-                     .alias("reason"))
-             .where(F.col("reason").isNotNull()))
+    return (pl.with_refusal(p, max_batch).where(F.col("reason").isNotNull())
+              .select("payload_id", "route", "reason"))
 
 
 def payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,14 +57,14 @@ def payload_forecasts(p: DataFrame, model: reg.ScoringModel, as_of=DEFAULT_AS_OF
                       max_batch: int = MAX_BATCH) -> DataFrame:
     """Forecasts of every accepted payload: points and batch members with intervals, grids
     cell by cell. Refused payloads give no rows (see ``rejects``)."""
-    accepted = p.where(pl.refusal_reason(F.col("route"), F.col("body"), max_batch).isNull())
-    kind = pl.route_kind(F.col("route"))
-    points = (accepted.where(kind.isin("point", "batch"))
-              .select("payload_id", kind.alias("kind"))
-              .join(pl.ingest(accepted.where(kind.isin("point", "batch"))), "payload_id"))
+    checked = pl.with_refusal(p, max_batch).where(F.col("reason").isNull()).drop("reason")
+    points = (checked.where(F.col("kind").isin("point", "batch"))
+              .select("payload_id", "kind")
+              .join(pl.ingest(checked.where(F.col("kind").isin("point", "batch")).drop("kind")), "payload_id"))
     scored = fc.stamp(fc.score_points(points, model), as_of)
-    grids = (accepted.where(kind == "grid")
-             .select(F.col("payload_id").alias("request_id"), pl.grid_fields(F.col("body")).alias("g"))
+    grids = (checked.where(F.col("kind") == "grid")
+             .select(F.col("payload_id").alias("request_id"),
+                     pl.grid_typed(pl.parsed(F.col("body"), pl.GRID_TEXT)).alias("g"))
              .select("request_id", "g.prediction_date", "g.horizon_days", "g.grid_resolution"))
     cells = fc.stamp(fc.score_grid(grids, model), as_of)
     null = F.lit(None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +66,7 @@ def top_cells_by_year(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     cur = _current(spark, tables_dir, ["occurred_at", "latitude", "longitude", "crime_count"])
     located = with_cells(cur.where(in_box("latitude", "longitude")))
     sums = located.groupBy(F.year("occurred_at").alias("year"), "cell_id").agg(
-        F.coalesce(F.sum("crime_count"), F.lit(0)).alias("offences"))
+        F.coalesce(F.sum("crime_count"), F.lit(0)).alias("offences")).persist(StorageLevel.MEMORY_AND_DISK)
     years = sums.select("year").distinct()
     frame = years.select("year", F.explode(F.sequence(F.lit(0), F.lit(MODEL_GRID.rows * MODEL_GRID.cols - 1)))
                          .alias("cell_id"))
@@ -85,7 +86,7 @@ def daily_citywide_counts(spark: SparkSession, tables_dir: str, window_days: int
     cur = _current(spark, tables_dir, ["occurred_at", "crime_count"])
     daily = cur.groupBy(F.to_date("occurred_at").alias("incident_date")).agg(
         F.count(F.lit(1)).alias("n_incidents"),
-        F.coalesce(F.sum("crime_count"), F.lit(0)).alias("offences"))
+        F.coalesce(F.sum("crime_count"), F.lit(0)).alias("offences")).persist(StorageLevel.MEMORY_AND_DISK)
     span = daily.agg(F.min("incident_date").alias("d0"), F.max("incident_date").alias("d1"))
     days = span.where(F.col("d0").isNotNull()).select("d1", F.explode(F.sequence("d0", "d1")).alias("incident_date"))
     dense = (days.join(daily, "incident_date", "left")

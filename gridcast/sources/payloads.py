@@ -20,6 +20,8 @@ from gridcast.settings import (BATCH_ROUTE, DEFAULT_HORIZON, DEFAULT_RESOLUTION,
 POINT_TEXT = "latitude STRING, longitude STRING, prediction_date STRING, horizon_days STRING"
 GRID_TEXT = "prediction_date STRING, horizon_days STRING, grid_resolution STRING"
 BATCH_TEXT = "requests ARRAY<STRING>"
+BODY_TEXT = ("latitude STRING, longitude STRING, prediction_date STRING, horizon_days STRING, "
+             "grid_resolution STRING, requests ARRAY<STRING>")
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -57,14 +59,26 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def point_fields(item: Column) -> Column:
-    """Struct of typed point fields plus ``errors``: the fields that are missing or fail."""
-    p = F.from_json(item, POINT_TEXT)
+def parsed(item: Column, fields: str = POINT_TEXT) -> Column:
+    """Parse once: the text's top-level keys (NULL unless it is an object) and its fields as text.
+
+    Typed values are derived from this struct, so each JSON text is parsed a single time
+    however many fields are read from it.
+    """
+    return F.struct(F.json_object_keys(item).alias("keys"), F.from_json(item, fields).alias("p"))
+
+
+def _given(s: Column, key: str) -> Column:
+    return F.coalesce(F.array_contains(s["keys"], F.lit(key)), F.lit(False))
+
+
+def point_typed(s: Column) -> Column:
+    """Typed point fields plus ``errors``, the fields that are missing or fail, from ``parsed``."""
+    p = s["p"]
     lat, lon = parse_double(p["latitude"]), parse_double(p["longitude"])
     date = parse_date(p["prediction_date"])
-    h_given = _has_key(item, "horizon_days")
-    horizon = F.when(h_given, parse_whole(p["horizon_days"])).otherwise(F.lit(DEFAULT_HORIZON))
-    obj = is_object(item)
+    horizon = F.when(_given(s, "horizon_days"), parse_whole(p["horizon_days"])).otherwise(F.lit(DEFAULT_HORIZON))
+    obj = s["keys"].isNotNull()
     errors = F.array_compact(F.array(
         F.when(~obj, F.lit("not an object")),
         F.when(obj & lat.isNull(), F.lit("latitude")),
@@ -76,12 +90,11 @@ def point_fields(item: Column) -> Column:
                     horizon.cast("int").alias("horizon_days"), errors.alias("errors"))
 
 
-def grid_fields(item: Column) -> Column:
-    p = F.from_json(item, GRID_TEXT)
+def grid_typed(s: Column) -> Column:
+    p = s["p"]
     date = parse_date(p["prediction_date"])
-    horizon = F.when(_has_key(item, "horizon_days"), parse_whole(p["horizon_days"])).otherwise(
-        F.lit(DEFAULT_HORIZON))
-    res = F.when(_has_key(item, "grid_resolution"), parse_whole(p["grid_resolution"])).otherwise(
+    horizon = F.when(_given(s, "horizon_days"), parse_whole(p["horizon_days"])).otherwise(F.lit(DEFAULT_HORIZON))
+    res = F.when(_given(s, "grid_resolution"), parse_whole(p["grid_resolution"])).otherwise(
         F.lit(DEFAULT_RESOLUTION))
     errors = F.array_compact(F.array(
         F.when(date.isNull(), F.lit("prediction_date")),
@@ -116,7 +129,22 @@ def route_kind(route: Column) -> Column:
 
 def batch_items(body: Column) -> Column:
     """The 'requests' array of a batch body as JSON texts, NULL when not an array."""
-    return F.when(is_object(body), F.from_json(body, BATCH_TEXT)["requests"])
+    return F.from_json(body, BATCH_TEXT)["requests"]
+
+
+def with_shape(payloads: DataFrame) -> DataFrame:
+    """Add the route kind, readability, the parsed body and, for batches, the parsed members."""
+    kind = route_kind(F.col("route"))
+    body = F.col("body")
+    step = (payloads.withColumn("kind", kind)
+            .withColumn("readable", is_readable(body))
+            .withColumn("top", F.when(F.col("kind").isNotNull(), parsed(body, BODY_TEXT))))
+    parsed_members = F.transform(F.col("top.p.requests"), lambda x: parsed(x))
+    return (step.withColumn("members_parsed", F.when(F.col("kind") == "batch", parsed_members))
+                .withColumn("members", F.transform("members_parsed", point_typed))
+                .withColumn("single", F.when(F.col("kind") == "point", point_typed(F.col("top"))))
+                .withColumn("grid", F.when(F.col("kind") == "grid", grid_typed(F.col("top"))))
+                .drop("members_parsed"))
 
 
 def ingest(payloads: DataFrame) -> DataFrame:
@@ -126,44 +154,43 @@ def ingest(payloads: DataFrame) -> DataFrame:
     that cannot be read, has the wrong shape or holds an empty batch gives one row with pos
     NULL and ``parse_ok`` false, so nothing is lost.
     """
-    kind = route_kind(F.col("route"))
-    body = F.col("body")
-    readable, obj = is_readable(body), is_object(body)
-    items = batch_items(body)
-    picked = (F.when((kind == "point") & obj, F.array(body))
-               .when((kind == "batch") & (F.size(items) > 0), items))
-    shape_error = (F.when(~readable, F.lit("unreadable body"))
+    shaped = with_shape(payloads.where(route_kind(F.col("route")).isin("point", "batch")))
+    obj = F.col("top.keys").isNotNull()
+    reqs = F.col("members")
+    picked = (F.when((F.col("kind") == "point") & obj, F.array(F.col("single")))
+               .when((F.col("kind") == "batch") & obj & (F.size(reqs) > 0), reqs))
+    shape_error = (F.when(~F.col("readable"), F.lit("unreadable body"))
                     .when(~obj, F.lit("body is not a JSON object"))
-                    .when((kind == "batch") & items.isNull(), F.lit("requests is not an array"))
-                    .when(kind == "batch", F.lit("empty batch")))
-    rows = (payloads.where(kind.isin("point", "batch"))
-            .select("payload_id", shape_error.alias("shape_error"),
-                    F.posexplode_outer(picked).alias("pos", "item")))
-    f = point_fields(F.col("item"))
-    errs = f["errors"]
-    parse_error = F.when(F.col("item").isNull(), F.col("shape_error")).when(
+                    .when((F.col("kind") == "batch") & reqs.isNull(), F.lit("requests is not an array"))
+                    .when(F.col("kind") == "batch", F.lit("empty batch")))
+    rows = shaped.select("payload_id", shape_error.alias("shape_error"),
+                         F.posexplode_outer(picked).alias("pos", "f"))
+    errs = F.col("f.errors")
+    parse_error = F.when(F.col("f").isNull(), F.col("shape_error")).when(
         F.size(errs) > 0, F.concat(F.lit("missing or bad: "), F.array_join(errs, ", ")))
     return rows.select(
         "payload_id", F.col("pos").cast("int").alias("pos"),
-        f["latitude"].alias("latitude"), f["longitude"].alias("longitude"),
-        f["prediction_date"].alias("prediction_date"), f["horizon_days"].alias("horizon_days"),
+        F.col("f.latitude").alias("latitude"), F.col("f.longitude").alias("longitude"),
+        F.col("f.prediction_date").alias("prediction_date"), F.col("f.horizon_days").alias("horizon_days"),
         parse_error.isNull().alias("parse_ok"), parse_error.alias("parse_error"))
 
 
-def refusal_reason(route: Column, body: Column, max_batch: int = MAX_BATCH) -> Column:
-    """First reason the service refuses a payload, NULL when it is accepted."""
-    kind = route_kind(route)
-    items = batch_items(body)
-    bad_shape = F.when(kind == "batch", items.isNull()).otherwise(~is_object(body))
-    fields_ok = (F.when(kind == "point", point_acceptable(point_fields(body)))
-                  .when(kind == "grid", grid_acceptable(grid_fields(body)))
-                  .otherwise(F.forall(items, lambda x: point_acceptable(point_fields(x)))))
-    return (F.when(kind.isNull(), F.lit("unknown_route"))
-             .when(~is_readable(body), F.lit("unreadable"))
-             .when(bad_shape, F.lit("bad_shape"))
-             .when((kind == "batch") & ((F.size(items) == 0) | (F.size(items) > F.lit(max_batch))),
-                   F.lit("bad_batch_size"))
-             .when(~F.coalesce(fields_ok, F.lit(False)), F.lit("invalid_fields")))
+def with_refusal(payloads: DataFrame, max_batch: int = MAX_BATCH) -> DataFrame:
+    """Add ``reason``: the first reason the service refuses a payload, NULL when accepted."""
+    shaped = with_shape(payloads)
+    kind, obj = F.col("kind"), F.col("top.keys").isNotNull()
+    items = F.col("top.p.requests")
+    bad_shape = F.when(kind == "batch", ~obj | items.isNull()).otherwise(~obj)
+    fields_ok = (F.when(kind == "point", point_acceptable(F.col("single")))
+                  .when(kind == "grid", grid_acceptable(F.col("grid")))
+                  .otherwise(F.forall(F.col("members"), point_acceptable)))
+    reason = (F.when(kind.isNull(), F.lit("unknown_route"))
+               .when(~F.col("readable"), F.lit("unreadable"))
+               .when(bad_shape, F.lit("bad_shape"))
+               .when((kind == "batch") & ((F.size(items) == 0) | (F.size(items) > F.lit(max_batch))),
+                     F.lit("bad_batch_size"))
+               .when(~F.coalesce(fields_ok, F.lit(False)), F.lit("invalid_fields")))
+    return shaped.withColumn("reason", reason).drop("readable", "top", "members", "single", "grid")
 
 
 def unreadable_flag(body: Column) -> Column:
