@@ -14,6 +14,14 @@ from gridcast.settings import MODEL_GRID, RASTER_GRID
 from gridcast.sources.tables import read_table
 
 
+def incident_scan(spark: SparkSession, tables_dir: str, start: str = "2024-01-01",
+                  end: str = "2024-12-31") -> DataFrame:
+    """Delivered incident rows that occurred between ``start`` and ``end`` (inclusive)."""
+    from gridcast.sources.incidents import scan_incidents
+    from gridcast.sources.tables import table_path
+    return scan_incidents(spark, table_path(tables_dir, "incidents"), start, end)
+
+
 def incident_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current incident table: one row per incident, latest version, labels cleaned,
     with ``location_ok`` telling whether it can be placed on the grid."""
@@ -67,6 +75,10 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB) of what the queries return ------------------------------
 
+INCIDENT_SCAN_SQL = """SELECT * FROM incidents
+WHERE occurred_at >= TIMESTAMP '2024-01-01 00:00:00' AND occurred_at < TIMESTAMP '2025-01-01 00:00:00'
+  AND source_month >= '2024-01'"""
+
 INCIDENT_HISTORY_SQL = _q.CURRENT
 
 GRID_CELL_SQL = f"""SELECT incident_id,
