@@ -101,14 +101,20 @@ def training_counts(history: DataFrame, grid: GridSpec = MODEL_GRID) -> DataFram
 
     Incidents are aggregated to cell-days first and that small table (at most cells x days
     rows) is kept, so the span and the counts come from one pass over the history. The dense
-    frame of cells x days is generated from the span alone (it grows with days, not with
-    incidents) and left-joined.
+    frame of cells x days is a distributed range built from the span alone (it grows with
+    days, not with incidents) and left-joined to the counts.
     """
     daily = cell_day_counts(history, grid).persist(StorageLevel.MEMORY_AND_DISK)
-    span = daily.agg(F.min("incident_date").alias("d0"), F.max("incident_date").alias("d1"))
-    frame = (span.where(F.col("d0").isNotNull())
-                 .select(F.explode(F.sequence("d0", "d1")).alias("incident_date"))
-                 .select("incident_date", _dense_cells(grid).alias("cell_id")))
+    span = daily.agg(F.min("incident_date").alias("d0"), F.max("incident_date").alias("d1")).first()
+    spark = history.sparkSession
+    if span["d0"] is None:
+        return spark.createDataFrame([], TRAINING_SCHEMA)
+    n_cells = grid.rows * grid.cols
+    n_days = (span["d1"] - span["d0"]).days + 1
+    slices = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), n_days))
+    frame = spark.range(0, n_days * n_cells, numPartitions=slices).select(
+        F.date_add(F.lit(span["d0"]), (F.col("id") / F.lit(n_cells)).cast("int")).alias("incident_date"),
+        (F.col("id") % F.lit(n_cells)).cast("int").alias("cell_id"))
     full = frame.join(daily, ["cell_id", "incident_date"], "left")
     return full.select(
         F.col("cell_id").cast("int").alias("cell_id"), "incident_date",
@@ -121,6 +127,10 @@ def training_counts(history: DataFrame, grid: GridSpec = MODEL_GRID) -> DataFram
     )
 
 
+TRAINING_SCHEMA = ("cell_id int, incident_date date, lat_bin int, lon_bin int, day_of_week int, month int, "
+                   "hour int, crime_count bigint")
+
+
 def raster(history: DataFrame, grid: GridSpec = RASTER_GRID) -> DataFrame:
     """Dense raster of offences over the box; cells without incidents are 0."""
     sums = (located(history, grid).groupBy("lat_bin", "lon_bin")
