@@ -4,7 +4,6 @@ rasters, quarantine and revision reports."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcast.plans import sql_text as _q
 from gridcast.operators import features as ft

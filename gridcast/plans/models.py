@@ -9,8 +9,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, St
                                StructType)
 
 from gridcast.plans import sql_text as _q
-from gridcast.functions.scoring import (interval_lower, interval_upper, poisson_deviance_term,
-                                        poisson_rate, round_interval)
+from gridcast.functions.scoring import interval_lower, interval_upper, poisson_deviance_term, poisson_rate
 from gridcast.operators import forecast as fc
 from gridcast.operators import history as hist
 from gridcast.operators.fit import AllZeroTarget, PoissonFit, fit_poisson, fit_poisson_path

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.plans import sql_text as _q
 from gridcast.operators import forecast as fc
 from gridcast.plans.common import DEFAULT_AS_OF, registry
 from gridcast.settings import DEFAULT_MODEL_ID, MAX_BATCH
