@@ -22,24 +22,35 @@ INCIDENT_COLUMNS = [f.name for f in INCIDENTS.fields]
 HISTORY_COLUMNS = INCIDENT_COLUMNS + ["location_ok"]
 
 
-# Order of versions: updated_at, then source_month, then the remaining columns in table order
-# with the free-text description last. Ties between distinct versions resolve the same way in
-# every query, in the streaming jobs and in SQL (ORDER BY these columns).
-VERSION_ORDER = (["updated_at", "source_month"]
-                 + [c for c in INCIDENT_COLUMNS if c not in ("updated_at", "source_month", "description")]
-                 + ["description"])
-
-
-def version_key():
+# Order of versions: updated_at, then source_month, then the rest of the row with location
+# and offence count first and the free-text description last. A query that reads only some
+# columns orders ties by those columns alone, so its scan reads nothing else; queries that
+# read a prefix of this order (grid placement, training counts, rasters, the streaming
+# counts) pick exactly the version the full current table holds. The same order is used in
+# the streaming state and in the reference SQL.
+VERSION_ORDER = ["updated_at", "source_month", "latitude", "longitude", "crime_count", "occurred_at",
+                 "crime_type", "location_type", "district", "block", "beat", "case_number", "arrest",
+                 "domestic", "incident_id", "description"]
+
+
+def version_order(columns=None) -> list[str]:
+    """The version order restricted to ``columns`` (all columns when None)."""
+    if columns is None:
+        return list(VERSION_ORDER)
+    needed = set(columns)
+    return VERSION_ORDER[:2] + [c for c in VERSION_ORDER[2:] if c in needed]
+
+
+def version_key(columns=None):
     """Struct whose ordering is the version order of incident rows."""
-    return F.struct(*VERSION_ORDER)
+    return F.struct(*version_order(columns))
 
 
 def _pick(raw: DataFrame, columns, agg) -> DataFrame:
     """One row per incident_id chosen by the version order (partial aggregation, then one
-    shuffle on incident_id)."""
+    shuffle on incident_id), carrying only the requested columns."""
     cols = [c for c in (columns or INCIDENT_COLUMNS) if c != "incident_id"]
-    picked = raw.groupBy("incident_id").agg(agg(version_key()).alias("v"))
+    picked = raw.groupBy("incident_id").agg(agg(version_key(columns)).alias("v"))
     return picked.select("incident_id", *[F.col(f"v.{c}").alias(c) for c in cols])
 
 

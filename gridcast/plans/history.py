@@ -83,13 +83,14 @@ INCIDENT_HISTORY_SQL = _q.CURRENT
 GRID_CELL_SQL = f"""SELECT incident_id,
   CASE WHEN ok THEN {_q.lat_bin()} END AS lat_bin, CASE WHEN ok THEN {_q.lon_bin()} END AS lon_bin,
   CASE WHEN ok THEN {_q.lat_bin()} * 10 + {_q.lon_bin()} END AS cell_id, {_q.in_box()} AS in_box
-FROM (SELECT *, {_q.finite('latitude')} AND {_q.finite('longitude')} AS ok FROM ({_q.LATEST}))"""
+FROM (SELECT *, {_q.finite('latitude')} AND {_q.finite('longitude')} AS ok
+      FROM ({_q.latest(['latitude', 'longitude'])}))"""
 
 TRAINING_COUNTS_SQL = _q.TRAINING
 
 _LOCATED_50 = f"""SELECT {_q.lat_bin('latitude', 50)} AS lat_bin, {_q.lon_bin('longitude', 50)} AS lon_bin,
   strftime(occurred_at, '%Y-%m') AS month, crime_count
-FROM ({_q.CURRENT}) WHERE location_ok"""
+FROM ({_q.current(_q.LOCATED_COLUMNS)}) WHERE location_ok"""
 
 RASTER_SQL = f"""WITH s AS (SELECT lat_bin, lon_bin, sum(crime_count) AS c FROM ({_LOCATED_50}) GROUP BY ALL)
 SELECT CAST(a.a AS INTEGER) AS lat_bin, CAST(b.b AS INTEGER) AS lon_bin, CAST(COALESCE(s.c, 0) AS BIGINT) AS crime_count
@@ -114,7 +115,7 @@ INCIDENT_QUARANTINE_SQL = f"""SELECT incident_id, source_month, reasons FROM (
     CASE WHEN NOT ({_q.finite('latitude')} AND {_q.finite('longitude')}) THEN 'no_coordinates' END,
     CASE WHEN {_q.finite('latitude')} AND {_q.finite('longitude')} AND NOT {_q.in_box()} THEN 'outside_box' END,
     CASE WHEN crime_type IS NULL THEN 'no_crime_type' END], lambda x: x IS NOT NULL) AS reasons
-  FROM ({_q.CURRENT}))
+  FROM ({_q.current(['latitude', 'longitude', 'crime_type', 'source_month'])}))
 WHERE len(reasons) > 0"""
 
 _COMPARED = ["case_number", "occurred_at", "block", "beat", "district", "crime_type", "description",

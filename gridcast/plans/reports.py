@@ -157,20 +157,20 @@ FROM ({_q.TRAINING}) GROUP BY cell_id"""
 
 HOUR_WEEKDAY_PROFILE_SQL = f"""WITH c AS (
   SELECT {_q.weekday('CAST(occurred_at AS DATE)')} AS day_of_week, CAST(hour(occurred_at) AS INTEGER) AS hour,
-         count(*) AS n FROM ({_q.LATEST}) GROUP BY ALL),
+         count(*) AS n FROM ({_q.latest(['occurred_at'])}) GROUP BY ALL),
 slots AS (SELECT CAST(d.d AS INTEGER) AS day_of_week, CAST(h.h AS INTEGER) AS hour
           FROM range(0, 7) AS d(d) CROSS JOIN range(0, 24) AS h(h))
 SELECT s.day_of_week, s.hour, CAST(COALESCE(c.n, 0) AS BIGINT) AS n_incidents,
-  COALESCE(c.n, 0) / (SELECT count(*) FROM ({_q.LATEST})) AS share
+  COALESCE(c.n, 0) / (SELECT count(DISTINCT incident_id) FROM incidents) AS share
 FROM slots s LEFT JOIN c USING (day_of_week, hour)"""
 
 MONTHLY_TYPE_TREND_SQL = f"""SELECT strftime(occurred_at, '%Y-%m') AS month, crime_type, count(*) AS n_incidents,
   CAST(COALESCE(sum(crime_count), 0) AS BIGINT) AS offences
-FROM ({_q.CURRENT}) GROUP BY ALL"""
+FROM ({_q.current(['occurred_at', 'crime_type', 'crime_count'])}) GROUP BY ALL"""
 
 DISTRICT_TYPE_MIX_SQL = f"""SELECT district, crime_type, count(*) AS n_incidents,
   count(*) / sum(count(*)) OVER (PARTITION BY district) AS share
-FROM ({_q.CURRENT}) WHERE district IS NOT NULL AND crime_type IS NOT NULL GROUP BY district, crime_type"""
+FROM ({_q.current(['district', 'crime_type'])}) WHERE district IS NOT NULL AND crime_type IS NOT NULL GROUP BY district, crime_type"""
 
 TOP_CELLS_BY_YEAR_SQL = f"""WITH loc AS ({_q.LOCATED}),
 s AS (SELECT CAST(year(occurred_at) AS INTEGER) AS year, cell_id, COALESCE(sum(crime_count), 0) AS offences
@@ -184,7 +184,7 @@ WHERE rank <= 10"""
 
 DAILY_CITYWIDE_COUNTS_SQL = f"""WITH d AS (
   SELECT CAST(occurred_at AS DATE) AS incident_date, count(*) AS n, COALESCE(sum(crime_count), 0) AS o
-  FROM ({_q.LATEST}) GROUP BY ALL),
+  FROM ({_q.latest(['occurred_at', 'crime_count'])}) GROUP BY ALL),
 span AS (SELECT min(incident_date) AS d0, max(incident_date) AS d1 FROM d),
 dense AS (SELECT CAST(g.g AS DATE) AS incident_date FROM span, generate_series(span.d0, span.d1, INTERVAL 1 DAY) AS g(g))
 SELECT dense.incident_date, CAST(COALESCE(d.n, 0) AS BIGINT) AS n_incidents, CAST(COALESCE(d.o, 0) AS BIGINT) AS offences,
@@ -201,7 +201,7 @@ COORDINATE_QUALITY_REPORT_SQL = f"""SELECT source_month, count(*) AS n_rows,
 FROM incidents i GROUP BY source_month"""
 
 REPORT_DELAY_PROFILE_SQL = f"""WITH f AS (SELECT strftime(occurred_at, '%Y-%m') AS month,
-  epoch_us(updated_at) - epoch_us(occurred_at) AS us FROM ({_q.FIRST}))
+  epoch_us(updated_at) - epoch_us(occurred_at) AS us FROM ({_q.first(['occurred_at', 'updated_at'])}))
 SELECT month, count(*) AS n_incidents, count_if(us > 7 * 86400000000) AS n_late_7d,
   count_if(us > 60 * 86400000000) AS n_late_60d, max(us) / 3600000000::DOUBLE AS max_delay_hours
 FROM f GROUP BY month"""

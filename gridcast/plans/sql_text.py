@@ -8,7 +8,7 @@ and 42.02 - 41.64 must be the double 0.38000000000000256 as in the service.
 
 from __future__ import annotations
 
-from gridcast.operators.history import VERSION_ORDER
+from gridcast.operators.history import version_order
 from gridcast.settings import DEFAULT_MODEL_ID, FEATURES
 
 
@@ -64,30 +64,40 @@ def risk(x: str) -> str:
             f" ELSE 'critical' END")
 
 
-_ORDER_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in VERSION_ORDER)
-_ORDER_ASC = ", ".join(f"{c} ASC NULLS FIRST" for c in VERSION_ORDER)
-
-# Latest version of each incident, raw columns.
-LATEST = f"""SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY {_ORDER_DESC}) AS rn FROM incidents)
+def latest(columns=None) -> str:
+    """Latest version of each incident, ties ordered as the query that reads ``columns`` does."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in version_order(columns))
+    return f"""SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY {order}) AS rn FROM incidents)
 WHERE rn = 1"""
 
-# First delivery of each incident, raw columns.
-FIRST = f"""SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY {_ORDER_ASC}) AS rn FROM incidents)
+
+def first(columns=None) -> str:
+    """First delivery of each incident (least version)."""
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in version_order(columns))
+    return f"""SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY {order}) AS rn FROM incidents)
 WHERE rn = 1"""
 
-# The current incident table.
-CURRENT = f"""SELECT incident_id, case_number, occurred_at, updated_at, block, beat, district,
+
+def current(columns=None) -> str:
+    """The current incident table (labels cleaned, ``location_ok``)."""
+    return f"""SELECT incident_id, case_number, occurred_at, updated_at, block, beat, district,
   {label('crime_type')} AS crime_type, description, {label('location_type')} AS location_type,
   latitude, longitude, arrest, domestic, crime_count, source_month,
   {in_box()} AS location_ok
-FROM ({LATEST})"""
+FROM ({latest(columns)})"""
+
+
+# Columns read by the queries over located incidents.
+LOCATED_COLUMNS = ["occurred_at", "latitude", "longitude", "crime_count"]
+
+CURRENT = current()
 
 # Current incidents with a usable location, binned on the 10 x 10 grid.
 LOCATED = f"""SELECT *, {lat_bin()} AS lat_bin, {lon_bin()} AS lon_bin,
   {lat_bin()} * 10 + {lon_bin()} AS cell_id, CAST(occurred_at AS DATE) AS incident_date
-FROM ({CURRENT}) WHERE location_ok"""
+FROM ({current(LOCATED_COLUMNS)}) WHERE location_ok"""
 
 # Dense training counts: every cell and day of the span, zeros included.
 TRAINING = f"""WITH loc AS ({LOCATED}),

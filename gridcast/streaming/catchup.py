@@ -102,7 +102,7 @@ STREAMING_RISK_ALERTS_SQL = f"""SELECT request_id, cell_id, prediction_date, pre
 FROM ({POINT_FORECAST_SQL}) WHERE risk_level = 'critical'"""
 
 STREAMING_INCIDENT_UPSERT_SQL = f"""SELECT incident_id, updated_at, crime_type, location_type, latitude, longitude, arrest,
-  crime_count, location_ok FROM ({_q.CURRENT})"""
+  crime_count, location_ok FROM ({_q.current(jobs.UPSERT_COLUMNS)})"""
 
 STREAMING_CELL_COUNTS_SQL = f"""SELECT cell_id, incident_date, CAST(COALESCE(sum(crime_count), 0) AS BIGINT) AS crime_count
 FROM ({_q.LOCATED}) GROUP BY ALL"""
@@ -111,4 +111,4 @@ STREAMING_RASTER_SQL = f"SELECT * FROM ({RASTER_SQL}) WHERE crime_count > 0"
 
 STREAMING_LATE_INCIDENTS_SQL = f"""SELECT incident_id, occurred_at, updated_at,
   (epoch_us(updated_at) - epoch_us(occurred_at)) / 86400000000::DOUBLE AS delay_days, source_month
-FROM ({_q.FIRST}) WHERE epoch_us(updated_at) - epoch_us(occurred_at) > 30 * 86400000000"""
+FROM ({_q.first(['occurred_at', 'updated_at'])}) WHERE epoch_us(updated_at) - epoch_us(occurred_at) > 30 * 86400000000"""

@@ -11,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from gridcast.functions.grid import in_box, with_cells
 from gridcast.operators import forecast as fc
-from gridcast.operators.history import INCIDENT_COLUMNS, VERSION_ORDER, version_key
-from gridcast.sources.tables import INCIDENTS
+from gridcast.operators.history import version_key, version_order
 from gridcast.operators.requests import single_requests, validate_points
 from gridcast.settings import MODEL_GRID, RASTER_GRID
 from gridcast.sources import payloads as pl
 from gridcast.sources.registry import ScoringModel
+from gridcast.sources.tables import INCIDENTS
 from gridcast.streaming.io import read_stream, write_micro_batch
 
 FORECAST_COLUMNS = ["request_id", "latitude", "longitude", "cell_id", "prediction_date", "predicted_count",
@@ -111,7 +112,9 @@ def payload_reject_stream(spark: SparkSession, source: str, output: str, checkpo
 
 # ---- incidents -----------------------------------------------------------------------
 
-UPSERT_VALUE = [c for c in INCIDENT_COLUMNS if c not in ("incident_id", "updated_at", "source_month")]
+# Columns the upsert stream keeps per incident (and orders tied versions by).
+UPSERT_COLUMNS = ["crime_type", "location_type", "latitude", "longitude", "arrest", "crime_count"]
+UPSERT_VALUE = UPSERT_COLUMNS
 
 
 def incident_upsert_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -123,7 +126,7 @@ def incident_upsert_stream(spark: SparkSession, source: str, output: str, checkp
     current versions of the incidents it touched (see ``history_from_log``).
     """
     s = read_stream(spark, source, "incidents", max_files)
-    latest = s.groupBy("incident_id").agg(F.max(version_key()).alias("v"))
+    latest = s.groupBy("incident_id").agg(F.max(version_key(UPSERT_COLUMNS)).alias("v"))
     flat = latest.select("incident_id", "v.updated_at", "v.source_month", *[f"v.{c}" for c in UPSERT_VALUE])
     w = (flat.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(lambda df, bid: write_micro_batch(df, output, bid)))
@@ -131,7 +134,10 @@ def incident_upsert_stream(spark: SparkSession, source: str, output: str, checkp
 
 
 CONTRIB_SCHEMA = "cell_id int, incident_date date, raster_lat int, raster_lon int, offences long, incidents long"
-_COMPARED = [c for c in VERSION_ORDER if c != "incident_id"]
+# Columns a version contributes to counts through; versions are ordered by them after
+# (updated_at, source_month), and only they are kept in state and in the versions log.
+CONTRIB_COLUMNS = ["occurred_at", "latitude", "longitude", "crime_count"]
+_COMPARED = version_order(CONTRIB_COLUMNS)
 
 
 def _contribution(df: DataFrame, sign: int) -> DataFrame:
@@ -159,10 +165,11 @@ def incident_contribution_stream(spark: SparkSession, source: str, output: str,
     """
     from gridcast.streaming.io import latest_per_key, read_log
     s = read_stream(spark, source, "incidents", max_files)
-    latest = s.groupBy("incident_id").agg(F.max(version_key()).alias("v"))
+    latest = s.groupBy("incident_id").agg(F.max(version_key(CONTRIB_COLUMNS)).alias("v"))
     flat = latest.select("incident_id", *[F.col(f"v.{c}").alias(c) for c in _COMPARED])
     versions_root, deltas_root = f"{output.rstrip('/')}/versions", f"{output.rstrip('/')}/changes"
-    version_schema = INCIDENTS
+    fields = {f.name: f for f in INCIDENTS.fields}
+    version_schema = StructType([fields["incident_id"]] + [fields[c] for c in _COMPARED])
 
     def handle(touched: DataFrame, batch_id: int) -> None:
         log = read_log(spark, versions_root, version_schema)
@@ -171,7 +178,7 @@ def incident_contribution_stream(spark: SparkSession, source: str, output: str,
         prev_keys = prev.select("incident_id", F.struct(*_COMPARED).alias("prev_v"))
         changed = (touched.join(prev_keys, "incident_id", "left")
                    .where(~F.struct(*_COMPARED).eqNullSafe(F.col("prev_v")))
-                   .select(*INCIDENT_COLUMNS)).persist()
+                   .select("incident_id", *_COMPARED)).persist()
         old = prev.join(changed.select("incident_id"), "incident_id", "left_semi")
         deltas = (_contribution(old, -1).unionByName(_contribution(changed, 1))
                   .groupBy("cell_id", "incident_date", "raster_lat", "raster_lon")
@@ -197,7 +204,7 @@ def first_delivery_stream(spark: SparkSession, source: str, output: str, checkpo
     versions leave it as it is. ``late_incidents_from_log`` reads the latest logged value.
     """
     s = read_stream(spark, source, "incidents", max_files)
-    first = s.groupBy("incident_id").agg(F.min(version_key()).alias("v"))
+    first = s.groupBy("incident_id").agg(F.min(version_key(["occurred_at", "updated_at"])).alias("v"))
     flat = first.select("incident_id", "v.occurred_at", "v.updated_at", "v.source_month")
     w = (flat.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(lambda df, bid: write_micro_batch(df, output, bid)))

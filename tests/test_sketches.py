@@ -33,7 +33,7 @@ def test_daily_count_quantiles_have_the_right_rank(spark):
 
 def test_top_blocks_are_the_heavy_hitters(spark):
     d = data_dir("sf0.01")
-    _, rows = duckdb_rows(f"SELECT block, count(*) FROM ({q.LATEST}) GROUP BY 1", d)
+    _, rows = duckdb_rows(f"SELECT block, count(*) FROM ({q.latest(['block'])}) GROUP BY 1", d)
     exact = dict(rows)
     n = sum(exact.values())
     got = {r.block: r.est_incidents for r in sketches.approx_top_blocks(spark, d).collect()}
@@ -48,7 +48,7 @@ def test_top_blocks_are_the_heavy_hitters(spark):
 def test_report_delay_quantiles_have_the_right_rank(spark):
     d = data_dir("sf0.01")
     _, rows = duckdb_rows(f"""SELECT year(occurred_at), (epoch_us(updated_at) - epoch_us(occurred_at)) / 3600000000.0
-                             FROM ({q.FIRST})""", d)
+                             FROM ({q.first(['occurred_at', 'updated_at'])})""", d)
     by_year = {}
     for y, h in rows:
         by_year.setdefault(y, []).append(float(h))
