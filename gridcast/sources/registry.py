@@ -29,6 +29,13 @@ def _metadata(df: DataFrame) -> DataFrame:
               .withColumn("meta", F.when(F.col("meta_ok"), F.from_json("metadata_json", METADATA_SCHEMA))))
 
 
+def _version():
+    """Resolved version: metadata 'version' verbatim, 'unknown', or the baseline's."""
+    art = F.col("has_artifact")
+    return (F.when(art, F.coalesce(F.col("meta.version"), F.lit(UNKNOWN_VERSION)))
+             .otherwise(F.lit(BASELINE_VERSION)))
+
+
 def model_catalog(registry: DataFrame) -> DataFrame:
     """Version, name, type and features of every registered model.
 
@@ -40,9 +47,7 @@ def model_catalog(registry: DataFrame) -> DataFrame:
     art = F.col("has_artifact")
     baseline_features = F.array(*[F.lit(f) for f in FEATURES])
     return m.select(
-        "model_id", "has_artifact",
-        F.when(art, F.coalesce(F.col("meta.version"), F.lit(UNKNOWN_VERSION)))
-         .otherwise(F.lit(BASELINE_VERSION)).alias("model_version"),
+        "model_id", "has_artifact", _version().alias("model_version"),
         F.when(art, F.col("meta.name")).otherwise(F.lit(BASELINE_NAME)).alias("model_name"),
         F.when(art, F.col("meta.type")).otherwise(F.lit(BASELINE_TYPE)).alias("model_type"),
         F.when(art, F.col("meta.features")).otherwise(baseline_features).alias("features"),
@@ -52,18 +57,17 @@ def model_catalog(registry: DataFrame) -> DataFrame:
 def model_info(registry: DataFrame, grid_rows: int = MODEL_GRID.rows, grid_cols: int = MODEL_GRID.cols) -> DataFrame:
     """The model-information view: catalog fields plus training time, metrics and grid shape."""
     m = _metadata(registry)
-    cat = model_catalog(registry).select("model_id", "model_name", "model_version", "features")
     art = F.col("has_artifact")
     empty = F.create_map().cast("map<string,string>")
-    extra = m.select(
+    return m.select(
         "model_id",
+        F.when(art, F.col("meta.name")).otherwise(F.lit(BASELINE_NAME)).alias("model_name"),
+        _version().alias("model_version"),
         F.when(art, F.try_to_timestamp(F.col("meta.trained_at"), F.lit("yyyy-MM-dd'T'HH:mm:ss")))
          .cast("timestamp_ntz").alias("trained_at"),
+        F.when(art, F.col("meta.features")).otherwise(F.array(*[F.lit(f) for f in FEATURES])).alias("features"),
         F.when(art, F.coalesce(F.col("meta.metrics"), empty)).otherwise(empty).alias("metrics"),
-    )
-    return (cat.join(extra, "model_id")
-               .select("model_id", "model_name", "model_version", "trained_at", "features", "metrics",
-                       F.array(F.lit(grid_rows), F.lit(grid_cols)).alias("grid_shape")))
+        F.array(F.lit(grid_rows), F.lit(grid_cols)).alias("grid_shape"))
 
 
 def resolved_models(registry: DataFrame) -> DataFrame:
@@ -71,8 +75,7 @@ def resolved_models(registry: DataFrame) -> DataFrame:
     art = F.col("has_artifact")
     coef = [F.when(art, F.col("intercept")).otherwise(F.lit(BASELINE_INTERCEPT)).alias("intercept")]
     coef += [F.when(art, F.col(w)).otherwise(F.lit(0.0)).alias(w) for w in WEIGHT_COLUMNS]
-    versions = model_catalog(registry).select("model_id", "model_version")
-    return registry.select("model_id", *coef).join(versions, "model_id")
+    return _metadata(registry).select("model_id", *coef, _version().alias("model_version"))
 
 
 @dataclass(frozen=True)
