@@ -173,8 +173,9 @@ def incident_contribution_stream(spark: SparkSession, source: str, output: str,
 
     def handle(touched: DataFrame, batch_id: int) -> None:
         log = read_log(spark, versions_root, version_schema)
-        prev = latest_per_key(log.where(F.col("micro_batch") < batch_id), ["incident_id"])
-        prev = prev.join(touched.select("incident_id"), "incident_id", "left_semi").persist()
+        earlier = log.where(F.col("micro_batch") < batch_id).join(touched.select("incident_id"), "incident_id",
+                                                                 "left_semi")
+        prev = latest_per_key(earlier, ["incident_id"]).persist()
         prev_keys = prev.select("incident_id", F.struct(*_COMPARED).alias("prev_v"))
         changed = (touched.join(prev_keys, "incident_id", "left")
                    .where(~F.struct(*_COMPARED).eqNullSafe(F.col("prev_v")))

@@ -12,7 +12,7 @@ from gridcast.plans import forecasts, jobs
 from gridcast.plans import history as hq
 from gridcast.sources.registry import load_model
 from gridcast.sources.tables import read_path
-from oracle import compare
+from sql_check import compare
 
 
 def _split_by_month(src, out_dir, months_first):

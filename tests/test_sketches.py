@@ -2,7 +2,7 @@
 
 from conftest import data_dir
 from gridcast.plans import history, sketches
-from oracle import duckdb_rows
+from sql_check import duckdb_rows
 from gridcast.plans import sql_text as q
 
 

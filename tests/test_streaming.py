@@ -12,7 +12,7 @@ from gridcast.plans import forecasts, history
 from gridcast.plans.common import registry
 from gridcast.sources.registry import load_model
 from gridcast.streaming import catchup, jobs, results
-from oracle import compare
+from sql_check import compare
 
 
 def _deliveries(table_path, out_dir, key, parts):
