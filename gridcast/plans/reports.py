@@ -40,10 +40,11 @@ def hour_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.hour("occurred_at").cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
     slots = (cur.sparkSession.range(7).select(F.col("id").cast("int").alias("day_of_week"))
              .select("day_of_week", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    total = counts.agg(F.sum("n")).first()[0] or 0
     full = slots.join(counts, ["day_of_week", "hour"], "left").fillna(0, ["n"])
-    total = F.sum("n").over(Window.partitionBy())  # 168 rows
-    return full.select("day_of_week", "hour", F.col("n").cast("bigint").alias("n_incidents"),
-                       (F.col("n") / total).alias("share"))
+    share = F.col("n") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    return full.select("day_of_week", "hour", F.col("n").cast("bigint").alias("n_incidents"), share.alias("share"))
 
 
 def monthly_type_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
