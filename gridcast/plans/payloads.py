@@ -30,8 +30,7 @@ def request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejects(p: DataFrame, max_batch: int = MAX_BATCH) -> DataFrame:
-    return (pl.with_refusal(p, max_batch).where(F.col("reason").isNotNull())
-              .select("payload_id", "route", "reason"))
+    return pl.refused(p, max_batch)
 
 
 def payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def payload_forecasts(p: DataFrame, model: reg.ScoringModel, as_of=DEFAULT_AS_OF
                       max_batch: int = MAX_BATCH) -> DataFrame:
     """Forecasts of every accepted payload: points and batch members with intervals, grids
     cell by cell. Refused payloads give no rows (see ``rejects``)."""
-    checked = pl.with_refusal(p, max_batch).where(F.col("reason").isNull()).drop("reason")
+    checked = pl.accepted(p, max_batch)
     points = (checked.where(F.col("kind").isin("point", "batch"))
               .select("payload_id", "kind")
               .join(pl.ingest(checked.where(F.col("kind").isin("point", "batch")).drop("kind")), "payload_id"))

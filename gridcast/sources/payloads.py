@@ -193,5 +193,29 @@ def with_refusal(payloads: DataFrame, max_batch: int = MAX_BATCH) -> DataFrame:
     return shaped.withColumn("reason", reason).drop("readable", "top", "members", "single", "grid")
 
 
+def refused(payloads: DataFrame, max_batch: int = MAX_BATCH) -> DataFrame:
+    """Refused payloads with their first reason: payload_id, route, reason.
+
+    Refused rows are kept by exploding a zero- or one-element array rather than by a filter
+    on ``reason``: a filter would be pushed below the projection and re-evaluate the whole
+    parse-and-check expression for every row.
+    """
+    checked = with_refusal(payloads, max_batch)
+    keep = F.when(F.col("reason").isNotNull(), F.array(F.struct("payload_id", "route", "reason")))
+    return checked.select(F.explode(keep).alias("r")).select("r.payload_id", "r.route", "r.reason")
+
+
+def accepted(payloads: DataFrame, max_batch: int = MAX_BATCH) -> DataFrame:
+    """Payloads the service accepts, with their route kind.
+
+    Kept with a zero- or one-element explode, not a filter on the refusal reason, so the
+    parse-and-check expression is not pushed below its projection and evaluated twice.
+    """
+    checked = with_refusal(payloads, max_batch)
+    cols = [c for c in checked.columns if c != "reason"]
+    keep = F.when(F.col("reason").isNull(), F.array(F.struct(*cols)))
+    return checked.select(F.explode(keep).alias("a")).select("a.*")
+
+
 def unreadable_flag(body: Column) -> Column:
     return ~is_readable(body)

@@ -104,7 +104,7 @@ def payload_reject_stream(spark: SparkSession, source: str, output: str, checkpo
                           trigger: str | None = None, max_files: int | None = None) -> StreamingQuery:
     """Quarantine refused payloads with their reason; redeliveries are dropped by state."""
     s = read_stream(spark, source, "request_payloads", max_files).dropDuplicates(["payload_id"])
-    out = pl.with_refusal(s).where(F.col("reason").isNotNull()).select("payload_id", "route", "reason")
+    out = pl.refused(s)
     w = (out.writeStream.format("parquet").option("path", output)
             .option("checkpointLocation", checkpoint).outputMode("append"))
     return _start(w, trigger)
