@@ -55,15 +55,16 @@ def payload_forecasts(p: DataFrame, model: reg.ScoringModel, as_of=DEFAULT_AS_OF
                       max_batch: int = MAX_BATCH) -> DataFrame:
     """Forecasts of every accepted payload: points and batch members with intervals, grids
     cell by cell. Refused payloads give no rows (see ``rejects``)."""
-    checked = pl.accepted(p, max_batch)
-    points = (checked.where(F.col("kind").isin("point", "batch"))
-              .select("payload_id", "kind")
-              .join(pl.ingest(checked.where(F.col("kind").isin("point", "batch")).drop("kind")), "payload_id"))
+    ok = pl.accepted(p, max_batch)
+    items = F.when(F.col("kind") == "point", F.array("single")).otherwise(F.col("members"))
+    points = (ok.where(F.col("kind").isin("point", "batch"))
+              .select("payload_id", "kind", F.posexplode(items).alias("pos", "f"))
+              .select("payload_id", "kind", F.col("pos").cast("int").alias("pos"), "f.latitude", "f.longitude",
+                      "f.prediction_date", "f.horizon_days"))
     scored = fc.stamp(fc.score_points(points, model), as_of)
-    grids = (checked.where(F.col("kind") == "grid")
-             .select(F.col("payload_id").alias("request_id"),
-                     pl.grid_typed(pl.parsed(F.col("body"), pl.GRID_TEXT)).alias("g"))
-             .select("request_id", "g.prediction_date", "g.horizon_days", "g.grid_resolution"))
+    grids = (ok.where(F.col("kind") == "grid")
+             .select(F.col("payload_id").alias("request_id"), "grid.prediction_date", "grid.horizon_days",
+                     "grid.grid_resolution"))
     cells = fc.stamp(fc.score_grid(grids, model), as_of)
     null = F.lit(None)
     point_rows = scored.select(*[F.col(c) if c in scored.columns else null.alias(c) for c in FORECAST_COLUMNS])

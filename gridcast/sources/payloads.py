@@ -175,22 +175,26 @@ def ingest(payloads: DataFrame) -> DataFrame:
         parse_error.isNull().alias("parse_ok"), parse_error.alias("parse_error"))
 
 
-def with_refusal(payloads: DataFrame, max_batch: int = MAX_BATCH) -> DataFrame:
-    """Add ``reason``: the first reason the service refuses a payload, NULL when accepted."""
-    shaped = with_shape(payloads)
+def refusal_reason(max_batch: int = MAX_BATCH) -> Column:
+    """First reason the service refuses a payload, NULL when accepted, over ``with_shape``."""
     kind, obj = F.col("kind"), F.col("top.keys").isNotNull()
     items = F.col("top.p.requests")
     bad_shape = F.when(kind == "batch", ~obj | items.isNull()).otherwise(~obj)
     fields_ok = (F.when(kind == "point", point_acceptable(F.col("single")))
                   .when(kind == "grid", grid_acceptable(F.col("grid")))
                   .otherwise(F.forall(F.col("members"), point_acceptable)))
-    reason = (F.when(kind.isNull(), F.lit("unknown_route"))
-               .when(~F.col("readable"), F.lit("unreadable"))
-               .when(bad_shape, F.lit("bad_shape"))
-               .when((kind == "batch") & ((F.size(items) == 0) | (F.size(items) > F.lit(max_batch))),
-                     F.lit("bad_batch_size"))
-               .when(~F.coalesce(fields_ok, F.lit(False)), F.lit("invalid_fields")))
-    return shaped.withColumn("reason", reason).drop("readable", "top", "members", "single", "grid")
+    return (F.when(kind.isNull(), F.lit("unknown_route"))
+             .when(~F.col("readable"), F.lit("unreadable"))
+             .when(bad_shape, F.lit("bad_shape"))
+             .when((kind == "batch") & ((F.size(items) == 0) | (F.size(items) > F.lit(max_batch))),
+                   F.lit("bad_batch_size"))
+             .when(~F.coalesce(fields_ok, F.lit(False)), F.lit("invalid_fields")))
+
+
+def with_refusal(payloads: DataFrame, max_batch: int = MAX_BATCH) -> DataFrame:
+    """Add ``reason``: the first reason the service refuses a payload, NULL when accepted."""
+    return (with_shape(payloads).withColumn("reason", refusal_reason(max_batch))
+            .drop("readable", "top", "members", "single", "grid"))
 
 
 def refused(payloads: DataFrame, max_batch: int = MAX_BATCH) -> DataFrame:
@@ -206,15 +210,16 @@ def refused(payloads: DataFrame, max_batch: int = MAX_BATCH) -> DataFrame:
 
 
 def accepted(payloads: DataFrame, max_batch: int = MAX_BATCH) -> DataFrame:
-    """Payloads the service accepts, with their route kind.
+    """Accepted payloads with their kind and typed content: ``single`` (a point), ``members``
+    (a batch) or ``grid``.
 
     Kept with a zero- or one-element explode, not a filter on the refusal reason, so the
     parse-and-check expression is not pushed below its projection and evaluated twice.
     """
-    checked = with_refusal(payloads, max_batch)
-    cols = [c for c in checked.columns if c != "reason"]
-    keep = F.when(F.col("reason").isNull(), F.array(F.struct(*cols)))
-    return checked.select(F.explode(keep).alias("a")).select("a.*")
+    shaped = with_shape(payloads).withColumn("reason", refusal_reason(max_batch))
+    keep = F.when(F.col("reason").isNull(),
+                  F.array(F.struct("payload_id", "kind", "single", "members", "grid")))
+    return shaped.select(F.explode(keep).alias("a")).select("a.*")
 
 
 def unreadable_flag(body: Column) -> Column:
