@@ -104,3 +104,29 @@ def test_training_registers_a_usable_model(spark, tmp_path):
     assert vocab.values["day_of_week"] == list(range(7))
     jobs.raster_run(spark, hist_path, str(tmp_path / "raster"))
     assert spark.read.parquet(str(tmp_path / "raster")).count() == 2500
+
+
+def test_exported_envelopes_round_trip_through_json(spark, tmp_path):
+    d = data_dir("odd")
+    out = str(tmp_path / "env")
+    jobs.batch_forecast_run(spark, "mdl-1007", "2025-07-01 00:00:00", f"{d}/forecast_requests.parquet",
+                            f"{d}/model_registry.parquet", out, str(tmp_path / "rej"))
+    expected = forecasts.prediction_export(spark, d)
+    back = spark.read.schema(expected.schema).json(out)
+    assert sorted(back.collect()) == sorted(expected.collect())
+
+
+def test_saved_vocabularies_encode_later_rows_the_same_way(spark, tmp_path):
+    from gridcast.operators import features as ft
+    d = data_dir("odd")
+    hist_path = str(tmp_path / "history")
+    jobs.incident_history_run(spark, f"{d}/incidents.parquet", hist_path, str(tmp_path / "q"))
+    jobs.feature_table_run(spark, hist_path, str(tmp_path / "ft"), str(tmp_path / "vocab"))
+    vocab = jobs.load_vocabularies(spark, str(tmp_path / "vocab"))
+    table = _read(spark, hist_path).drop("occurrence_month").where("location_ok")
+    again = ft.encode(ft.feature_input(table), vocab)
+    assert sorted(again.collect()) == sorted(_read(spark, str(tmp_path / "ft")).collect())
+    # A label never seen when the vocabulary was made encodes as all zeros.
+    unseen = spark.createDataFrame([("NOT A TYPE",)], "crime_type string")
+    assert unseen.select(ft.one_hot("crime_type", vocab.values["crime_type"])).first()[0] == \
+        [0] * len(vocab.values["crime_type"])
