@@ -93,8 +93,9 @@ def fit_poisson(train: DataFrame, alpha: float = 1.0, features=FEATURES, target:
                 max_iter: int = 100, tol: float = 1e-10) -> PoissonFit:
     """Fit the penalised Poisson regression of ``target`` on ``features``.
 
-    With alpha = 0 a feature that never varies (the constant hour) cannot be told apart from
-    the intercept; it is left out of the fit and reported with weight 0.
+    A feature that never varies (the constant hour) cannot be told apart from the intercept;
+    its optimal weight is 0 whatever the penalty, so it is left out of the fit and reported
+    as 0.
     """
     return fit_poisson_path(train, [alpha], features, target, max_iter, tol)[0]
 
@@ -112,12 +113,10 @@ def fit_poisson_path(train: DataFrame, alphas, features=FEATURES, target: str =
         n_rows = int(summary["n"] or 0)
         if n_rows == 0 or not summary["sy"]:
             raise AllZeroTarget("the training target is all zero (or there are no rows)")
+        # A feature that never varies only shifts the intercept; with the intercept free and
+        # unpenalised its optimal weight is exactly 0 for every alpha, so it is left out.
         varying = [c for c in features if summary[f"lo_{c}"] != summary[f"hi_{c}"]]
-        fits = []
-        # Models with the same set of free features share passes.
-        groups: dict[tuple, list[int]] = {}
-        for i, a in enumerate(alphas):
-            groups.setdefault(tuple(features) if a > 0 else tuple(varying), []).append(i)
+        groups: dict[tuple, list[int]] = {tuple(varying): list(range(len(alphas)))}
         results: dict[int, PoissonFit] = {}
         for free_t, idx in groups.items():
             free = list(free_t)
@@ -163,7 +162,6 @@ def fit_poisson_path(train: DataFrame, alphas, features=FEATURES, target: str =
                     weights[c] = float(b) + 0.0
                 results[i] = PoissonFit(float(betas[k][0]) + 0.0, weights, n_rows, iters[k], stats[k][0],
                                         alphas[i], tuple(features), traces[k])
-        fits = [results[i] for i in range(len(alphas))]
-        return fits
+        return [results[i] for i in range(len(alphas))]
     finally:
         comp.unpersist()
