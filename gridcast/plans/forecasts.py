@@ -230,3 +230,20 @@ MODEL_CATALOG_SQL = f"""SELECT model_id, has_artifact,
   CASE WHEN NOT has_artifact THEN ['lat_bin', 'lon_bin', 'day_of_week', 'month', 'hour']
        WHEN {_META_OK} THEN CAST(json_extract(metadata_json, '$.features') AS VARCHAR[]) END AS features
 FROM model_registry"""
+
+MODEL_INFO_SQL = f"""SELECT model_id,
+  CASE WHEN NOT has_artifact THEN 'PoissonRegressor'
+       WHEN {_META_OK} THEN json_extract_string(metadata_json, '$.name') END AS model_name,
+  CASE WHEN NOT has_artifact THEN 'baseline_v1'
+       WHEN {_META_OK} THEN COALESCE(json_extract_string(metadata_json, '$.version'), 'unknown')
+       ELSE 'unknown' END AS model_version,
+  CASE WHEN has_artifact AND {_META_OK}
+       THEN try_strptime(json_extract_string(metadata_json, '$.trained_at'), '%Y-%m-%dT%H:%M:%S') END AS trained_at,
+  CASE WHEN NOT has_artifact THEN ['lat_bin', 'lon_bin', 'day_of_week', 'month', 'hour']
+       WHEN {_META_OK} THEN CAST(json_extract(metadata_json, '$.features') AS VARCHAR[]) END AS features,
+  CASE WHEN has_artifact AND {_META_OK} AND json_type(metadata_json, '$.metrics') = 'OBJECT'
+       THEN map_from_entries(list_transform(json_keys(metadata_json, '$.metrics'),
+              lambda k: struct_pack(k := k, v := json_extract(metadata_json, '$.metrics')->>k)))
+       ELSE MAP {{}}::MAP(VARCHAR, VARCHAR) END AS metrics,
+  [10, 10] AS grid_shape
+FROM model_registry"""

@@ -134,3 +134,19 @@ SELECT f.incident_id, CAST(f.n AS INTEGER) AS n_versions, f.updated_at AS first_
   list_filter([{", ".join(f"CASE WHEN f.{c} IS DISTINCT FROM l.{c} THEN '{c}' END" for c in _COMPARED)}],
               lambda x: x IS NOT NULL) AS changed_columns
 FROM f JOIN l USING (incident_id)"""
+
+_FEATURE_ROWS = f"""SELECT incident_id, crime_type, location_type, {_q.weekday('CAST(occurred_at AS DATE)')} AS day_of_week,
+  latitude, longitude, CAST(hour(occurred_at) AS INTEGER) AS hour, CAST(month(occurred_at) AS INTEGER) AS month,
+  crime_count
+FROM ({_q.CURRENT}) WHERE location_ok"""
+
+FEATURE_TABLE_SQL = f"""WITH f AS ({_FEATURE_ROWS}),
+v AS (SELECT list_sort(list(DISTINCT crime_type) FILTER (WHERE crime_type IS NOT NULL)) AS ct,
+             list_sort(list(DISTINCT location_type) FILTER (WHERE location_type IS NOT NULL)) AS lt,
+             list_sort(list(DISTINCT day_of_week) FILTER (WHERE day_of_week IS NOT NULL)) AS dw FROM f)
+SELECT f.incident_id,
+  list_transform(v.ct, lambda x: CASE WHEN x = f.crime_type THEN 1 ELSE 0 END) AS crime_type_vec,
+  list_transform(v.lt, lambda x: CASE WHEN x = f.location_type THEN 1 ELSE 0 END) AS location_type_vec,
+  list_transform(v.dw, lambda x: CASE WHEN x = f.day_of_week THEN 1 ELSE 0 END) AS day_of_week_vec,
+  f.latitude, f.longitude, f.hour, f.month, f.crime_count
+FROM f, v"""
