@@ -247,3 +247,21 @@ MODEL_INFO_SQL = f"""SELECT model_id,
        ELSE MAP {{}}::MAP(VARCHAR, VARCHAR) END AS metrics,
   [10, 10] AS grid_shape
 FROM model_registry"""
+
+GRID_MATRIX_SQL = f"""WITH c AS ({GRID_FORECAST_SQL}),
+r AS (SELECT request_id, prediction_date, horizon_days, grid_resolution, model_version, lat_bin,
+        list(predicted_count ORDER BY lon_bin) AS counts, list(risk_level ORDER BY lon_bin) AS risks
+      FROM c GROUP BY ALL)
+SELECT request_id, list(counts ORDER BY lat_bin) AS grid, list(risks ORDER BY lat_bin) AS risk_grid,
+  prediction_date, horizon_days, grid_resolution,
+  {{'lat_min': {_q.dbl(41.64)}, 'lat_max': {_q.dbl(42.02)}, 'lon_min': {_q.dbl(-87.94)}, 'lon_max': {_q.dbl(-87.52)}}} AS bounds,
+  model_version
+FROM r GROUP BY request_id, prediction_date, horizon_days, grid_resolution, model_version"""
+
+PREDICTION_EXPORT_SQL = f"""SELECT batch_id, CAST(count(*) AS INTEGER) AS n_predictions,
+  list({{'latitude': latitude, 'longitude': longitude, 'cell_id': cell_id, 'prediction_date': prediction_date,
+         'predicted_count': predicted_count, 'confidence_lower': confidence_lower,
+         'confidence_upper': confidence_upper, 'risk_level': risk_level}}
+       ORDER BY pos ASC NULLS FIRST, request_id) AS predictions,
+  model_version, prediction_timestamp
+FROM ({BATCH_FORECAST_SQL}) GROUP BY batch_id, model_version, prediction_timestamp"""

@@ -24,12 +24,12 @@ def duckdb_rows(sql: str, tables_dir: str):
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, float) and v == 0.0:
