@@ -88,3 +88,52 @@ def payload_forecast_job(spark: SparkSession, tables_dir: str, model_id: str = D
 PAYLOAD_ROUTE_STATS_SQL = """SELECT date_trunc('hour', received_at) AS hour_start, route, count(*) AS n_payloads,
   count_if(body IS NULL OR NOT json_valid(body)) AS n_unreadable, CAST(COALESCE(sum(strlen(body)), 0) AS BIGINT) AS body_bytes
 FROM (SELECT DISTINCT * FROM request_payloads) GROUP BY ALL"""
+
+
+def _whole_sql(text: str) -> str:
+    d = f"TRY_CAST({text} AS DOUBLE)"
+    return (f"CASE WHEN {d} IS NOT NULL AND NOT isnan({d}) AND abs({d}) < 2147483648 AND {d} = floor({d})"
+            f" THEN CAST({d} AS INTEGER) END")
+
+
+def _date_ok_sql(x: str) -> str:
+    t = f"json_extract_string({x}, '$.prediction_date')"
+    return (f"(json_type({x}, '$.prediction_date') = 'VARCHAR' AND regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
+            f" AND TRY_CAST({t} AS DATE) IS NOT NULL)")
+
+
+def _given_sql(x: str, key: str, default: int) -> str:
+    return f"CASE WHEN json_exists({x}, '$.{key}') THEN {_whole_sql(f'json_extract_string({x}, {chr(39)}$.{key}{chr(39)})')} ELSE {default} END"
+
+
+def _point_ok_sql(x: str) -> str:
+    lat = f"TRY_CAST(json_extract_string({x}, '$.latitude') AS DOUBLE)"
+    lon = f"TRY_CAST(json_extract_string({x}, '$.longitude') AS DOUBLE)"
+    h = _given_sql(x, "horizon_days", 7)
+    return (f"COALESCE(json_type({x}) = 'OBJECT' AND NOT isnan({lat}) AND NOT isnan({lon})"
+            f" AND {lat} BETWEEN 41.64::DOUBLE AND 42.02::DOUBLE AND {lon} BETWEEN -87.94::DOUBLE AND -87.52::DOUBLE"
+            f" AND {_date_ok_sql(x)} AND ({h}) BETWEEN 1 AND 30, false)")
+
+
+def _grid_ok_sql(x: str) -> str:
+    h, n = _given_sql(x, "horizon_days", 7), _given_sql(x, "grid_resolution", 10)
+    return f"COALESCE({_date_ok_sql(x)} AND ({h}) BETWEEN 1 AND 30 AND ({n}) BETWEEN 5 AND 50, false)"
+
+
+PAYLOAD_REJECTS_SQL = f"""WITH p AS (SELECT DISTINCT payload_id, route, body FROM request_payloads),
+k AS (SELECT *, CASE WHEN route IN ('/api/v1/predictions/', '/api/v1/predictions') THEN 'point'
+                     WHEN route = '/api/v1/predictions/batch' THEN 'batch'
+                     WHEN route = '/api/v1/predictions/grid' THEN 'grid' END AS kind,
+             COALESCE(json_valid(body), false) AS readable FROM p),
+r AS (SELECT payload_id, route, CASE
+  WHEN kind IS NULL THEN 'unknown_route'
+  WHEN NOT readable THEN 'unreadable'
+  WHEN kind = 'batch' AND COALESCE(json_type(body, '$.requests') <> 'ARRAY', true) THEN 'bad_shape'
+  WHEN kind <> 'batch' AND json_type(body) <> 'OBJECT' THEN 'bad_shape'
+  WHEN kind = 'batch' AND json_array_length(body, '$.requests') NOT BETWEEN 1 AND 100 THEN 'bad_batch_size'
+  WHEN kind = 'point' AND NOT {_point_ok_sql('body')} THEN 'invalid_fields'
+  WHEN kind = 'grid' AND NOT {_grid_ok_sql('body')} THEN 'invalid_fields'
+  WHEN kind = 'batch' AND NOT list_bool_and(list_transform(CAST(json_extract(body, '$.requests') AS JSON[]),
+                                                            lambda x: {_point_ok_sql('x')})) THEN 'invalid_fields'
+  END AS reason FROM k)
+SELECT payload_id, route, reason FROM r WHERE reason IS NOT NULL"""

@@ -11,6 +11,7 @@ from gridcast.plans import sql_text as _q
 from gridcast.plans.common import DEFAULT_AS_OF, registry
 from gridcast.plans.forecasts import POINT_FORECAST_SQL
 from gridcast.plans.history import RASTER_SQL
+from gridcast.plans.payloads import PAYLOAD_REJECTS_SQL
 from gridcast.session import work_path
 from gridcast.settings import DEFAULT_MODEL_ID
 from gridcast.sources.registry import load_model
@@ -112,3 +113,5 @@ STREAMING_RASTER_SQL = f"SELECT * FROM ({RASTER_SQL}) WHERE crime_count > 0"
 STREAMING_LATE_INCIDENTS_SQL = f"""SELECT incident_id, occurred_at, updated_at,
   (epoch_us(updated_at) - epoch_us(occurred_at)) / 86400000000::DOUBLE AS delay_days, source_month
 FROM ({_q.first(['occurred_at', 'updated_at'])}) WHERE epoch_us(updated_at) - epoch_us(occurred_at) > 30 * 86400000000"""
+
+STREAMING_PAYLOAD_REJECTS_SQL = PAYLOAD_REJECTS_SQL
