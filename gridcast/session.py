@@ -15,14 +15,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can reach, and it is
-    used as it is. Only when it is unset (a local session, as in tests) is a fresh local folder
-    made and registered.
+    used as it is. When it is unset (a local session, as in tests) the checkpoint folder
+    already given to the SparkContext is used, or else a fresh local folder is made and
+    given to it. ``spark.checkpoint.dir`` itself is a static setting and is never changed.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="gridcast-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = tempfile.mkdtemp(prefix="gridcast-ckpt-")
+    sc.setCheckpointDir(root)
     return root
 
 
