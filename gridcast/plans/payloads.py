@@ -137,3 +137,46 @@ r AS (SELECT payload_id, route, CASE
                                                             lambda x: {_point_ok_sql('x')})) THEN 'invalid_fields'
   END AS reason FROM k)
 SELECT payload_id, route, reason FROM r WHERE reason IS NOT NULL"""
+
+
+def _typed_sql(x: str) -> str:
+    lat = f"TRY_CAST(json_extract_string({x}, '$.latitude') AS DOUBLE)"
+    lon = f"TRY_CAST(json_extract_string({x}, '$.longitude') AS DOUBLE)"
+    date_text = f"json_extract_string({x}, '$.prediction_date')"
+    date = f"CASE WHEN {_date_ok_sql(x)} THEN CAST({date_text} AS DATE) END"
+    h = _given_sql(x, "horizon_days", 7)
+    obj = f"COALESCE(json_type({x}) = 'OBJECT', false)"
+    errors = (f"list_filter([CASE WHEN NOT {obj} THEN 'not an object' END,"
+              f" CASE WHEN {obj} AND {lat} IS NULL THEN 'latitude' END,"
+              f" CASE WHEN {obj} AND {lon} IS NULL THEN 'longitude' END,"
+              f" CASE WHEN {obj} AND ({date}) IS NULL THEN 'prediction_date' END,"
+              f" CASE WHEN {obj} AND ({h}) IS NULL THEN 'horizon_days' END], lambda e: e IS NOT NULL)")
+    return (f"{{'latitude': {lat}, 'longitude': {lon}, 'prediction_date': {date}, 'horizon_days': {h},"
+            f" 'errors': {errors}}}")
+
+
+REQUEST_INGEST_SQL = f"""WITH p AS (SELECT DISTINCT payload_id, route, body FROM request_payloads),
+k AS (SELECT payload_id, body, CASE WHEN route IN ('/api/v1/predictions/', '/api/v1/predictions') THEN 'point'
+                                     WHEN route = '/api/v1/predictions/batch' THEN 'batch' END AS kind,
+             COALESCE(json_valid(body), false) AS readable FROM p),
+o AS (SELECT *, CASE WHEN readable THEN json_type(body) = 'OBJECT' ELSE false END AS obj
+      FROM k WHERE kind IS NOT NULL),
+s AS (SELECT *, CASE WHEN obj THEN CASE WHEN json_type(body, '$.requests') = 'ARRAY'
+                                        THEN CAST(json_extract(body, '$.requests') AS JSON[]) END END AS reqs
+      FROM o),
+items AS (SELECT payload_id, CASE WHEN kind = 'point' AND obj THEN [body]
+                                  WHEN kind = 'batch' AND obj AND len(reqs) > 0 THEN reqs END AS arr,
+                 CASE WHEN NOT readable THEN 'unreadable body' WHEN NOT obj THEN 'body is not a JSON object'
+                      WHEN kind = 'batch' AND reqs IS NULL THEN 'requests is not an array'
+                      WHEN kind = 'batch' THEN 'empty batch' END AS shape_error
+          FROM s),
+rows AS (SELECT payload_id, CAST(i - 1 AS INTEGER) AS pos, {_typed_sql('arr[i]')} AS f, shape_error
+         FROM items, range(1, len(arr) + 1) AS t(i) WHERE arr IS NOT NULL
+         UNION ALL
+         SELECT payload_id, NULL, NULL, shape_error FROM items WHERE arr IS NULL)
+SELECT payload_id, pos, f.latitude AS latitude, f.longitude AS longitude, f.prediction_date AS prediction_date,
+  f.horizon_days AS horizon_days,
+  f IS NOT NULL AND len(f.errors) = 0 AS parse_ok,
+  CASE WHEN f IS NULL THEN shape_error WHEN len(f.errors) > 0 THEN 'missing or bad: ' || array_to_string(f.errors, ', ') END
+    AS parse_error
+FROM rows"""
