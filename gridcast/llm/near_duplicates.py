@@ -3,9 +3,10 @@
 1. One pass over the texts hashes each document's set of word shingles into a signature, its band
    keys and a digest of the set. Documents with equal sets form a class; only the class's
    smallest id goes on.
-2. Documents that share a band key are candidates. Each is compared with the smallest id of its
-   bucket, which costs one pair per document and key however large the bucket is. Only buckets
-   that then still hold several components have the pairs across components compared.
+2. Documents that share a band key are candidates. A bucket with few pairs has them all compared.
+   In a larger one every document is first compared with a central one, which makes most of a
+   group of copies one component. What then still lies across components is compared within
+   tiles of the bucket, which return only the links that join components.
 3. Candidates are first compared by batches of signature values: a pair is dropped once the
    posterior probability that its similarity reaches the threshold falls below ``miss``. The
    survivors are decided on their full shingle sets.
@@ -16,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from gridcast.llm.storage import save
 
 BANDS, BAND_ROWS = 32, 5
 HASHES = BANDS * BAND_ROWS
+#: Pairs a document of a small bucket has with its fellows, on average, and documents on either side of a tile.
+PAIRS, TILE = 8, 1024
 #: Signature values compared between two looks at the posterior.
 BATCH = 32
 _SEEDS = word_hashes.mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
@@ -124,18 +128,58 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size: int, percent: int, miss: float) -> DataFrame:
+def _linked(pairs: DataFrame, codes: DataFrame, texts: DataFrame, size: int, percent: int, miss: float) -> DataFrame:
     """The candidate pairs (a, b) whose full sets reach the threshold."""
     kind = pairs.schema["a"].dataType.simpleString()
-    codes = sketches.select("id", "codes")
     likely = save(pairs.join(codes.toDF("a", "x"), "a").join(codes.toDF("b", "y"), "b").select("a", "b", "x", "y")
                   .mapInArrow(_prune(least_matches(percent / 100, miss)), f"a {kind}, b {kind}"), "likely_pairs")
-    ends = likely.select("a").union(likely.select("b")).distinct().toDF("id")
-    texts = save(docs.join(ends, "id", "left_semi"), "candidate_texts")
     return save(likely.join(texts.toDF("b", "y"), "b").join(texts.toDF("a", "x"), "a").select("a", "b", "x", "y")
                 .mapInArrow(_confirm(size, percent), f"a {kind}, b {kind}"), "links")
 
 
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """Size of each bucket of ``members`` (band, component) and its pairs across components."""
+    parts = members.groupBy("band", "component").agg(F.count("*").alias("n"))
+    across = (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2
+    return parts.groupBy("band").agg(F.sum("n").alias("n"), across.alias("across")).where("across > 0")
+
+
+def _join_tile(size: int, percent: int, least: np.ndarray):
+    """Links (a, b) that join the components of a tile's documents, the likeliest pairs tried first."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = (np.flatnonzero(rows["part"] == rows[side].iat[0]) for side in ("low", "high"))
+        codes = np.frombuffer(b"".join(rows["codes"]), np.uint8).reshape(-1, HASHES)
+        _, component = np.unique(rows["component"], return_inverse=True)
+        found = []
+        for i in left.tolist():
+            others = right[(component[right] != component[i]) & ((right > i) | (rows["low"].iat[0] != rows["high"].iat[0]))]
+            matches = np.zeros(len(others), np.int64)
+            for n in range(BATCH, HASHES + 1, BATCH):
+                matches += (codes[others, n - BATCH:n] == codes[i, n - BATCH:n]).sum(axis=1)
+                others, matches = others[matches >= least[n]], matches[matches >= least[n]]
+            found.append(np.stack([matches, np.full(len(others), i), others]))
+        found = np.concatenate(found, axis=1)
+        root, sets, links, ids = list(range(component.max() + 1)), {}, [], rows["id"].to_numpy()
+
+        def top(c: int) -> int:
+            while root[c] != c:
+                root[c] = c = root[root[c]]
+            return c
+
+        for _, i, j in found[:, np.argsort(-found[0], kind="stable")].T.tolist():
+            a, b = top(component[i]), top(component[j])
+            if a != b:
+                for k in (i, j):
+                    if k not in sets:
+                        sets[k] = shingle_set(rows["text"].iat[k].encode(), size)
+                common = len(sets[i] & sets[j])
+                if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
+                    root[a] = b
+                    links.append((ids[i], ids[j]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype=ids.dtype)
+    return run
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, miss: float = 1e-5,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id_col, n_shingles, component_id, kept) for each document.
@@ -152,17 +196,31 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, miss: flo
     sketches = save(docs.mapInArrow(_sketches(size), f"id {kind}, n_shingles long, digest binary, bands array<long>, codes binary"),
                     "sketches")
     classes = save(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id")), "set_classes")
-    single = save(sketches.join(classes.select("id"), "id", "left_semi").select("id", F.explode("bands").alias("band")),
-                  "band_keys")
-    buckets = save(single.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1"), "buckets")
-    members = save(single.join(buckets, "band"), "bucket_members")
-    stars = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = _linked(stars, sketches, docs, size, percent, miss)
+    keys = save(sketches.join(classes.select("id"), "id", "left_semi").select("id", F.explode("bands").alias("band")), "band_keys")
+    shared = save(keys.groupBy("band").count().where("count > 1").select("band"), "shared_keys")
+    members = save(keys.join(shared, "band"), "members")
+    ends = save(members.select("id").distinct(), "candidate_ids")
+    codes = save(sketches.select("id", "codes").join(ends, "id"), "candidate_codes")
+    # Always by an exchange of both sides: the ids grow with the corpus.
+    texts = save(docs.join(ends.hint("merge"), "id"), "candidate_texts")
+    sizes = members.groupBy("band").agg(F.count("*").alias("n"))
+    few = (F.col("n") - 1) / 2 <= PAIRS
+    small = save(members.join(sizes.where(few).select("band"), "band"), "small_buckets")
+    large = save(members.join(sizes.where(~few), "band"), "large_buckets")
+    # The document with the most company in its buckets is nearest to the middle of a group.
+    weights = save(large.groupBy("id").agg(F.sum("n").alias("weight")), "weights")
+    hubs = save(large.select("band", "id").join(weights, "id").groupBy("band").agg(F.max(F.struct("weight", "id"))["id"].alias("hub")), "hubs")
+    pairs = small.toDF("band", "a").join(small.toDF("band", "b"), "band").where("a < b").select("a", "b")
+    stars = large.select("band", "id").join(hubs, "band").where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+    links = _linked(pairs.union(stars).distinct(), codes, texts, size, percent, miss)
     labels = components(links)
-    open_members = _open_members(members.where("n > 2"), labels)
-    x, y = open_members.toDF("band", "a", "hub", "c"), open_members.toDF("band", "b", "hub", "d")
-    across = x.join(y, ["band", "hub"]).where("c < d and a <> hub and b <> hub").select("a", "b").distinct()
-    more = _linked(across, sketches, docs, size, percent, miss)
+    placed = save(large.select("band", "id").join(labels, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component")), "placed")
+    still = save(_open_buckets(placed).select("band", F.ceil(F.col("n") / TILE).alias("parts")), "open_buckets")
+    tiles = (placed.join(still, "band").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other", "parts"))
+    more = save(tiles.join(codes, "id").join(texts, "id").groupBy("band", "low", "high")
+                .applyInPandas(_join_tile(size, percent, least_matches(percent / 100, miss)), f"a {kind}, b {kind}"), "joining_links")
     if not more.isEmpty():
         labels = components(links.union(more))
     return (sketches.select("id", "n_shingles", "digest")
@@ -172,15 +230,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, miss: flo
             .withColumn("kept", F.col(id_col) == F.col("component_id")))
 
 
-def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of the buckets that hold more than one component, with their component."""
-    labelled = save(members.join(labels, "id", "left")
-                    .select("band", "id", "hub", F.coalesce("component", "id").alias("component")), "labelled_members")
-    several = save(labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low < high").select("band"), "open_buckets")
-    return labelled.join(several, "band", "left_semi").select("band", "id", "hub", "component")
-
-
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate classes of the documents table over four-word shingles at 80 percent."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), size=4)
