@@ -143,7 +143,8 @@ def passage_factors(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]
     repeated = save(single.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor"), "repeated_anchors")
     mine = (single.join(repeated, "anchor").groupBy("id")
             .agg(F.first("copies").alias("copies"), F.collect_set("anchor").alias("anchors")))
-    suspects = save(docs.join(save(mine, "suspects"), "id"), "suspect_texts")
+    # Always by an exchange of both sides: the suspects grow with the corpus.
+    suspects = save(docs.join(save(mine, "suspects").hint("merge"), "id"), "suspect_texts")
     windows = save(suspects.select("id", "text", "copies", "anchors")
                    .mapInArrow(_windows(length), f"id {kind}, copies long, at long, anchor long, window long"), "windows")
     place = F.struct("id", "at")
