@@ -21,7 +21,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, and all others."""
     found = near_duplicates.near_duplicates(docs)
-    return docs.join(save(found.where("not kept").select("doc_id"), "near_copies"), "doc_id", "left_anti").select(docs.columns)
+    copies = save(found.where("not kept").select("doc_id"), "near_copies")
+    # By an exchange of both sides: the copies grow with the corpus.
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def unleaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
