@@ -14,9 +14,8 @@ CATEGORICAL = ("crime_type", "location_type", "day_of_week")
 NUMERIC = ("latitude", "longitude", "hour", "month")
 TARGET = "crime_count"
 
-# A vocabulary is inlined as literals; a categorical column with more values than this
-# should be hashed instead.
-MAX_VOCABULARY = 10_000
+# The columns of an incident that features are made of, a prefix of the order of versions.
+SOURCE_COLUMNS = ["incident_id", "latitude", "longitude", "crime_count", "occurred_at", "crime_type", "location_type"]
 
 
 @dataclass(frozen=True)
@@ -44,24 +43,23 @@ def feature_input(usable_history: DataFrame) -> DataFrame:
         F.col(TARGET).cast("bigint").alias(TARGET))
 
 
-def fit_vocabularies(features: DataFrame, limit: int = MAX_VOCABULARY) -> Vocabularies:
+def fit_vocabularies(features: DataFrame) -> Vocabularies:
     """Distinct non-null values of each categorical column, in code-point order.
 
-    One partially aggregated pass; only the (small) vocabularies reach the driver.
+    One partially aggregated pass; only the vocabularies, which are as wide as a row of the
+    feature table, reach the driver.
     """
     row = features.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in CATEGORICAL]).first()
-    values = {c: list(row[c] or []) for c in CATEGORICAL}
-    for c, v in values.items():
-        if len(v) > limit:
-            raise ValueError(f"{c} has {len(v)} distinct values, more than {limit}")
-    return Vocabularies(values)
+    return Vocabularies({c: list(row[c] or []) for c in CATEGORICAL})
 
 
 def one_hot(col: str, vocabulary) -> F.Column:
     """Indicator array in vocabulary order; NULL or an unseen value gives all zeros."""
     if not vocabulary:
         return F.array().cast("array<int>")
-    return F.array(*[F.when(F.col(col) == F.lit(v), 1).otherwise(0) for v in vocabulary]).cast("array<int>")
+    kind = "string" if isinstance(vocabulary[0], str) else "int"
+    known = F.from_json(F.lit(json.dumps(vocabulary, ensure_ascii=False)), f"array<{kind}>")
+    return F.transform(known, lambda v: F.coalesce((v == F.col(col)).cast("int"), F.lit(0)))
 
 
 def encode(features: DataFrame, vocab: Vocabularies) -> DataFrame:

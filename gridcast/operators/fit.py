@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 from gridcast.settings import FEATURES
 
 
+class NotConverged(ArithmeticError):
+    """Raised when the fit stops short of its optimum."""
+
+
 class AllZeroTarget(ValueError):
     """Raised when every target is 0: the Poisson likelihood has no finite maximum."""
 
@@ -143,6 +147,8 @@ def fit_poisson_path(train: DataFrame, alphas, features=FEATURES, target: str =
                     evs = evaluate(cands, pending)
                     nxt = []
                     for k, cand, ev in zip(pending, cands, evs):
+                        if t[k] < 1e-10 and float(np.max(np.abs(steps[k]))) > 1e-7:
+                            raise NotConverged(f"no step lowers the objective at penalty {alphas[idx[k]]}")
                         if ev[0] <= stats[k][0] + 1e-13 * abs(stats[k][0]) or t[k] < 1e-10:
                             betas[k], stats[k] = cand, ev
                             traces[k].append(ev[0])
@@ -153,7 +159,9 @@ def fit_poisson_path(train: DataFrame, alphas, features=FEATURES, target: str =
                 still = []
                 for k in active:
                     iters[k] += 1
-                    if float(np.max(np.abs(t[k] * steps[k]))) >= tol and iters[k] < max_iter:
+                    if float(np.max(np.abs(t[k] * steps[k]))) >= tol:
+                        if iters[k] >= max_iter:
+                            raise NotConverged(f"no optimum within {max_iter} steps at penalty {alphas[idx[k]]}")
                         still.append(k)
                 active = still
             for k, i in enumerate(idx):

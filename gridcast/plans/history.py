@@ -64,19 +64,23 @@ def incident_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.revisions(read_table(spark, tables_dir, "incidents"))
 
 
+def usable_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current incidents with a usable location, with the columns that features are made of."""
+    raw = read_table(spark, tables_dir, "incidents")
+    return hist.current_history(raw, columns=ft.SOURCE_COLUMNS).where("location_ok")
+
+
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-hot crime type, location type and weekday of usable incidents, numeric columns
     and the target passed through."""
-    usable = history(spark, tables_dir).where("location_ok")
-    feats = ft.feature_input(usable)
+    feats = ft.feature_input(usable_incidents(spark, tables_dir))
     return ft.encode(feats, ft.fit_vocabularies(feats))
 
 
 # ---- reference SQL (DuckDB) of what the queries return ------------------------------
 
 INCIDENT_SCAN_SQL = """SELECT * FROM incidents
-WHERE occurred_at >= TIMESTAMP '2024-01-01 00:00:00' AND occurred_at < TIMESTAMP '2025-01-01 00:00:00'
-  AND source_month >= '2024-01'"""
+WHERE occurred_at >= TIMESTAMP '2024-01-01 00:00:00' AND occurred_at < TIMESTAMP '2025-01-01 00:00:00'"""
 
 INCIDENT_HISTORY_SQL = _q.CURRENT
 

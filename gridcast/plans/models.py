@@ -12,7 +12,7 @@ from gridcast.plans import sql_text as _q
 from gridcast.functions.scoring import interval_lower, interval_upper, poisson_deviance_term, poisson_rate
 from gridcast.operators import forecast as fc
 from gridcast.operators import history as hist
-from gridcast.operators.fit import AllZeroTarget, PoissonFit, fit_poisson, fit_poisson_path
+from gridcast.operators.fit import AllZeroTarget, PoissonFit, fit_poisson, fit_poisson_path, NotConverged
 from gridcast.operators.requests import single_requests, validate_points
 from gridcast.plans.common import DEFAULT_AS_OF, registry, requests
 from gridcast.session import checkpoint_root
@@ -191,9 +191,8 @@ def feature_table_fit(spark: SparkSession, tables_dir: str, reg_param: float = 0
     from pyspark.ml.regression import GeneralizedLinearRegression
 
     from gridcast.operators import features as ft
-    from gridcast.plans.common import history
-    usable = history(spark, tables_dir).where("location_ok")
-    feats = ft.feature_input(usable)
+    from gridcast.plans.history import usable_incidents
+    feats = ft.feature_input(usable_incidents(spark, tables_dir))
     vocab = ft.fit_vocabularies(feats)
     enc = ft.encode(feats, vocab).where(F.col("crime_count").isNotNull())
     vec_cols = [f"{c}_vec" for c in ft.CATEGORICAL]
@@ -203,6 +202,8 @@ def feature_table_fit(spark: SparkSession, tables_dir: str, reg_param: float = 0
     assembled = VectorAssembler(inputCols=vec_cols + list(ft.NUMERIC), outputCol="features").transform(enc)
     glm = GeneralizedLinearRegression(family="poisson", link="log", regParam=reg_param, maxIter=50)
     model = glm.fit(assembled)
+    if model.summary.numIterations >= glm.getMaxIter():
+        raise NotConverged(f"no optimum within {glm.getMaxIter()} steps")
     terms = ([f"{c}={v}" for c in ft.CATEGORICAL for v in vocab.values[c]] + list(ft.NUMERIC))
     coef = [float(x) for x in model.coefficients.toArray()]
     rows = [("intercept", float(model.intercept))] + list(zip(terms, coef))

@@ -11,18 +11,19 @@ from gridcast.sources.tables import INCIDENTS
 
 
 def scan_incidents(spark: SparkSession, path: str, start: str | dt.date, end: str | dt.date,
-                   fmt: str = "parquet", by: str = "occurred_at") -> DataFrame:
+                   fmt: str = "parquet", by: str = "occurred_at",
+                   months: list[str] | None = None) -> DataFrame:
     """Incident rows with ``by`` (a timestamp column) in [start, end], read with the declared
     schema from Parquet or CSV files under ``path``.
 
     The date bounds are plain comparisons on a column of the files, so Parquet pushes them
-    into the scan and skips row groups outside the range; when the files are laid out in
-    ``source_month=yyyy-MM`` folders, the months that cannot hold the range are skipped
-    as well (a delivery never precedes its incident, so months before ``start`` are pruned).
+    into the scan and skips row groups outside the range. ``months`` names the delivery months
+    to read (``yyyy-MM``), for callers that want no others; files laid out in ``source_month``
+    folders are then skipped whole.
     """
     reader = spark.read.schema(INCIDENTS)
     df = reader.option("header", "true").csv(path) if fmt == "csv" else reader.format(fmt).load(path)
     lo = F.lit(str(start)).cast("date").cast("timestamp_ntz")
     hi = F.date_add(F.lit(str(end)).cast("date"), 1).cast("timestamp_ntz")
-    first_month = F.date_format(F.lit(str(start)).cast("date"), "yyyy-MM")
-    return df.where((F.col(by) >= lo) & (F.col(by) < hi) & (F.col("source_month") >= first_month))
+    df = df if months is None else df.where(F.col("source_month").isin(*months))
+    return df.where((F.col(by) >= lo) & (F.col(by) < hi))
