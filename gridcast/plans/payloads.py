@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import forecast as fc
@@ -37,10 +37,16 @@ def payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects(payloads(spark, tables_dir))
 
 
+def _hour(column: str) -> Column:
+    """The start of the hour, without a detour over the session's time zone."""
+    day = F.to_date(column)
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.day(day), F.hour(column), F.lit(0), F.lit(0))
+
+
 def payload_route_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads per hour and route, unreadable bodies, and body bytes."""
     p = payloads(spark, tables_dir)
-    return p.groupBy(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour_start"), "route").agg(
+    return p.groupBy(_hour("received_at").alias("hour_start"), "route").agg(
         F.count(F.lit(1)).alias("n_payloads"),
         F.sum(F.when(pl.unreadable_flag(F.col("body")), 1).otherwise(0)).cast("bigint").alias("n_unreadable"),
         F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("bigint").alias("body_bytes"))

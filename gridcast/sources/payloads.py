@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.functions.text import is_json
 from gridcast.settings import (BATCH_ROUTE, DEFAULT_HORIZON, DEFAULT_RESOLUTION, GRID_ROUTE,
                                HORIZON_MAX, HORIZON_MIN, LAT_MAX, LAT_MIN, LON_MAX, LON_MIN,
                                MAX_BATCH, POINT_ROUTES, RESOLUTION_MAX, RESOLUTION_MIN)
 
 POINT_TEXT = "latitude STRING, longitude STRING, prediction_date STRING, horizon_days STRING"
-GRID_TEXT = "prediction_date STRING, horizon_days STRING, grid_resolution STRING"
-BATCH_TEXT = "requests ARRAY<STRING>"
 BODY_TEXT = ("latitude STRING, longitude STRING, prediction_date STRING, horizon_days STRING, "
              "grid_resolution STRING, requests ARRAY<STRING>")
+_NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -30,26 +30,17 @@ def is_readable(body: Column) -> Column:
 
     A byte-order mark or a NULL body is unreadable.
     """
-    return F.coalesce(F.get_json_object(body, "$").isNotNull()
-                      | (F.trim(body) == F.lit("null")), F.lit(False))
-
-
-def is_object(text: Column) -> Column:
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-
-
-def _has_key(text: Column, key: str) -> Column:
-    return F.coalesce(F.array_contains(F.json_object_keys(text), F.lit(key)), F.lit(False))
+    return is_json(body)
 
 
 def parse_double(text: Column) -> Column:
     """A JSON number or numeric string as a double; anything else NULL."""
-    return text.try_cast("double")
+    return F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
 
 
 def parse_whole(text: Column) -> Column:
     """A whole number (7, 7.0 or "7") as an int; fractions, booleans and NULL give NULL."""
-    d = text.try_cast("double")
+    d = parse_double(text)
     whole = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(2.0 ** 31)) & (d == F.floor(d))
     return F.when(whole, d.cast("int"))
 
@@ -127,19 +118,17 @@ def route_kind(route: Column) -> Column:
              .when(route == F.lit(GRID_ROUTE), F.lit("grid")))
 
 
-def batch_items(body: Column) -> Column:
-    """The 'requests' array of a batch body as JSON texts, NULL when not an array."""
-    return F.from_json(body, BATCH_TEXT)["requests"]
-
-
 def with_shape(payloads: DataFrame) -> DataFrame:
     """Add the route kind, readability, the parsed body and, for batches, the parsed members."""
     kind = route_kind(F.col("route"))
     body = F.col("body")
     step = (payloads.withColumn("kind", kind)
             .withColumn("readable", is_readable(body))
-            .withColumn("top", F.when(F.col("kind").isNotNull(), parsed(body, BODY_TEXT))))
-    parsed_members = F.transform(F.col("top.p.requests"), lambda x: parsed(x))
+            .withColumn("top", F.when(F.col("kind").isNotNull() & F.col("readable"), parsed(body, BODY_TEXT))))
+    # A string that holds the JSON text of an object is no object.
+    values = F.try_variant_get(F.try_parse_json(body), "$.requests", "array<variant>")
+    is_text = lambda i: F.coalesce(F.schema_of_variant(F.get(values, i)) == "STRING", F.lit(False))
+    parsed_members = F.transform(F.col("top.p.requests"), lambda x, i: parsed(F.when(~is_text(i), x)))
     return (step.withColumn("members_parsed", F.when(F.col("kind") == "batch", parsed_members))
                 .withColumn("members", F.transform("members_parsed", point_typed))
                 .withColumn("single", F.when(F.col("kind") == "point", point_typed(F.col("top"))))

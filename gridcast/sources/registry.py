@@ -7,24 +7,23 @@ baseline: a constant daily rate of 5 (intercept ln 5, zero weights), version ``b
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.functions.text import is_json
 from gridcast.settings import (BASELINE_INTERCEPT, BASELINE_NAME, BASELINE_TYPE, BASELINE_VERSION,
                                FEATURES, MODEL_GRID, UNKNOWN_VERSION, WEIGHT_COLUMNS)
 
 METADATA_SCHEMA = ("version STRING, name STRING, type STRING, features ARRAY<STRING>, "
                    "trained_at STRING, metrics MAP<STRING, STRING>")
 
-# A registry is a short list of models; scoring with all of them inlines their coefficients.
-MAX_INLINE_MODELS = 10_000
-
 
 def _metadata(df: DataFrame) -> DataFrame:
     """Parse metadata_json; ``meta_ok`` is true only for text that is one whole JSON object."""
-    readable = F.json_object_keys(F.col("metadata_json")).isNotNull()
+    readable = is_json(F.col("metadata_json")) & F.json_object_keys(F.col("metadata_json")).isNotNull()
     return (df.withColumn("meta_ok", F.coalesce(readable, F.lit(False)))
               .withColumn("meta", F.when(F.col("meta_ok"), F.from_json("metadata_json", METADATA_SCHEMA))))
 
@@ -71,7 +70,13 @@ def model_info(registry: DataFrame, grid_rows: int = MODEL_GRID.rows, grid_cols:
 
 
 def resolved_models(registry: DataFrame) -> DataFrame:
-    """Every registered model with the coefficients it scores with and its resolved version."""
+    """Every registered model with the coefficients it scores with and its resolved version.
+
+    A model that was trained again counts as it was registered last.
+    """
+    columns = registry.columns
+    registry = (registry.groupBy("model_id").agg(F.max_by(F.struct(*columns), "registered_at").alias("last"))
+                .select("last.*"))
     art = F.col("has_artifact")
     coef = [F.when(art, F.col("intercept")).otherwise(F.lit(BASELINE_INTERCEPT)).alias("intercept")]
     coef += [F.when(art, F.col(w)).otherwise(F.lit(0.0)).alias(w) for w in WEIGHT_COLUMNS]
@@ -87,39 +92,26 @@ class ScoringModel:
     intercept: float
     weights: tuple[float, ...]
 
-    def as_dict(self) -> dict[str, float]:
-        d = {"intercept": self.intercept}
-        d.update({w: v for w, v in zip(WEIGHT_COLUMNS, self.weights)})
-        return d
-
-
 def load_model(registry: DataFrame, model_id: str) -> ScoringModel:
     """Fetch one model's coefficients; a model without artifact gives the baseline."""
-    rows = resolved_models(registry.filter(F.col("model_id") == F.lit(model_id))).limit(2).collect()
-    if not rows:
+    r = resolved_models(registry.filter(F.col("model_id") == F.lit(model_id))).first()
+    if r is None:
         raise ValueError(f"model {model_id!r} is not in the registry")
-    if len(rows) > 1:
-        raise ValueError(f"model {model_id!r} is registered more than once")
-    r = rows[0]
     return ScoringModel(r["model_id"], r["model_version"], r["intercept"],
                         tuple(r[w] for w in WEIGHT_COLUMNS))
 
 
-def load_all_models(registry: DataFrame, limit: int = MAX_INLINE_MODELS) -> list[ScoringModel]:
-    """All registered models, after checking that the registry is small enough to inline."""
-    rows = resolved_models(registry).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"registry holds more than {limit} models; score them in groups")
+def load_all_models(registry: DataFrame) -> list[ScoringModel]:
+    """All registered models; a registry has a row for each training, whatever the data's size."""
+    rows = resolved_models(registry).collect()
     return [ScoringModel(r["model_id"], r["model_version"], r["intercept"],
                          tuple(r[w] for w in WEIGHT_COLUMNS)) for r in sorted(rows, key=lambda r: r["model_id"])]
 
 
 def models_column(models: list[ScoringModel]):
     """An array literal of (model_id, model_version, intercept, w_...) structs, for ``explode``."""
-    structs = []
-    for m in models:
-        fields = [F.lit(m.model_id).alias("model_id"), F.lit(m.model_version).alias("model_version"),
-                  F.lit(m.intercept).cast("double").alias("intercept")]
-        fields += [F.lit(v).cast("double").alias(w) for w, v in zip(WEIGHT_COLUMNS, m.weights)]
-        structs.append(F.struct(*fields))
-    return F.array(*structs)
+    rows = [{"model_id": m.model_id, "model_version": m.model_version, "intercept": m.intercept,
+             **dict(zip(WEIGHT_COLUMNS, m.weights))} for m in models]
+    weights = ", ".join(f"{w}: double" for w in WEIGHT_COLUMNS)
+    return F.from_json(F.lit(json.dumps(rows, ensure_ascii=False)),
+                       f"array<struct<model_id: string, model_version: string, intercept: double, {weights}>>")

@@ -157,3 +157,26 @@ def test_forecasts_cover_accepted_payloads_only(spark):
     refused = {p for p, _ in expected_rejects(d)}
     assert rows and not {r.payload_id for r in rows} & refused
     assert {r.kind for r in rows} <= {"point", "batch", "grid"}
+
+
+def test_only_whole_json_counts(spark):
+    from pyspark.sql import functions as F
+    from gridcast.functions.text import is_json
+    good = ['{"a": 1}', ' {"a":1,"a":2}\n', "[1]", "null", "3", '"x"', "true"]
+    # Damaged on purpose for this test.
+    bad = ['{"a":1} trailing', '{"a":1}{}', "{'a': 1}", '{"a": NaN}', "1],\"c\":[2", "", " ", "{", None]
+    rows = spark.createDataFrame([(t, True) for t in good] + [(t, False) for t in bad], "t string, want boolean")
+    assert rows.where(is_json(F.col("t")) != F.col("want")).collect() == []
+
+
+def test_numbers_and_members_are_read_strictly(spark):
+    import json
+    from pyspark.sql import functions as F
+    from gridcast.settings import BATCH_ROUTE, POINT_ROUTES
+    from gridcast.sources import payloads as pl
+    point = {"latitude": "41.8", "longitude": -87.7, "prediction_date": "2025-01-01"}
+    bodies = [(1, POINT_ROUTES[0], json.dumps(point))]
+    bodies += [(10 + i, POINT_ROUTES[0], json.dumps({**point, "latitude": v})) for i, v in enumerate(("41.8d", "0x1.4e666p5", "NaN", True))]
+    bodies += [(2, BATCH_ROUTE, json.dumps({"requests": [point]})), (20, BATCH_ROUTE, json.dumps({"requests": [json.dumps(point)]}))]
+    rows = pl.ingest(spark.createDataFrame(bodies, "payload_id long, route string, body string")).collect()
+    assert {r.payload_id for r in rows if r.parse_ok} == {1, 2}
