@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.calendar import month_text
@@ -76,6 +76,24 @@ def grid_forecast_run(spark: SparkSession, model_id: str, grid_requests_path: st
     cells.unpersist()
 
 
+def _replace_months(rows: DataFrame, months: DataFrame, path: str) -> None:
+    """Put ``rows`` in place of all stored rows of ``months``.
+
+    Only those months are rewritten. Where one of them is left without rows, which an overwrite
+    by partition can't express, the whole table is.
+    """
+    spark = rows.sparkSession
+    mode = "dynamic"
+    if _exists(spark, path):
+        spark.catalog.refreshByPath(path)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        emptied = months.join(rows.select(PARTITION), PARTITION, "left_anti")
+        if not stored.join(emptied, PARTITION, "left_semi").isEmpty():
+            rest = stored.join(months, PARTITION, "left_anti").select(*rows.columns)
+            rows, mode = rest.unionByName(rows).checkpoint(eager=True), "static"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PARTITION).parquet(path)
+
+
 def incident_history_run(spark: SparkSession, deliveries_path: str, history_path: str, quarantine_path: str,
                          fmt: str = "parquet") -> None:
     """Merge delivered monthly files into the current incident table.
@@ -94,21 +112,19 @@ def incident_history_run(spark: SparkSession, deliveries_path: str, history_path
         spark.catalog.refreshByPath(history_path)
         stored = spark.read.parquet(history_path).select(*delivered.columns)
         touched = stored.join(delivered.select("incident_id"), "incident_id", "left_semi")
-        months = delivered.select(PARTITION).union(touched.select(PARTITION)).distinct()
+        months = delivered.select(PARTITION).union(touched.select(PARTITION)).distinct().checkpoint(eager=True)
         affected = stored.join(months, PARTITION, "left_semi")
         both = affected.unionByName(delivered).drop(PARTITION, "location_ok")
         merged = hist.current_history(both).withColumn(PARTITION, month_text("occurred_at"))
     else:
-        merged = delivered
+        merged, months = delivered, delivered.select(PARTITION).distinct()
     merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION).parquet(history_path))
+    _replace_months(merged, months, history_path)
     finite = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     reason = F.when(~finite | F.isnan("latitude") | F.isnan("longitude"), F.lit("no_coordinates")) \
               .otherwise(F.lit("outside_box"))
-    (merged.where(~F.col("location_ok")).select("incident_id", "source_month", reason.alias("reason"), PARTITION)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION).parquet(quarantine_path))
+    bad = merged.where(~F.col("location_ok")).select("incident_id", "source_month", reason.alias("reason"), PARTITION)
+    _replace_months(bad, months, quarantine_path)
 
 
 def _history(spark, history_path):

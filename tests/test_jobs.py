@@ -130,3 +130,33 @@ def test_saved_vocabularies_encode_later_rows_the_same_way(spark, tmp_path):
     unseen = spark.createDataFrame([("NOT A TYPE",)], "crime_type string")
     assert unseen.select(ft.one_hot("crime_type", vocab.values["crime_type"])).first()[0] == \
         [0] * len(vocab.values["crime_type"])
+
+
+def test_a_correction_that_empties_a_month_leaves_no_old_row(spark, tmp_path):
+    from gridcast.sources.tables import INCIDENTS
+    row = spark.read.schema(INCIDENTS).parquet(f"{data_dir('odd')}/incidents.parquet").where("latitude is not null").limit(1)
+    moved = (row.withColumn("occurred_at", F.expr("occurred_at - interval 400 days")).withColumn("latitude", F.lit(41.8))
+             .withColumn("longitude", F.lit(-87.7)).withColumn("updated_at", F.expr("updated_at + interval 1 day")))
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    row.withColumn("latitude", F.lit(None).cast("double")).write.parquet(first)
+    moved.write.parquet(second)
+    hist_path, quar = str(tmp_path / "history"), str(tmp_path / "quarantine")
+    jobs.incident_history_run(spark, first, hist_path, quar)
+    assert _read(spark, quar).count() == 1
+    jobs.incident_history_run(spark, second, hist_path, quar)
+    assert [r.latitude for r in _read(spark, hist_path).collect()] == [41.8]
+    assert spark.read.schema("incident_id long").parquet(quar).count() == 0
+
+
+def test_a_model_trained_again_counts_as_registered_last(spark):
+    import datetime as dt
+    from gridcast.sources.registry import load_all_models, models_column
+    from gridcast.sources.tables import MODEL_REGISTRY
+    day = lambda n: dt.datetime(2025, 1, n)
+    row = lambda name, w, n: (name, True, "{}", w, 0.0, 0.0, 0.0, 0.0, 0.0, day(n))
+    rows = [row("m", 1.0, 2), row("m", 2.0, 3), row("m", 3.0, 1)] + [row(f"x{i}", 0.5, 1) for i in range(10_001)]
+    table = spark.createDataFrame(rows, MODEL_REGISTRY)
+    assert load_model(table, "m").intercept == 2.0
+    models = load_all_models(table)
+    assert len(models) == 10_002
+    assert spark.range(1).select(F.size(models_column(models))).first()[0] == 10_002
