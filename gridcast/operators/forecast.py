@@ -67,14 +67,19 @@ def stamp(df: DataFrame, as_of) -> DataFrame:
     return df.withColumn("prediction_timestamp", F.lit(as_of).cast("timestamp_ntz"))
 
 
+def _partitions(df: DataFrame) -> int:
+    """The session's shuffle partitions; given as a number, they aren't merged again."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def grid_cells_for(requests: DataFrame) -> DataFrame:
     """Every (lat_bin, lon_bin) of each valid grid request's N x N grid.
 
-    Date features are computed once per request, before the expansion; a request expands to
-    at most 50 x 50 rows, so the generation stays inside the task that read it.
+    Date features are computed once per request, before the expansion. Requests are spread over
+    the session's shuffle partitions first, as a small file of them would expand in one task.
     """
     seq = F.sequence(F.lit(0), F.col("grid_resolution") - 1)
-    return (with_calendar(requests)
+    return (with_calendar(requests).repartition(_partitions(requests), "request_id")
             .withColumn("lat_bin", F.explode(seq))
             .withColumn("lon_bin", F.explode(seq)))
 
@@ -142,7 +147,7 @@ def lattice_points(valid_areas: DataFrame, grid: GridSpec = MODEL_GRID) -> DataF
     """
     n = F.col("grid_size")
     rows = (valid_areas.withColumn("i", F.explode(F.sequence(F.lit(0), n - 1)))
-            .repartition("request_id", "i"))
+            .repartition(_partitions(valid_areas), "request_id", "i"))
     pts = rows.withColumn("j", F.explode(F.sequence(F.lit(0), n - 1)))
     nd = n.cast("double")
     lat = F.col("center_latitude") + ((F.lit(2.0) * F.col("i") + F.lit(1.0)) / nd - F.lit(1.0)) \

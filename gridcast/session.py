@@ -17,7 +17,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can reach, and it is
     used as it is. When it is unset (a local session, as in tests) the checkpoint folder
     already given to the SparkContext is used, or else a fresh local folder is made and
-    given to it. ``spark.checkpoint.dir`` itself is a static setting and is never changed.
+    given to it; a cluster gets an error instead. ``spark.checkpoint.dir`` itself is a static setting and is never changed.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
@@ -28,6 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="gridcast-ckpt-")
     sc.setCheckpointDir(root)
     return root

@@ -105,3 +105,9 @@ def test_point_scoring_adds_no_shuffle(spark):
                                  F.lit(7).alias("horizon_days"))
     plan = fc.score_points(df, MODEL)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_grids_and_lattices_are_generated_by_several_tasks(spark):
+    for query in (forecasts.grid_forecast_job, forecasts.grid_rescaled, forecasts.area_forecast_job):
+        tasks = query(spark, data_dir("sf0.001")).select(F.spark_partition_id().alias("p")).distinct().count()
+        assert tasks > 1
