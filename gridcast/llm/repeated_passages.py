@@ -7,11 +7,12 @@ document is parsed against all blocks at once:
    words with the smallest hash. Equal windows have equal anchors, and neighbouring windows mostly
    share theirs, so the index takes about one entry for every 14 words. Documents with equal word
    sequences count once, with their number.
-2. Windows whose anchor stands once can't repeat. The others are looked up in full, and each
-   window found elsewhere gets the place of one such copy.
-3. Each document is parsed greedily: a factor runs as long as its windows copy one stretch of the
-   reference. Windows across a factor boundary were looked up too, so that a passage put together
-   from two references is found as well. The words of all factors are removed.
+2. Windows whose anchor stands once can't repeat. Neighbouring windows with one anchor form a
+   stretch, which is looked up whole; where the same stretch stands elsewhere, so do its windows.
+3. The stretches left over lie at the ends of what was copied. Their windows are looked up one by
+   one, among one copy of each stretch with the same anchor.
+4. Each document is parsed greedily: a factor runs as long as what was found copies one passage of
+   the reference. The words of all factors are removed.
 """
 
 from __future__ import annotations
@@ -69,45 +70,70 @@ def _index(length: int):
     return run
 
 
-def _windows(length: int):
-    """The windows of each document whose anchor is among those that repeat."""
+def _stretches(length: int):
+    """The stretches of each document whose anchor is among those that repeat."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in arrow_text.pieces(batches):
             data, bounds = arrow_text.text_bytes(piece.column("text"))
             hashes, rows = word_hashes.word_hashes(data, bounds, fold_case=False)
+            out = []
             for i, (a, b) in enumerate(zip(rows.tolist(), rows[1:].tolist())):
                 runs, at = _anchors(hashes[a:b], length)
-                anchor = runs[at].view(np.int64)
-                begin = np.flatnonzero(np.isin(anchor, piece.column("anchors")[i].values.to_numpy()))
+                first = np.flatnonzero(np.diff(at, prepend=-1))
+                count = np.diff(np.append(first, len(at)))
+                anchor = runs[at[first]].view(np.int64)
+                known = np.isin(anchor, piece.column("anchors")[i].values.to_numpy())
+                first, count = first[known], count[known]
+                stretch = word_hashes.span_hashes(hashes[a:b], first, first + count + length - 1).view(np.int64)
+                out.append(np.stack([np.full(len(first), i), first, count, anchor[known], stretch]))
+            row, *columns = np.concatenate(out, axis=1)
+            yield pa.RecordBatch.from_arrays([piece.column("id").take(pa.array(row)), piece.column("copies").take(pa.array(row)),
+                                              *map(pa.array, columns)], ["id", "copies", "at", "windows", "anchor", "stretch"])
+    return run
+
+
+def _windows(length: int):
+    """The windows of the stretches listed with each document."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in arrow_text.pieces(batches):
+            data, bounds = arrow_text.text_bytes(piece.column("text"))
+            hashes, rows = word_hashes.word_hashes(data, bounds, fold_case=False)
+            out = []
+            for i, (a, b) in enumerate(zip(rows.tolist(), rows[1:].tolist())):
+                listed = piece.column("stretches")[i].values
+                at, count, anchor, n = (listed.field(c).to_numpy() for c in ("at", "windows", "anchor", "n"))
+                ends = np.cumsum(count)
+                begin = np.repeat(at - ends + count, count) + np.arange(ends[-1])
                 window = word_hashes.span_hashes(hashes[a:b], begin, begin + length).view(np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    pa.repeat(piece.column("id")[i], len(begin)), pa.repeat(piece.column("copies")[i], len(begin)),
-                    pa.array(begin), pa.array(anchor[begin]), pa.array(window),
-                ], ["id", "copies", "at", "anchor", "window"])
+                out.append(np.stack([np.full(len(begin), i), begin, np.repeat(anchor, count), window, np.repeat(n, count)]))
+            row, *columns = np.concatenate(out, axis=1)
+            yield pa.RecordBatch.from_arrays([piece.column("id").take(pa.array(row)), *map(pa.array, columns)],
+                                             ["id", "at", "anchor", "window", "n"])
     return run
 
 
-def factors(at: np.ndarray, source: np.ndarray, there: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the factors of the greedy parse begin among the windows, and their words.
+def factors(at: np.ndarray, windows: np.ndarray, source: np.ndarray, there: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the passages found begin a factor of the greedy parse, and the factors' words.
 
-    A window starts at ``at`` and copies the one that starts at ``there`` in ``source``; a factor
-    goes on while the next window copies the next place.
+    A passage of so many ``windows`` starts at ``at`` and copies the one that starts at ``there``
+    in ``source``; a factor goes on while the next passage copies what follows there.
     """
-    breaks = (np.diff(at) != 1) | (np.diff(there) != 1) | (source[1:] != source[:-1])
+    breaks = (np.diff(at) != windows[:-1]) | (np.diff(there) != windows[:-1]) | (source[1:] != source[:-1])
     first = np.flatnonzero(np.concatenate([[True], breaks])[:len(at)])
-    return first, np.diff(np.append(first, len(at))) + length - 1
+    last = np.append(first[1:], len(at)) - 1
+    return first, at[last] + windows[last] - at[first] + length - 1
 
 
 def _parse(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                windows = batch.column("windows")[i].values
-                source = windows.field("source")
-                first, words = factors(windows.field("at").to_numpy(), source.dictionary_encode().indices.to_numpy(),
-                                       windows.field("there").to_numpy(), length)
-                out = pa.StructArray.from_arrays([windows.field("at").take(pa.array(first)), pa.array(words), source.take(pa.array(first)),
-                                                  windows.field("there").take(pa.array(first))], ["start", "words", "source", "source_start"])
+                found = batch.column("found")[i].values
+                source = found.field("source")
+                first, words = factors(found.field("at").to_numpy(), found.field("windows").to_numpy(),
+                                       source.dictionary_encode().indices.to_numpy(), found.field("there").to_numpy(), length)
+                out = pa.StructArray.from_arrays([found.field("at").take(pa.array(first)), pa.array(words), source.take(pa.array(first)),
+                                                  found.field("there").take(pa.array(first))], ["start", "words", "source", "source_start"])
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(i, 1), pa.ListArray.from_arrays(pa.array([0, len(out)], pa.int32()), out)],
                                                  ["id", "factors"])
     return run
@@ -145,16 +171,25 @@ def passage_factors(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]
             .agg(F.first("copies").alias("copies"), F.collect_set("anchor").alias("anchors")))
     # Always by an exchange of both sides: the suspects grow with the corpus.
     suspects = save(docs.join(save(mine, "suspects").hint("merge"), "id"), "suspect_texts")
-    windows = save(suspects.select("id", "text", "copies", "anchors")
-                   .mapInArrow(_windows(length), f"id {kind}, copies long, at long, anchor long, window long"), "windows")
     place = F.struct("id", "at")
-    found = save(windows.groupBy("anchor", "window")
-                 .agg(F.min(place).alias("low"), F.max(place).alias("high"), F.max("copies").alias("most"))
-                 .where("low <> high or most > 1"), "repeated_windows")
+    stretches = save(suspects.mapInArrow(_stretches(length), f"id {kind}, copies long, at long, windows long, anchor long, stretch long"), "stretches")
+    distinct = save(stretches.groupBy("anchor", "stretch")
+                    .agg(F.sum("copies").alias("n"), F.first("windows").alias("windows"), F.min(place).alias("low"), F.max(place).alias("high")),
+                    "distinct_stretches")
+    # Left over are single stretches whose anchor has others.
+    partly = save(distinct.groupBy("anchor").agg(F.count("*").alias("others"), F.min("n").alias("least")).where("others > 1 and least = 1")
+                  .select("anchor"), "partly_copied")
+    listed = (distinct.join(partly, "anchor").select("low.id", F.struct("low.at", "windows", "anchor", "n").alias("s"))
+              .groupBy("id").agg(F.sort_array(F.collect_list("s")).alias("stretches")))
+    windows = save(suspects.select("id", "text").join(save(listed, "listed_stretches").hint("merge"), "id")
+                   .mapInArrow(_windows(length), f"id {kind}, at long, anchor long, window long, n long"), "windows")
+    shared = save(windows.groupBy("anchor", "window").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high"), "shared_windows")
     source = F.when(F.col("low") == place, F.col("high")).otherwise(F.col("low"))
-    listed = F.struct("at", F.col("s.id").alias("source"), F.col("s.at").alias("there"))
-    parsed = (windows.join(found, ["anchor", "window"]).select("id", "at", source.alias("s"))
-              .groupBy("id").agg(F.sort_array(F.collect_list(listed)).alias("windows"))
+    whole = (stretches.where("copies = 1").join(distinct.where("n > 1").select("anchor", "stretch", "low", "high"), ["anchor", "stretch"])
+             .select("id", "at", "windows", source.alias("s")))
+    single = windows.where("n = 1").join(shared, ["anchor", "window"]).select("id", "at", F.lit(1).cast("long").alias("windows"), source.alias("s"))
+    found = F.struct("at", "windows", F.col("s.id").alias("source"), F.col("s.at").alias("there"))
+    parsed = (whole.union(single).groupBy("id").agg(F.sort_array(F.collect_list(found)).alias("found"))
               .mapInArrow(_parse(length), f"id {kind}, factors array<struct<start: long, words: long, source: {kind}, source_start: long>>"))
     return index, suspects.select("id", "text").join(save(parsed, "factors"), "id")
 

@@ -80,8 +80,8 @@ def test_repeated_passages_match_all_windows(spark):
 
 
 def test_factors_break_where_the_source_changes():
-    first, words = repeated_passages.factors(np.array([3, 4, 5, 9]), np.array([0, 0, 1, 1]), np.array([7, 8, 2, 6]), 10)
-    assert first.tolist() == [0, 2, 3] and words.tolist() == [11, 10, 10]
+    first, words = repeated_passages.factors(np.array([3, 5, 6, 9]), np.array([2, 1, 1, 4]), np.array([0, 0, 1, 1]), np.array([7, 9, 2, 6]), 10)
+    assert first.tolist() == [0, 2, 3] and words.tolist() == [12, 10, 13]
 
 
 @pytest.mark.parametrize("plan", [None, (3, 20)])
