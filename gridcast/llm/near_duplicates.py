@@ -219,7 +219,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, miss: flo
     tiles = (placed.join(still, "band").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other", "parts"))
-    more = save(tiles.join(codes, "id").join(texts, "id").groupBy("band", "low", "high")
+    more = save(tiles.join(save(codes.join(texts, "id"), "candidates"), "id").groupBy("band", "low", "high")
                 .applyInPandas(_join_tile(size, percent, least_matches(percent / 100, miss)), f"a {kind}, b {kind}"), "joining_links")
     if not more.isEmpty():
         labels = components(links.union(more))
