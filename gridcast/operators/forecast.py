@@ -62,6 +62,29 @@ def score_points(valid: DataFrame, model: ScoringModel, grid: GridSpec = MODEL_G
     return out if keep_rate else out.drop("rate")
 
 
+def score_horizon_days(valid: DataFrame, model: ScoringModel, grid: GridSpec = MODEL_GRID) -> DataFrame:
+    """A row for each day of each request's horizon, scored by that day's own weekday and month.
+
+    ``days_total`` sums a request's days and ``service_total`` is the first day's rate times the
+    horizon, which is what a point forecast returns. A horizon has 30 days at most, so its days
+    are an array within the row and nothing is shuffled.
+    """
+    def score(day):
+        dated = {"day_of_week": day_of_week(day), "month": month(day), "hour": noon()}
+        return F.struct(day.alias("forecast_date"),
+                        model_rate(model, [dated.get(f, f) for f in FEATURES]).alias("day_count"))
+
+    dates = F.sequence("prediction_date", F.date_add("prediction_date", F.col("horizon_days") - 1))
+    scored = with_cells(valid, grid=grid).withColumn("days", F.transform(dates, score))
+    totals = scored.select(
+        "request_id", "cell_id", "days",
+        F.aggregate("days", F.lit(0.0), lambda total, day: total + day["day_count"]).alias("days_total"),
+        (F.col("days")[0]["day_count"] * F.col("horizon_days")).alias("service_total"))
+    return (totals.select("*", F.inline("days"))
+            .select("request_id", "forecast_date", "cell_id", "day_count", "days_total", "service_total",
+                    (F.col("service_total") / F.col("days_total")).alias("cost_ratio")))
+
+
 def stamp(df: DataFrame, as_of) -> DataFrame:
     """Add prediction_timestamp: the run's as-of time, fixed so reruns give the same output."""
     return df.withColumn("prediction_timestamp", F.lit(as_of).cast("timestamp_ntz"))

@@ -26,11 +26,13 @@ HISTORY_COLUMNS = INCIDENT_COLUMNS + ["location_ok"]
 # and offence count first and the free-text description last. A query that reads only some
 # columns orders ties by those columns alone, so its scan reads nothing else; queries that
 # read a prefix of this order (grid placement, training counts, rasters, the streaming
-# counts) pick exactly the version the full current table holds. The same order is used in
-# the streaming state and in the reference SQL.
+# counts and the streaming history) pick exactly the version the full current table holds.
+# Labels are compared cleaned, their raw text last of all, so that case and white space never
+# decide between versions. The same order is used in the streaming state and in the reference SQL.
 VERSION_ORDER = ["updated_at", "source_month", "latitude", "longitude", "crime_count", "occurred_at",
-                 "crime_type", "location_type", "district", "block", "beat", "case_number", "arrest",
+                 "crime_type", "location_type", "arrest", "district", "block", "beat", "case_number",
                  "domestic", "incident_id", "description"]
+LABELS = ["crime_type", "location_type"]
 
 
 def version_order(columns=None) -> list[str]:
@@ -43,7 +45,9 @@ def version_order(columns=None) -> list[str]:
 
 def version_key(columns=None):
     """Struct whose ordering is the version order of incident rows."""
-    return F.struct(*version_order(columns))
+    order = version_order(columns)
+    return F.struct(*[normalise_label(c).alias(f"clean_{c}") if c in LABELS else c for c in order],
+                    *[c for c in LABELS if c in order])
 
 
 def _pick(raw: DataFrame, columns, agg) -> DataFrame:

@@ -71,6 +71,13 @@ def batch_forecast_job(spark: SparkSession, tables_dir: str, model_id: str = DEF
     return batch_forecast(requests(spark, tables_dir), model, as_of)
 
 
+def horizon_day_forecasts(spark: SparkSession, tables_dir: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """Every valid request's horizon day by day, beside the first day's rate times the horizon:
+    the ratio of both totals tells what that shortcut costs."""
+    model = reg.load_model(registry(spark, tables_dir), model_id)
+    return fc.score_horizon_days(validate_points(requests(spark, tables_dir)).where("is_valid"), model)
+
+
 def prediction_export(spark: SparkSession, tables_dir: str, model_id: str = DEFAULT_MODEL_ID,
                       as_of=DEFAULT_AS_OF) -> DataFrame:
     return export_envelopes(batch_forecast_job(spark, tables_dir, model_id, as_of))
@@ -265,3 +272,13 @@ PREDICTION_EXPORT_SQL = f"""SELECT batch_id, CAST(count(*) AS INTEGER) AS n_pred
        ORDER BY pos ASC NULLS FIRST, request_id) AS predictions,
   model_version, prediction_timestamp
 FROM ({BATCH_FORECAST_SQL}) GROUP BY batch_id, model_version, prediction_timestamp"""
+
+HORIZON_DAY_FORECASTS_SQL = f"""WITH reqs AS (SELECT *, row_number() OVER () AS r FROM ({_q.SCORED})),
+days AS (SELECT r, request_id, cell_id, horizon, lat_bin, lon_bin,
+                prediction_date + CAST(unnest(range(horizon)) AS INTEGER) AS forecast_date FROM reqs),
+rates AS (SELECT d.*, {_q.rate('m', 'lat_bin', 'lon_bin', _q.weekday('forecast_date'), 'month(forecast_date)')} AS day_count
+          FROM days d, ({_q.model()}) m),
+totals AS (SELECT r, sum(day_count) AS days_total, arg_min(day_count, forecast_date) * any_value(horizon) AS service_total
+           FROM rates GROUP BY r)
+SELECT request_id, forecast_date, cell_id, day_count, days_total, service_total, service_total / days_total AS cost_ratio
+FROM rates JOIN totals USING (r)"""

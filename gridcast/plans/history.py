@@ -124,8 +124,8 @@ WHERE len(reasons) > 0"""
 
 _COMPARED = ["case_number", "occurred_at", "block", "beat", "district", "crime_type", "description",
              "location_type", "latitude", "longitude", "arrest", "domestic", "crime_count"]
-_ASC = ", ".join(f"{c} ASC NULLS FIRST" for c in hist.VERSION_ORDER)
-_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in hist.VERSION_ORDER)
+_ASC = _q.version_terms(None, "ASC NULLS FIRST")
+_DESC = _q.version_terms(None, "DESC NULLS LAST")
 
 INCIDENT_REVISIONS_SQL = f"""WITH v AS (SELECT DISTINCT * FROM incidents),
 o AS (SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY {_ASC}) AS r_first,

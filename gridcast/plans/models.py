@@ -3,7 +3,7 @@ drift, comparison of registered models, and forecasts against what happened."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
                                StructType)
@@ -211,6 +211,36 @@ def feature_table_fit(spark: SparkSession, tables_dir: str, reg_param: float = 0
 
 
 
+def last_logged(metric: str):
+    """The value that a run logged last under a name; NULL and NaN don't count, a missing time is
+    the earliest, and of values logged at once the smallest counts."""
+    fits = F.filter("metrics", lambda m: (m["name"] == metric) & m["value"].isNotNull() & ~F.isnan(m["value"]))
+    return -F.array_max(F.transform(fits, lambda m: F.struct(m["logged_at"].alias("at"), (-m["value"]).alias("v"))))["v"]
+
+
+def model_registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every registered model with its finished training runs, their metrics and the least
+    deviance reached so far, to pick the model to serve.
+
+    The running minimum is taken within each day of a model and carried over from the days
+    before, so that a model with most of the runs isn't sorted in one task.
+    """
+    models = reg.model_catalog(registry(spark, tables_dir)).select("model_id", "model_version", "has_artifact")
+    finished = (read_table(spark, tables_dir, "training_runs").dropDuplicates().where(F.col("status") == "FINISHED")
+                .select("model_id", "run_id", "started_at", last_logged("deviance").alias("deviance"),
+                        last_logged("mae").alias("mae"),
+                        F.coalesce(F.to_date("started_at"), F.lit("0001-01-01").cast("date")).alias("day")))
+    days = finished.groupBy("model_id", "day").agg(F.min("deviance").alias("least"))
+    earlier = Window.partitionBy("model_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select("model_id", "day", F.min("least").over(earlier).alias("least_before"))
+    so_far = F.min("deviance").over(Window.partitionBy("model_id", "day").orderBy("started_at", "run_id"))
+    runs = (finished.withColumn("least_of_day", so_far).join(before, ["model_id", "day"]).join(models, "model_id")
+            .select("model_id", "run_id", "model_version", "has_artifact", "started_at", "deviance", "mae",
+                    F.least("least_of_day", "least_before").alias("least_deviance")))
+    never_run = models.join(days.select("model_id").distinct(), "model_id", "left_anti")
+    return runs.unionByName(never_run, allowMissingColumns=True)
+
+
 # ---- reference SQL (DuckDB) of what the queries return ------------------------------
 
 def _scored_training(model_sql: str) -> str:
@@ -254,3 +284,16 @@ GROUP BY f.request_id, f.cell_id, f.prediction_date, f.horizon, f.predicted_coun
 INTERVAL_COVERAGE_SQL = f"""SELECT risk_level, count(*) AS n_forecasts, avg(CASE WHEN within_interval THEN 1.0 ELSE 0.0 END) AS coverage,
   avg(abs(actual_count - predicted_count)) AS mae
 FROM ({FORECAST_VS_ACTUAL_SQL}) GROUP BY risk_level"""
+
+MODEL_REGISTRY_HISTORY_SQL = f"""WITH runs AS (SELECT *, row_number() OVER () AS r FROM (SELECT DISTINCT * FROM training_runs)
+              WHERE status = 'FINISHED'),
+logged AS (SELECT r, unnest(metrics, recursive := true) FROM runs),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY r, name ORDER BY logged_at DESC NULLS LAST, value) AS k
+           FROM logged WHERE value IS NOT NULL AND NOT isnan(value)),
+last AS (SELECT r, max(value) FILTER (WHERE name = 'deviance') AS deviance, max(value) FILTER (WHERE name = 'mae') AS mae
+         FROM ranked WHERE k = 1 GROUP BY r),
+full_runs AS (SELECT model_id, run_id, started_at, deviance, mae,
+    min(deviance) OVER (PARTITION BY model_id ORDER BY started_at NULLS FIRST, run_id NULLS FIRST) AS least_deviance
+  FROM runs LEFT JOIN last USING (r))
+SELECT m.model_id, run_id, m.model_version, g.has_artifact, started_at, deviance, mae, least_deviance
+FROM ({_q.MODELS}) m JOIN model_registry g USING (model_id) LEFT JOIN full_runs f ON f.model_id = m.model_id"""

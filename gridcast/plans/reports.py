@@ -54,6 +54,15 @@ def monthly_type_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce(F.sum("crime_count"), F.lit(0)).cast("bigint").alias("offences")))
 
 
+def beat_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per beat and month, incidents with and without a usable location: where the grid model
+    can't see what happened."""
+    cur = _current(spark, tables_dir, ["occurred_at", "beat", "latitude", "longitude", "crime_count"])
+    counts = cur.groupBy("beat", month_text("occurred_at").alias("month")).agg(
+        F.count_if("location_ok").alias("n_usable"), F.count_if(~F.col("location_ok")).alias("n_unusable"))
+    return counts.withColumn("usable_share", F.col("n_usable") / (F.col("n_usable") + F.col("n_unusable")))
+
+
 def district_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = _current(spark, tables_dir, ["district", "crime_type"])
     counts = (cur.where(F.col("district").isNotNull() & F.col("crime_type").isNotNull())
@@ -210,3 +219,8 @@ FROM f GROUP BY month"""
 REQUEST_CELL_DEMAND_SQL = f"""SELECT strftime(received_at, '%Y-%m') AS month, {_q.lat_bin()} * 10 + {_q.lon_bin()} AS cell_id,
   count(*) AS n_requests, count(batch_id) AS n_batched, CAST(sum(horizon) AS BIGINT) AS total_horizon_days
 FROM ({_q.VALIDATED}) WHERE len(errors) = 0 GROUP BY ALL"""
+
+BEAT_COVERAGE_REPORT_SQL = f"""SELECT beat, strftime(occurred_at, '%Y-%m') AS month,
+  count(*) FILTER (WHERE location_ok) AS n_usable, count(*) FILTER (WHERE NOT location_ok) AS n_unusable,
+  count(*) FILTER (WHERE location_ok) / count(*) AS usable_share
+FROM ({_q.current(["occurred_at", "beat", "latitude", "longitude", "crime_count"])}) GROUP BY ALL"""

@@ -8,7 +8,7 @@ and 42.02 - 41.64 must be the double 0.38000000000000256 as in the service.
 
 from __future__ import annotations
 
-from gridcast.operators.history import version_order
+from gridcast.operators.history import LABELS, version_order
 from gridcast.settings import DEFAULT_MODEL_ID, FEATURES
 
 
@@ -64,9 +64,16 @@ def risk(x: str) -> str:
             f" ELSE 'critical' END")
 
 
+def version_terms(columns, direction: str) -> str:
+    """ORDER BY terms of the version order: labels cleaned, their raw text last."""
+    order = version_order(columns)
+    terms = [label(c) if c in LABELS else c for c in order] + [c for c in LABELS if c in order]
+    return ", ".join(f"{t} {direction}" for t in terms)
+
+
 def latest(columns=None) -> str:
     """Latest version of each incident, ties ordered as the query that reads ``columns`` does."""
-    order = ", ".join(f"{c} DESC NULLS LAST" for c in version_order(columns))
+    order = version_terms(columns, "DESC NULLS LAST")
     return f"""SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY {order}) AS rn FROM incidents)
 WHERE rn = 1"""
@@ -74,7 +81,7 @@ WHERE rn = 1"""
 
 def first(columns=None) -> str:
     """First delivery of each incident (least version)."""
-    order = ", ".join(f"{c} ASC NULLS FIRST" for c in version_order(columns))
+    order = version_terms(columns, "ASC NULLS FIRST")
     return f"""SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY {order}) AS rn FROM incidents)
 WHERE rn = 1"""

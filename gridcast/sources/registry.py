@@ -62,8 +62,8 @@ def model_info(registry: DataFrame, grid_rows: int = MODEL_GRID.rows, grid_cols:
         "model_id",
         F.when(art, F.col("meta.name")).otherwise(F.lit(BASELINE_NAME)).alias("model_name"),
         _version().alias("model_version"),
-        F.when(art, F.try_to_timestamp(F.col("meta.trained_at"), F.lit("yyyy-MM-dd'T'HH:mm:ss")))
-         .cast("timestamp_ntz").alias("trained_at"),
+        F.when(art & F.col("meta.trained_at").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d$"),
+               F.col("meta.trained_at").try_cast("timestamp_ntz")).alias("trained_at"),
         F.when(art, F.col("meta.features")).otherwise(F.array(*[F.lit(f) for f in FEATURES])).alias("features"),
         F.when(art, F.coalesce(F.col("meta.metrics"), empty)).otherwise(empty).alias("metrics"),
         F.array(F.lit(grid_rows), F.lit(grid_cols)).alias("grid_shape"))

@@ -7,7 +7,7 @@ type whatever the files hold, and column pruning and filter push-down into the s
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampNTZType)
 
 
@@ -55,6 +55,12 @@ MODEL_REGISTRY = _schema(
     ("registered_at", TimestampNTZType()),
 )
 
+TRAINING_RUNS = _schema(
+    ("run_id", LongType()), ("model_id", StringType()), ("started_at", TimestampNTZType()),
+    ("finished_at", TimestampNTZType()), ("status", StringType()),
+    ("metrics", ArrayType(_schema(("name", StringType()), ("value", DoubleType()), ("logged_at", TimestampNTZType())))),
+)
+
 SCHEMAS = {
     "incidents": INCIDENTS,
     "forecast_requests": FORECAST_REQUESTS,
@@ -62,6 +68,7 @@ SCHEMAS = {
     "grid_requests": GRID_REQUESTS,
     "area_requests": AREA_REQUESTS,
     "model_registry": MODEL_REGISTRY,
+    "training_runs": TRAINING_RUNS,
 }
 
 

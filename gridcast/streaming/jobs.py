@@ -112,9 +112,9 @@ def payload_reject_stream(spark: SparkSession, source: str, output: str, checkpo
 
 # ---- incidents -----------------------------------------------------------------------
 
-# Columns the upsert stream keeps per incident (and orders tied versions by).
-UPSERT_COLUMNS = ["crime_type", "location_type", "latitude", "longitude", "arrest", "crime_count"]
-UPSERT_VALUE = UPSERT_COLUMNS
+# Columns the upsert stream keeps per incident. They come first in the version order, so that
+# tied versions are resolved as in the full current table.
+UPSERT_COLUMNS = ["crime_type", "location_type", "latitude", "longitude", "arrest", "crime_count", "occurred_at"]
 
 
 def incident_upsert_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -127,7 +127,7 @@ def incident_upsert_stream(spark: SparkSession, source: str, output: str, checkp
     """
     s = read_stream(spark, source, "incidents", max_files)
     latest = s.groupBy("incident_id").agg(F.max(version_key(UPSERT_COLUMNS)).alias("v"))
-    flat = latest.select("incident_id", "v.updated_at", "v.source_month", *[f"v.{c}" for c in UPSERT_VALUE])
+    flat = latest.select("incident_id", "v.updated_at", "v.source_month", *[f"v.{c}" for c in UPSERT_COLUMNS])
     w = (flat.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(lambda df, bid: write_micro_batch(df, output, bid)))
     return _start(w, trigger)

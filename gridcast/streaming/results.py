@@ -10,7 +10,7 @@ from gridcast.functions.grid import in_box
 from gridcast.functions.text import normalise_label
 from gridcast.sources.tables import FORECAST_REQUESTS, INCIDENTS
 from gridcast.streaming.io import latest_per_key, read_file_sink, read_log
-from gridcast.streaming.jobs import CONTRIB_SCHEMA, LATE_SCHEMA, UPSERT_VALUE
+from gridcast.streaming.jobs import CONTRIB_SCHEMA, LATE_SCHEMA, UPSERT_COLUMNS
 
 
 def _schema(ddl: str) -> StructType:
@@ -47,7 +47,7 @@ def payload_quarantine(spark: SparkSession, path: str) -> DataFrame:
 def history_from_log(spark: SparkSession, root: str) -> DataFrame:
     """The current incident table from the upsert log: latest logged version per incident."""
     fields = {f.name: f for f in INCIDENTS.fields}
-    schema = StructType([fields[c] for c in ["incident_id", "updated_at", "source_month", *UPSERT_VALUE]])
+    schema = StructType([fields[c] for c in ["incident_id", "updated_at", "source_month", *UPSERT_COLUMNS]])
     cur = latest_per_key(read_log(spark, root, schema), ["incident_id"])
     return cur.select(
         "incident_id", "updated_at", normalise_label("crime_type").alias("crime_type"),

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("incidents", "forecast_requests", "request_payloads", "grid_requests", "area_requests",
-          "model_registry")
+          "model_registry", "training_runs")
 
 
 def duckdb_rows(sql: str, tables_dir: str):

@@ -1,9 +1,14 @@
 """History laws: totals are conserved and every dropped incident is accounted for."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from gridcast.operators.history import current_history
 from gridcast.plans import history
+from gridcast.sources.tables import INCIDENTS
+from gridcast.streaming import jobs, results
 
 
 def test_raster_and_training_totals_match_kept_incidents(spark):
@@ -38,3 +43,33 @@ def test_feature_vectors_are_one_hot(spark):
     assert len(widths) == 1
     for r in rows:
         assert sum(r.crime_type_vec) <= 1 and sum(r.location_type_vec) <= 1 and sum(r.day_of_week_vec) == 1
+
+
+def _tied_versions(spark, *labels):
+    """Versions of one incident that differ in label, arrest flag and time of occurrence only (made up)."""
+    rows = [dict.fromkeys(INCIDENTS.names) | {
+        "incident_id": 1, "updated_at": dt.datetime(2024, 1, 2), "source_month": "2024-01", "latitude": 41.8,
+        "longitude": -87.6, "occurred_at": dt.datetime(2024, 1, 1), "crime_type": label, "arrest": i == 0}
+        for i, label in enumerate(labels)]
+    return spark.createDataFrame([tuple(r[c] for c in INCIDENTS.names) for r in rows], INCIDENTS)
+
+
+def test_case_and_spaces_do_not_decide_between_tied_versions(spark):
+    for labels in (("THEFT", "BATTERY"), ("THEFT", "battery"), (" theft", "BATTERY"), ("Theft ", "battery")):
+        row = current_history(_tied_versions(spark, *labels)).first()
+        assert (row.crime_type, row.arrest) == ("THEFT", True), labels
+    # Equal but for case and spaces: the arrest flag decides, not the raw text.
+    assert current_history(_tied_versions(spark, "THEFT", "theft")).first().arrest
+    assert current_history(_tied_versions(spark, "theft", "THEFT")).first().arrest
+
+
+def test_stream_and_batch_agree_on_tied_versions(spark, tmp_path):
+    raw = _tied_versions(spark, "ARSON", "theft")
+    raw = raw.unionByName(raw.withColumn("occurred_at", F.lit("2024-01-01 05:00:00").cast("timestamp_ntz"))
+                          .withColumn("crime_type", F.lit("arson")))
+    raw.repartition(3).write.parquet(str(tmp_path / "incidents"))
+    log = str(tmp_path / "log")
+    jobs.incident_upsert_stream(spark, str(tmp_path / "incidents"), log, str(tmp_path / "state"),
+                                max_files=1).awaitTermination()
+    streamed = results.history_from_log(spark, log)
+    assert streamed.collect() == current_history(raw).select(*streamed.columns).collect()
