@@ -27,7 +27,8 @@ def _parser() -> argparse.ArgumentParser:
     h.add_argument("--quarantine", required=True)
     h.add_argument("--format", default="parquet")
 
-    for name, text in (("points", "forecast single requests"), ("batches", "forecast batches")):
+    for name, text in (("points", "forecast single requests"), ("batches", "forecast batches"),
+                       ("payloads", "answer raw request bodies")):
         s = sub.add_parser(name, help=text)
         s.add_argument("--model-id", required=True)
         s.add_argument("--as-of", required=True)
@@ -82,6 +83,8 @@ def main(argv=None) -> None:
         jobs.point_forecast_run(spark, a.model_id, a.as_of, a.requests, a.registry, a.output, a.rejects)
     elif a.job == "batches":
         jobs.batch_forecast_run(spark, a.model_id, a.as_of, a.requests, a.registry, a.output, a.rejects)
+    elif a.job == "payloads":
+        jobs.payload_forecast_run(spark, a.model_id, a.as_of, a.requests, a.registry, a.output, a.rejects)
     elif a.job == "grids":
         jobs.grid_forecast_run(spark, a.model_id, a.requests, a.registry, a.cells, a.matrices, a.rejects)
     elif a.job == "train":

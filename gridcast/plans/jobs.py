@@ -22,6 +22,7 @@ from gridcast.operators.requests import batch_rejects, dedupe_requests, validate
 from gridcast.plans.forecasts import (batch_forecast, export_envelopes, grid_forecast, point_forecast,
                                       point_rejects)
 from gridcast.plans.models import _split, backtest_metrics, fit_rate
+from gridcast.plans.payloads import answers, without_redeliveries
 from gridcast.session import checkpoint_root
 from gridcast.settings import FEATURES, MODEL_GRID, RASTER_GRID
 from gridcast.sources import registry as reg
@@ -76,6 +77,16 @@ def grid_forecast_run(spark: SparkSession, model_id: str, grid_requests_path: st
     cells.unpersist()
 
 
+def payload_forecast_run(spark: SparkSession, model_id: str, as_of, payloads_path: str, registry_path: str,
+                         output_path: str, rejects_path: str, fmt: str = "parquet") -> None:
+    """Answer raw point, batch and grid bodies: forecasts in one table, refused payloads with
+    their reason in another."""
+    payloads = without_redeliveries(read_path(spark, payloads_path, "request_payloads", fmt))
+    with answers(payloads, _model(spark, registry_path, model_id), as_of) as (forecasts, refused):
+        forecasts.write.mode("overwrite").parquet(output_path)
+        refused.write.mode("overwrite").parquet(rejects_path)
+
+
 def _replace_months(rows: DataFrame, months: DataFrame, path: str) -> None:
     """Put ``rows`` in place of all stored rows of ``months``.
 

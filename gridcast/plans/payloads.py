@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +17,18 @@ from gridcast.sources.tables import read_table
 
 
 def payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The payload log with redeliveries (whole-row copies) removed.
+    """The payload log of the service's tables, each payload once."""
+    return without_redeliveries(read_table(spark, tables_dir, "request_payloads"))
+
+
+def without_redeliveries(raw: DataFrame) -> DataFrame:
+    """A payload log with redeliveries (whole-row copies) removed.
 
     Rows are hash-partitioned on payload_id into the session's shuffle partitions; that one
     exchange serves the de-duplication and spreads the JSON parsing, the costly part, over
     all tasks (a partition count set explicitly is not merged away by adaptive execution).
     """
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    raw = read_table(spark, tables_dir, "request_payloads")
+    n = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return raw.repartition(n, "payload_id").dropDuplicates()
 
 
@@ -61,7 +68,25 @@ def payload_forecasts(p: DataFrame, model: reg.ScoringModel, as_of=DEFAULT_AS_OF
                       max_batch: int = MAX_BATCH) -> DataFrame:
     """Forecasts of every accepted payload: points and batch members with intervals, grids
     cell by cell. Refused payloads give no rows (see ``rejects``)."""
-    ok = pl.accepted(p, max_batch)
+    return accepted_forecasts(pl.accepted(p, max_batch), model, as_of)
+
+
+@contextmanager
+def answers(p: DataFrame, model: reg.ScoringModel, as_of=DEFAULT_AS_OF, max_batch: int = MAX_BATCH):
+    """Forecasts of accepted payloads and the refused ones, each body parsed once for both.
+
+    The parsed payloads are kept until the ``with`` block, which writes both tables, is left.
+    """
+    judged = pl.judged(p, max_batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield (accepted_forecasts(judged.where(F.col("reason").isNull()), model, as_of),
+               judged.where(F.col("reason").isNotNull()).select("payload_id", "route", "reason"))
+    finally:
+        judged.unpersist()
+
+
+def accepted_forecasts(ok: DataFrame, model: reg.ScoringModel, as_of) -> DataFrame:
+    """Forecasts of payloads that were parsed and accepted."""
     items = F.when(F.col("kind") == "point", F.array("single")).otherwise(F.col("members"))
     points = (ok.where(F.col("kind").isin("point", "batch"))
               .select("payload_id", "kind", F.posexplode(items).alias("pos", "f"))

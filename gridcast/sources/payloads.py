@@ -205,10 +205,15 @@ def accepted(payloads: DataFrame, max_batch: int = MAX_BATCH) -> DataFrame:
     Kept with a zero- or one-element explode, not a filter on the refusal reason, so the
     parse-and-check expression is not pushed below its projection and evaluated twice.
     """
-    shaped = with_shape(payloads).withColumn("reason", refusal_reason(max_batch))
     keep = F.when(F.col("reason").isNull(),
                   F.array(F.struct("payload_id", "kind", "single", "members", "grid")))
-    return shaped.select(F.explode(keep).alias("a")).select("a.*")
+    return judged(payloads, max_batch).select(F.explode(keep).alias("a")).select("a.*")
+
+
+def judged(payloads: DataFrame, max_batch: int = MAX_BATCH) -> DataFrame:
+    """Every payload with its kind, its typed content and the reason it is refused for, if it is."""
+    return (with_shape(payloads).withColumn("reason", refusal_reason(max_batch))
+            .select("payload_id", "route", "kind", "single", "members", "grid", "reason"))
 
 
 def unreadable_flag(body: Column) -> Column:

@@ -57,6 +57,15 @@ def streaming_payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame
     return results.payload_quarantine(spark, f"{root}/out")
 
 
+def streaming_payload_forecast_job(spark: SparkSession, tables_dir: str, model_id: str = DEFAULT_MODEL_ID,
+                                   as_of=DEFAULT_AS_OF) -> DataFrame:
+    model = load_model(registry(spark, tables_dir), model_id)
+    root = work_path(spark, "payload-forecasts")
+    _run(jobs.payload_forecast_stream(spark, table_glob(tables_dir, "request_payloads"), model, as_of,
+                                      f"{root}/forecasts", f"{root}/rejects", f"{root}/checkpoint"))
+    return results.payload_forecasts_from_log(spark, f"{root}/forecasts")
+
+
 def streaming_incident_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_path(spark, "incident-upsert")
     _run(jobs.incident_upsert_stream(spark, table_glob(tables_dir, "incidents"), f"{root}/log",

@@ -17,6 +17,7 @@ from gridcast.functions.grid import in_box, with_cells
 from gridcast.operators import forecast as fc
 from gridcast.operators.history import version_key, version_order
 from gridcast.operators.requests import single_requests, validate_points
+from gridcast.plans.payloads import answers
 from gridcast.settings import MODEL_GRID, RASTER_GRID
 from gridcast.sources import payloads as pl
 from gridcast.sources.registry import ScoringModel
@@ -110,6 +111,21 @@ def payload_reject_stream(spark: SparkSession, source: str, output: str, checkpo
     return _start(w, trigger)
 
 
+def payload_forecast_stream(spark: SparkSession, source: str, model: ScoringModel, as_of, output: str,
+                            rejects: str, checkpoint: str, trigger: str | None = None,
+                            max_files: int | None = None) -> StreamingQuery:
+    """Answer raw point, batch and grid bodies as they arrive; forecasts and refused payloads go
+    to two change logs. Redeliveries are dropped against checkpointed state, however late."""
+    s = read_stream(spark, source, "request_payloads", max_files).dropDuplicates(["payload_id"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with answers(batch, model, as_of) as (forecasts, refused):
+            write_micro_batch(forecasts, output, batch_id)
+            write_micro_batch(refused, rejects, batch_id)
+
+    return _start(s.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger)
+
+
 # ---- incidents -----------------------------------------------------------------------
 
 # Columns the upsert stream keeps per incident. They come first in the version order, so that

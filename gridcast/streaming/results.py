@@ -30,6 +30,18 @@ def rejects_from_log(spark: SparkSession, root: str) -> DataFrame:
     return read_log(spark, root, schema).drop("micro_batch")
 
 
+def payload_forecasts_from_log(spark: SparkSession, root: str) -> DataFrame:
+    schema = _schema("payload_id long, kind string, pos int, lat_bin int, lon_bin int, latitude double, "
+                     "longitude double, cell_id int, prediction_date date, horizon_days int, predicted_count double, "
+                     "confidence_lower double, confidence_upper double, risk_level string, model_version string, "
+                     "prediction_timestamp timestamp_ntz")
+    return read_log(spark, root, schema).drop("micro_batch")
+
+
+def payload_rejects_from_log(spark: SparkSession, root: str) -> DataFrame:
+    return read_log(spark, root, _schema("payload_id long, route string, reason string")).drop("micro_batch")
+
+
 def deduped_requests(spark: SparkSession, path: str) -> DataFrame:
     return read_file_sink(spark, path, FORECAST_REQUESTS)
 

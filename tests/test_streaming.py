@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_dir
-from gridcast.plans import forecasts, history
-from gridcast.plans.common import registry
+from gridcast.plans import forecasts, history, payloads
+from gridcast.plans import jobs as plans_jobs
+from gridcast.plans.common import DEFAULT_AS_OF, registry
 from gridcast.sources.registry import load_model
 from gridcast.streaming import catchup, jobs, results
 from sql_check import compare
@@ -107,3 +108,28 @@ def test_windowed_counts_close_days_once(spark):
     keys = [(r.window_start, r.cell_id) for r in rows]
     assert rows and len(keys) == len(set(keys))
     assert all((r.window_end - r.window_start).days == 1 for r in rows)
+
+
+def test_raw_bodies_are_answered_alike_by_job_and_stream(spark, tmp_path):
+    d = data_dir("odd")
+    expected = sorted(map(repr, payloads.payload_forecast_job(spark, d).collect()))
+    refused = sorted(map(repr, payloads.payload_rejects(spark, d).collect()))
+    assert expected and refused
+    out = {name: str(tmp_path / name) for name in ("in", "f", "r", "state", "job_f", "job_r")}
+    plans_jobs.payload_forecast_run(spark, "mdl-1007", DEFAULT_AS_OF, f"{d}/request_payloads.parquet",
+                                    f"{d}/model_registry.parquet", out["job_f"], out["job_r"])
+    assert sorted(map(repr, spark.read.parquet(out["job_f"]).collect())) == expected
+    assert sorted(map(repr, spark.read.parquet(out["job_r"]).collect())) == refused
+
+    os.mkdir(out["in"])
+    files = _deliveries(f"{d}/request_payloads.parquet", out["in"], "payload_id", 3)
+    held = str(tmp_path / "held.parquet")
+    os.rename(files[-1], held)
+    model = load_model(registry(spark, d), "mdl-1007")
+    for _ in range(2):  # The second run resumes after a stop and reads redeliveries.
+        _run(jobs.payload_forecast_stream(spark, out["in"], model, DEFAULT_AS_OF, out["f"], out["r"], out["state"],
+                                          max_files=1))
+        if os.path.exists(held):
+            os.rename(held, files[-1])
+    assert sorted(map(repr, results.payload_forecasts_from_log(spark, out["f"]).collect())) == expected
+    assert sorted(map(repr, results.payload_rejects_from_log(spark, out["r"]).collect())) == refused
