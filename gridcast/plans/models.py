@@ -3,19 +3,24 @@ drift, comparison of registered models, and forecasts against what happened."""
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
                                StructType)
 
 from gridcast.plans import sql_text as _q
-from gridcast.functions.scoring import interval_lower, interval_upper, poisson_deviance_term, poisson_rate
+from gridcast.functions.scoring import (interval_lower, interval_upper, poisson_deviance_term, poisson_rate,
+                                        risk_level)
 from gridcast.operators import forecast as fc
 from gridcast.operators import history as hist
 from gridcast.operators.fit import AllZeroTarget, PoissonFit, fit_poisson, fit_poisson_path, NotConverged
 from gridcast.operators.requests import single_requests, validate_points
 from gridcast.plans.common import DEFAULT_AS_OF, registry, requests
-from gridcast.session import checkpoint_root
+from gridcast.session import checkpoint_root, work_path
 from gridcast.settings import DEFAULT_MODEL_ID, FEATURES, MODEL_GRID, WEIGHT_COLUMNS
 from gridcast.sources import registry as reg
 from gridcast.sources.tables import read_table
@@ -186,10 +191,6 @@ def interval_coverage(spark: SparkSession, tables_dir: str, model_id: str = DEFA
 def feature_table_fit(spark: SparkSession, tables_dir: str, reg_param: float = 0.01) -> DataFrame:
     """Poisson GLM of incident offence counts on the one-hot feature table (MLlib's
     distributed IRLS); one row per term with its coefficient."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import GeneralizedLinearRegression
-
     from gridcast.operators import features as ft
     from gridcast.plans.history import usable_incidents
     feats = ft.feature_input(usable_incidents(spark, tables_dir))
@@ -211,6 +212,35 @@ def feature_table_fit(spark: SparkSession, tables_dir: str, reg_param: float = 0
 
 
 
+def tree_model(train: DataFrame):
+    """A regression tree of the daily offences of a cell on the model's features, as a pipeline.
+
+    Days with equal features are merged first, so the tree grows on cells x weekdays x months rows
+    at most. Each gets one more day of the overall mean, which keeps every rate above 0; a leaf
+    holds at least 0.2% of all cell-days.
+    """
+    mean = train.agg(F.avg("crime_count")).first()[0]
+    if not mean:
+        raise AllZeroTarget("no offences to learn from")
+    days = train.groupBy(*FEATURES).agg(F.sum("crime_count").alias("offences"), F.count(F.lit(1)).alias("n"))
+    rows = days.select(*FEATURES, F.col("n").cast("double").alias("n"),
+                       ((F.col("offences") + F.lit(mean)) / (F.col("n") + 1)).alias("rate"))
+    tree = DecisionTreeRegressor(labelCol="rate", weightCol="n", predictionCol="predicted_rate", maxDepth=12,
+                                 minWeightFractionPerNode=0.002, seed=1)
+    return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), tree]).fit(rows)
+
+
+def saved_model_forecast_job(spark: SparkSession, tables_dir: str, cut_date: str = DEFAULT_CUT) -> DataFrame:
+    """Daily rates of cells from ``cut_date`` on, by a regression tree that learned from the days
+    before, was saved as a pipeline and loaded back."""
+    train, later = _split(training_table(spark, tables_dir), cut_date)
+    path = work_path(spark, "saved-model")
+    tree_model(train).save(path)
+    scored = PipelineModel.load(path).transform(later)
+    return scored.select("cell_id", "incident_date", "crime_count", F.col("predicted_rate").alias("rate"),
+                         risk_level("predicted_rate").alias("risk_level"))
+
+
 def last_logged(metric: str):
     """The value that a run logged last under a name; NULL and NaN don't count, a missing time is
     the earliest, and of values logged at once the smallest counts."""

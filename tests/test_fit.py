@@ -83,3 +83,23 @@ def test_alpha_selection_picks_least_deviance(spark, sf001):
     assert [r.alpha for r in rows] == [0.01, 0.1, 1.0, 10.0, 100.0]
     best = min(rows, key=lambda r: (r.deviance, r.alpha))
     assert [r.chosen for r in rows] == [r is best for r in rows]
+
+
+def test_saved_tree_predicts_better_than_the_poisson_model(spark, sf001):
+    rows = models.saved_model_forecast_job(spark, sf001).toPandas()
+    assert (rows.rate > 0).all()
+    y, mu = rows.crime_count.to_numpy(float), rows.rate.to_numpy()
+    deviance = np.mean(2 * (np.where(y > 0, y * np.log(np.where(y > 0, y, 1) / mu), 0) - (y - mu)))
+    backtest = models.model_backtest_job(spark, sf001).first()
+    assert backtest.n_test == len(rows)
+    assert deviance < backtest.deviance
+
+
+def test_backtest_metrics_equal_a_plain_calculation(spark):
+    rng = np.random.default_rng(3)
+    y, mu = rng.poisson(1.5, 200), rng.uniform(0.2, 3, 200)
+    df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, mu)], "crime_count long, mu double")
+    got = models.backtest_metrics(df, F.col("mu")).first()
+    expected = np.mean(2 * (np.where(y > 0, y * np.log(np.where(y > 0, y, 1) / mu), 0) - (y - mu)))
+    assert got.deviance == pytest.approx(expected)
+    assert got.mae == pytest.approx(np.abs(y - mu).mean())
