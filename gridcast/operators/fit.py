@@ -59,38 +59,29 @@ def compress(train: DataFrame, features=FEATURES, target: str = "crime_count") -
         F.sum(F.col(target).cast("double")).alias("sy"))
 
 
-def _stats(comp: DataFrame, betas: list[np.ndarray], free: list[str]):
-    """Objective, gradient and Hessian sums at each beta over the compressed table.
-
-    One pass: every partition reduces its Arrow batches with NumPy to a single vector of
-    sums, and only those vectors (one per partition) reach the driver. Coefficients travel in
-    the task closure, so no code is regenerated from one Newton step to the next.
+def likelihood_sums(rows: pd.DataFrame, betas: np.ndarray, free: list[str]) -> np.ndarray:
+    """Objective, gradient and Hessian of a compressed table at each beta, summed into one vector."""
+    X = np.column_stack([np.ones(len(rows))] + [rows[c].to_numpy(dtype=float) for c in free])
+    n, sy = rows["n"].to_numpy(dtype=float), rows["sy"].to_numpy(dtype=float)
+    eta = X @ betas.T
+    w = n[:, None] * np.exp(eta)
+    return np.concatenate([(w - sy[:, None] * eta).sum(axis=0), (X.T @ (w - sy[:, None])).T.ravel(),
+                           np.einsum("ri,rj,rk->kij", X, X, w).ravel()])
+
+
+def _distributed_sums(comp: DataFrame, betas: np.ndarray, free: list[str]) -> np.ndarray:
+    """``likelihood_sums`` over all partitions of a compressed table.
+
+    Every partition reduces its Arrow batches to a single vector, and only those vectors (one per
+    partition) reach the driver. Coefficients travel in the task closure, so no code is
+    regenerated from one Newton step to the next.
     """
-    B = np.array(betas, dtype=float)
-    k, p = B.shape
-
     def partial_sums(batches):
-        acc = np.zeros(k + k * p + k * p * p)
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            X = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(dtype=float) for c in free])
-            n = pdf["n"].to_numpy(dtype=float)
-            sy = pdf["sy"].to_numpy(dtype=float)
-            eta = X @ B.T
-            w = n[:, None] * np.exp(eta)
-            obj = (w - sy[:, None] * eta).sum(axis=0)
-            g = (X.T @ (w - sy[:, None])).T
-            h = np.einsum("ri,rj,rk->kij", X, X, w)
-            acc += np.concatenate([obj, g.ravel(), h.ravel()])
-        yield pd.DataFrame({"v": [acc.tolist()]})
-
-    rows = comp.mapInPandas(partial_sums, "v array<double>").collect()
-    total = np.sum([np.array(r["v"]) for r in rows], axis=0)
-    obj = total[:k]
-    g = total[k:k + k * p].reshape(k, p)
-    h = total[k + k * p:].reshape(k, p, p)
-    return [(obj[i], g[i], h[i]) for i in range(k)]
+            if len(pdf):
+                yield pd.DataFrame({"v": [likelihood_sums(pdf, betas, free).tolist()]})
+
+    return np.sum([np.array(r["v"]) for r in comp.mapInPandas(partial_sums, "v array<double>").collect()], axis=0)
 
 
 def fit_poisson(train: DataFrame, alpha: float = 1.0, features=FEATURES, target: str = "crime_count",
@@ -108,68 +99,73 @@ def fit_poisson_path(train: DataFrame, alphas, features=FEATURES, target: str =
                      max_iter: int = 100, tol: float = 1e-10) -> list[PoissonFit]:
     """Fit one model per penalty in ``alphas``; every Newton step of every model shares one
     aggregation pass over the compressed table."""
-    alphas = [float(a) for a in alphas]
     comp = compress(train, features, target).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary = comp.agg(F.sum("n").alias("n"), F.sum("sy").alias("sy"),
                            *[F.min(c).alias(f"lo_{c}") for c in features],
                            *[F.max(c).alias(f"hi_{c}") for c in features]).first()
-        n_rows = int(summary["n"] or 0)
-        if n_rows == 0 or not summary["sy"]:
-            raise AllZeroTarget("the training target is all zero (or there are no rows)")
-        # A feature that never varies only shifts the intercept; with the intercept free and
-        # unpenalised its optimal weight is exactly 0 for every alpha, so it is left out.
         varying = [c for c in features if summary[f"lo_{c}"] != summary[f"hi_{c}"]]
-        groups: dict[tuple, list[int]] = {tuple(varying): list(range(len(alphas)))}
-        results: dict[int, PoissonFit] = {}
-        for free_t, idx in groups.items():
-            free = list(free_t)
-            pens = [np.array([0.0] + [alphas[i]] * len(free)) for i in idx]
-            start = np.zeros(len(free) + 1)
-            start[0] = math.log(summary["sy"] / n_rows)
-
-            def evaluate(bs, which):
-                raw = _stats(comp, bs, free)
-                return [(o / n_rows + 0.5 * float(np.sum(pens[k] * b * b)), g / n_rows + pens[k] * b,
-                         h / n_rows + np.diag(pens[k])) for (o, g, h), b, k in zip(raw, bs, which)]
-
-            betas = [start.copy() for _ in idx]
-            stats = evaluate(betas, list(range(len(idx))))
-            traces = [[s[0]] for s in stats]
-            active = list(range(len(idx)))
-            iters = [0] * len(idx)
-            while active:
-                steps = {k: np.linalg.solve(stats[k][2], stats[k][1]) for k in active}
-                t = {k: 1.0 for k in active}
-                pending = list(active)
-                while pending:
-                    cands = [betas[k] - t[k] * steps[k] for k in pending]
-                    evs = evaluate(cands, pending)
-                    nxt = []
-                    for k, cand, ev in zip(pending, cands, evs):
-                        if t[k] < 1e-10 and float(np.max(np.abs(steps[k]))) > 1e-7:
-                            raise NotConverged(f"no step lowers the objective at penalty {alphas[idx[k]]}")
-                        if ev[0] <= stats[k][0] + 1e-13 * abs(stats[k][0]) or t[k] < 1e-10:
-                            betas[k], stats[k] = cand, ev
-                            traces[k].append(ev[0])
-                        else:
-                            t[k] *= 0.5
-                            nxt.append(k)
-                    pending = nxt
-                still = []
-                for k in active:
-                    iters[k] += 1
-                    if float(np.max(np.abs(t[k] * steps[k]))) >= tol:
-                        if iters[k] >= max_iter:
-                            raise NotConverged(f"no optimum within {max_iter} steps at penalty {alphas[idx[k]]}")
-                        still.append(k)
-                active = still
-            for k, i in enumerate(idx):
-                weights = {c: 0.0 for c in features}
-                for b, c in zip(betas[k][1:], free):
-                    weights[c] = float(b) + 0.0
-                results[i] = PoissonFit(float(betas[k][0]) + 0.0, weights, n_rows, iters[k], stats[k][0],
-                                        alphas[i], tuple(features), traces[k])
-        return [results[i] for i in range(len(alphas))]
+        return _fit(lambda betas: _distributed_sums(comp, betas, varying), int(summary["n"] or 0), summary["sy"],
+                    varying, alphas, features, max_iter, tol)
     finally:
         comp.unpersist()
+
+
+def fit_compressed(rows: pd.DataFrame, alpha: float = 1.0, features=FEATURES, max_iter: int = 100,
+                   tol: float = 1e-10) -> PoissonFit:
+    """The fit of a compressed table that one task holds, for many small fits side by side."""
+    varying = [c for c in features if rows[c].nunique() > 1]
+    return _fit(lambda betas: likelihood_sums(rows, betas, varying), int(rows["n"].sum()), float(rows["sy"].sum()),
+                varying, [alpha], features, max_iter, tol)[0]
+
+
+def _fit(sums, n_rows: int, total, free: list[str], alphas, features, max_iter: int, tol: float) -> list[PoissonFit]:
+    """Newton's method for every penalty at once; ``sums`` gives the likelihood sums at some betas.
+
+    ``free`` names the features that vary. Any other only shifts the intercept; with the intercept
+    free and unpenalised its optimal weight is exactly 0 for every penalty, so it is left out.
+    """
+    if n_rows == 0 or not total:
+        raise AllZeroTarget("the training target is all zero (or there are no rows)")
+    alphas = [float(a) for a in alphas]
+    penalties = [np.array([0.0] + [a] * len(free)) for a in alphas]
+    start = np.zeros(len(free) + 1)
+    start[0] = math.log(total / n_rows)
+
+    def evaluate(betas, which):
+        k, p = len(betas), len(start)
+        v = sums(np.array(betas)) / n_rows
+        g, h = v[k:k + k * p].reshape(k, p), v[k + k * p:].reshape(k, p, p)
+        return [(v[i] + 0.5 * float(np.sum(penalties[j] * b * b)), g[i] + penalties[j] * b, h[i] + np.diag(penalties[j]))
+                for i, (b, j) in enumerate(zip(betas, which))]
+
+    active = list(range(len(alphas)))
+    betas = [start.copy() for _ in active]
+    stats = evaluate(betas, active)
+    traces = [[s[0]] for s in stats]
+    iters = [0] * len(alphas)
+    while active:
+        steps = {k: np.linalg.solve(stats[k][2], stats[k][1]) for k in active}
+        t = {k: 1.0 for k in active}
+        pending = list(active)
+        while pending:
+            candidates = [betas[k] - t[k] * steps[k] for k in pending]
+            longer = []
+            for k, candidate, ev in zip(pending, candidates, evaluate(candidates, pending)):
+                if t[k] < 1e-10 and float(np.max(np.abs(steps[k]))) > 1e-7:
+                    raise NotConverged(f"no step lowers the objective at penalty {alphas[k]}")
+                if ev[0] <= stats[k][0] + 1e-13 * abs(stats[k][0]) or t[k] < 1e-10:
+                    betas[k], stats[k] = candidate, ev
+                    traces[k].append(ev[0])
+                else:
+                    t[k] *= 0.5
+                    longer.append(k)
+            pending = longer
+        for k in active:
+            iters[k] += 1
+        active = [k for k in active if float(np.max(np.abs(t[k] * steps[k]))) >= tol]
+        if any(iters[k] >= max_iter for k in active):
+            raise NotConverged(f"no optimum within {max_iter} steps")
+    return [PoissonFit(float(b[0]) + 0.0, {c: 0.0 for c in features} | {c: float(w) + 0.0 for c, w in zip(free, b[1:])},
+                       n_rows, iters[k], stats[k][0], alphas[k], tuple(features), traces[k])
+            for k, b in enumerate(betas)]
