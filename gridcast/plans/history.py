@@ -9,6 +9,7 @@ from gridcast.plans import sql_text as _q
 from gridcast.operators import features as ft
 from gridcast.operators import history as hist
 from gridcast.plans.common import history
+from gridcast.session import checkpoint_root
 from gridcast.settings import MODEL_GRID, RASTER_GRID
 from gridcast.sources.tables import read_table
 
@@ -70,10 +71,17 @@ def usable_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.current_history(raw, columns=ft.SOURCE_COLUMNS).where("location_ok")
 
 
+def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns that features are made of, checkpointed to the shared folder: vocabularies,
+    encoding and fits read them several times, the deliveries once."""
+    checkpoint_root(spark)
+    return ft.feature_input(usable_incidents(spark, tables_dir)).checkpoint()
+
+
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-hot crime type, location type and weekday of usable incidents, numeric columns
     and the target passed through."""
-    feats = ft.feature_input(usable_incidents(spark, tables_dir))
+    feats = feature_rows(spark, tables_dir)
     return ft.encode(feats, ft.fit_vocabularies(feats))
 
 

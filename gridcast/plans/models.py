@@ -192,8 +192,8 @@ def feature_table_fit(spark: SparkSession, tables_dir: str, reg_param: float = 0
     """Poisson GLM of incident offence counts on the one-hot feature table (MLlib's
     distributed IRLS); one row per term with its coefficient."""
     from gridcast.operators import features as ft
-    from gridcast.plans.history import usable_incidents
-    feats = ft.feature_input(usable_incidents(spark, tables_dir))
+    from gridcast.plans.history import feature_rows
+    feats = feature_rows(spark, tables_dir)
     vocab = ft.fit_vocabularies(feats)
     enc = ft.encode(feats, vocab).where(F.col("crime_count").isNotNull())
     vec_cols = [f"{c}_vec" for c in ft.CATEGORICAL]
@@ -210,8 +210,6 @@ def feature_table_fit(spark: SparkSession, tables_dir: str, reg_param: float = 0
     rows = [("intercept", float(model.intercept))] + list(zip(terms, coef))
     return spark.createDataFrame(rows, "term string, coefficient double")
 
-
-
 def tree_model(train: DataFrame):
     """A regression tree of the daily offences of a cell on the model's features, as a pipeline.
 

@@ -95,10 +95,10 @@ def streaming_late_incidents(spark: SparkSession, tables_dir: str, threshold_day
     return results.late_incidents_from_log(spark, f"{root}/log", threshold_days)
 
 
-def streaming_windowed_counts(spark: SparkSession, tables_dir: str, watermark: str = "30 days") -> DataFrame:
+def streaming_windowed_counts(spark: SparkSession, tables_dir: str, wait_days: int = 30) -> DataFrame:
     root = work_path(spark, "windowed-counts")
     _run(jobs.windowed_count_stream(spark, table_glob(tables_dir, "incidents"), f"{root}/out",
-                                    f"{root}/checkpoint", watermark))
+                                    f"{root}/checkpoint", wait_days))
     return results.windowed_counts(spark, f"{root}/out")
 
 

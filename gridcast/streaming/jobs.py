@@ -8,6 +8,8 @@ on how the input was cut into micro-batches.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +24,7 @@ from gridcast.settings import MODEL_GRID, RASTER_GRID
 from gridcast.sources import payloads as pl
 from gridcast.sources.registry import ScoringModel
 from gridcast.sources.tables import INCIDENTS
-from gridcast.streaming.io import read_stream, write_micro_batch
+from gridcast.streaming.io import BATCH_COLUMN, latest_per_key, read_log, read_stream, write_micro_batch
 
 FORECAST_COLUMNS = ["request_id", "latitude", "longitude", "cell_id", "prediction_date", "predicted_count",
                     "confidence_lower", "confidence_upper", "risk_level", "model_version",
@@ -31,17 +33,6 @@ REJECT_COLUMNS = ["request_id", "latitude", "longitude", "prediction_date", "hor
 ALERT_COLUMNS = ["request_id", "cell_id", "prediction_date", "predicted_count", "confidence_upper",
                  "model_version"]
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def _micros(col: str):
-    """Microseconds since 1970 of a zone-less timestamp, exact and zone-independent."""
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {col})")
-
-
-def from_micros(col: str):
-    return F.expr(f"timestampadd(MICROSECOND, {col}, {_EPOCH})")
-
 
 def _start(writer, trigger: str | None):
     if trigger == "once" or trigger is None:
@@ -168,7 +159,8 @@ def _contribution(df: DataFrame, sign: int) -> DataFrame:
 
 
 def incident_contribution_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                                 trigger: str | None = None, max_files: int | None = None) -> StreamingQuery:
+                                 trigger: str | None = None, max_files: int | None = None,
+                                 then=None) -> StreamingQuery:
     """Log how each delivery changes offence totals per cell-day and per raster cell.
 
     Checkpointed state holds each incident's current version (a JVM-side max aggregate in
@@ -178,8 +170,8 @@ def incident_contribution_stream(spark: SparkSession, source: str, output: str,
     logs its new versions and its net changes per cell-day and raster cell; a replayed
     micro-batch reads only earlier micro-batches and rewrites the same folders. Summing the
     change log gives current totals (``cell_counts_from_log``, ``raster_from_log``).
+    ``then(batch_id)`` is called once a micro-batch is logged.
     """
-    from gridcast.streaming.io import latest_per_key, read_log
     s = read_stream(spark, source, "incidents", max_files)
     latest = s.groupBy("incident_id").agg(F.max(version_key(CONTRIB_COLUMNS)).alias("v"))
     flat = latest.select("incident_id", *[F.col(f"v.{c}").alias(c) for c in _COMPARED])
@@ -204,6 +196,8 @@ def incident_contribution_stream(spark: SparkSession, source: str, output: str,
         write_micro_batch(deltas, deltas_root, batch_id)
         for d in (changed, prev):
             d.unpersist()
+        if then is not None:
+            then(batch_id)
 
     w = (flat.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(handle))
@@ -228,27 +222,32 @@ def first_delivery_stream(spark: SparkSession, source: str, output: str, checkpo
     return _start(w, trigger)
 
 
+def _close_days(spark: SparkSession, output: str, batch_id: int, wait_days: int) -> None:
+    """Write the counts of the days that a micro-batch closes, and its changes to days closed before."""
+    log = (read_log(spark, f"{output}/changes", StructType.fromDDL(CONTRIB_SCHEMA))
+           .where(F.col(BATCH_COLUMN) <= batch_id))
+    newest = log.where("incidents > 0").agg(
+        F.max(F.when(F.col(BATCH_COLUMN) < batch_id, F.col("incident_date"))), F.max("incident_date")).first()
+    before, now = (F.lit(day - timedelta(days=wait_days) if day else date(1000, 1, 1)) for day in newest)
+    day = F.col("incident_date")
+    closing = (day >= before) & (day < now)
+    late = (F.col(BATCH_COLUMN) == batch_id) & (day < before)
+    for rows, name in ((closing, "days"), (late, "late")):
+        counts = (log.where(rows).groupBy("cell_id", "incident_date")
+                  .agg(F.sum("incidents").alias("n_incidents"), F.sum("offences").alias("crime_count")))
+        write_micro_batch(counts.where("n_incidents <> 0 or crime_count <> 0"), f"{output}/{name}", batch_id)
+
+
 def windowed_count_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                          watermark: str = "30 days", trigger: str | None = None,
+                          wait_days: int = 30, trigger: str | None = None,
                           max_files: int | None = None) -> StreamingQuery:
-    """Tumbling one-day offence counts per cell, emitted once the day closes.
+    """Tumbling one-day incident and offence counts per cell, each written once, when its day closes.
 
-    The watermark trails the latest occurrence seen by ``watermark``; a day's count is final
-    and appended once the watermark passes its end. Deliveries later than that, and later
-    versions of an incident already counted, are left out by design: this is the low-latency
-    view; ``incident_contribution_stream`` keeps exact totals.
+    The watermark trails the latest occurrence seen by ``wait_days``; a day closes when it passes.
+    What later deliveries and corrections change in a closed day goes to a table of its own, so
+    that both together give the exact counts of all closed days however the input was cut into
+    micro-batches. Spark's own watermark would drop such rows unseen.
     """
-    s = (read_stream(spark, source, "incidents", max_files)
-         .withColumn("event_time", F.timestamp_micros(_micros("occurred_at")))
-         .withWatermark("event_time", watermark))
-    first = s.dropDuplicatesWithinWatermark(["incident_id"])
-    located = with_cells(first.where(in_box("latitude", "longitude")))
-    counts = (located.groupBy(F.window("event_time", "1 day").alias("w"), "cell_id")
-                     .agg(F.count(F.lit(1)).alias("n_incidents"),
-                          F.coalesce(F.sum("crime_count"), F.lit(0)).alias("crime_count")))
-    out = counts.select(from_micros("unix_micros(w.start)").alias("window_start"),
-                        from_micros("unix_micros(w.end)").alias("window_end"),
-                        "cell_id", "n_incidents", "crime_count")
-    w = (out.writeStream.format("parquet").option("path", output)
-            .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _start(w, trigger)
+    output = output.rstrip("/")
+    return incident_contribution_stream(spark, source, output, checkpoint, trigger, max_files,
+                                        then=lambda batch_id: _close_days(spark, output, batch_id, wait_days))

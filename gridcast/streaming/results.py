@@ -95,6 +95,18 @@ def late_incidents_from_log(spark: SparkSession, root: str, threshold_days: floa
                .select("incident_id", "occurred_at", "updated_at", delay.alias("delay_days"), "source_month"))
 
 
-def windowed_counts(spark: SparkSession, path: str) -> DataFrame:
-    return read_file_sink(spark, path, _schema(
-        "window_start timestamp_ntz, window_end timestamp_ntz, cell_id int, n_incidents long, crime_count long"))
+def _windows(spark: SparkSession, root: str) -> DataFrame:
+    rows = read_log(spark, root, _schema("cell_id int, incident_date date, n_incidents long, crime_count long"))
+    return rows.select(F.col("incident_date").cast("timestamp_ntz").alias("window_start"),
+                       F.date_add("incident_date", 1).cast("timestamp_ntz").alias("window_end"),
+                       "cell_id", "n_incidents", "crime_count")
+
+
+def windowed_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per cell of each closed day, as they stood when it closed."""
+    return _windows(spark, f"{root.rstrip('/')}/days")
+
+
+def late_window_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What deliveries and corrections changed in days that had closed, to be added to their counts."""
+    return _windows(spark, f"{root.rstrip('/')}/late")

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from gridcast.operators.fit import AllZeroTarget, fit_poisson
-from gridcast.plans import models
+from gridcast.plans import history, models
 
 
 def _numpy_fit(X, y, alpha, penalise):
@@ -103,3 +104,17 @@ def test_backtest_metrics_equal_a_plain_calculation(spark):
     expected = np.mean(2 * (np.where(y > 0, y * np.log(np.where(y > 0, y, 1) / mu), 0) - (y - mu)))
     assert got.deviance == pytest.approx(expected)
     assert got.mae == pytest.approx(np.abs(y - mu).mean())
+
+
+def test_feature_fit_solves_its_objective(spark):
+    """At the optimum the mean residual of each term, as a share of the mean rate, offsets its penalty."""
+    d = data_dir("odd")
+    terms = models.feature_table_fit(spark, d, reg_param=0.02).collect()
+    rows = history.feature_table(spark, d).where("crime_count is not null").collect()
+    X = np.array([[1, *r.crime_type_vec, *r.location_type_vec, *r.day_of_week_vec, r.latitude, r.longitude, r.hour, r.month]
+                  for r in rows], dtype=float)
+    y, beta = np.array([r.crime_count for r in rows], dtype=float), np.array([t.coefficient for t in terms])
+    mu = np.exp(X @ beta)
+    penalty = 0.02 * beta
+    penalty[0] = 0
+    assert np.allclose(X.T @ (mu - y) / mu.sum() + penalty, 0, atol=1e-5)

@@ -102,12 +102,26 @@ def test_request_dedupe_stream_keeps_one_copy(spark, tmp_path):
     assert compare(results.deduped_requests(spark, out), catchup.STREAMING_REQUEST_DEDUPE_SQL, d) == []
 
 
-def test_windowed_counts_close_days_once(spark):
+@pytest.mark.parametrize("files_per_trigger", [1, 4])
+def test_closed_days_and_late_changes_add_up(spark, tmp_path, files_per_trigger):
     d = data_dir("odd")
-    rows = catchup.streaming_windowed_counts(spark, d).collect()
-    keys = [(r.window_start, r.cell_id) for r in rows]
-    assert rows and len(keys) == len(set(keys))
-    assert all((r.window_end - r.window_start).days == 1 for r in rows)
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    _deliveries(f"{d}/incidents.parquet", str(landing), "source_month", 6)
+    _run(jobs.windowed_count_stream(spark, str(landing), out, str(tmp_path / "ck"), max_files=files_per_trigger))
+    days, late = (f(spark, out).collect() for f in (results.windowed_counts, results.late_window_changes))
+    assert days and late
+    assert len({(r.window_start, r.cell_id) for r in days}) == len(days)
+    assert all((r.window_end - r.window_start).days == 1 for r in days)
+    total = {}
+    for r in days + late:
+        key = r.window_start.date(), r.cell_id
+        n, offences = total.get(key, (0, 0))
+        total[key] = n + r.n_incidents, offences + r.crime_count
+    last = max(total)[0]
+    exact = {(r.incident_date, r.cell_id): r.crime_count
+             for r in results.cell_counts_from_log(spark, out).collect() if r.incident_date <= last}
+    assert {k: offences for k, (n, offences) in total.items() if n} == exact
 
 
 def test_raw_bodies_are_answered_alike_by_job_and_stream(spark, tmp_path):
