@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,11 +31,6 @@ def poisson_rate(intercept: Column | float, weights: Sequence[Column | float],
     return F.exp(linear_predictor(intercept, weights, features))
 
 
-def rate_from_coefficients(coef: Mapping[str, float], features: Sequence[Column | str] = FEATURES) -> Column:
-    """Rate with coefficients given as literals: intercept and w_<feature> keys."""
-    return poisson_rate(coef["intercept"], [coef[f"w_{n}"] for n in FEATURES], features)
-
-
 def round_count(x: Column | str) -> Column:
     """Round to 2 decimals, to the nearest of the double's exact value, ties to even.
 

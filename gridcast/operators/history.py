@@ -8,13 +8,13 @@ aggregation (partial aggregation before the shuffle, no sort of the whole table)
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.calendar import day_of_week, month, month_text, noon
 from gridcast.functions.grid import in_box, is_finite, with_cells
 from gridcast.functions.text import normalise_label
+from gridcast.session import keep
 from gridcast.settings import MODEL_GRID, RASTER_GRID, GridSpec
 from gridcast.sources.tables import INCIDENTS
 
@@ -119,7 +119,7 @@ def training_counts(history: DataFrame, grid: GridSpec = MODEL_GRID) -> DataFram
     frame of cells x days is a distributed range built from the span alone (it grows with
     days, not with incidents) and left-joined to the counts.
     """
-    daily = cell_day_counts(history, grid).persist(StorageLevel.MEMORY_AND_DISK)
+    daily = keep(cell_day_counts(history, grid))
     span = daily.agg(F.min("incident_date").alias("d0"), F.max("incident_date").alias("d1")).first()
     spark = history.sparkSession
     if span["d0"] is None:
@@ -159,10 +159,9 @@ def raster(history: DataFrame, grid: GridSpec = RASTER_GRID) -> DataFrame:
 
 def raster_by_month(history: DataFrame, grid: GridSpec = RASTER_GRID) -> DataFrame:
     """One dense raster per month of occurrence that has usable incidents."""
-    sums = (located(history, grid).withColumn("month", month_text("occurred_at"))
-            .groupBy("month", "lat_bin", "lon_bin")
-            .agg(F.sum("crime_count").alias("crime_count"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    sums = keep(located(history, grid).withColumn("month", month_text("occurred_at"))
+                .groupBy("month", "lat_bin", "lon_bin")
+                .agg(F.sum("crime_count").alias("crime_count")))
     months = sums.select("month").distinct()
     frame = (months.select("month", F.explode(F.sequence(F.lit(0), F.lit(grid.rows - 1))).alias("lat_bin"))
                    .select("month", "lat_bin", F.explode(F.sequence(F.lit(0), F.lit(grid.cols - 1))).alias("lon_bin")))

@@ -9,7 +9,7 @@ from gridcast.plans import sql_text as _q
 from gridcast.operators import features as ft
 from gridcast.operators import history as hist
 from gridcast.plans.common import history
-from gridcast.session import checkpoint_root
+from gridcast.session import keep
 from gridcast.settings import MODEL_GRID, RASTER_GRID
 from gridcast.sources.tables import read_table
 
@@ -74,8 +74,7 @@ def usable_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The columns that features are made of, checkpointed to the shared folder: vocabularies,
     encoding and fits read them several times, the deliveries once."""
-    checkpoint_root(spark)
-    return ft.feature_input(usable_incidents(spark, tables_dir)).checkpoint()
+    return keep(ft.feature_input(usable_incidents(spark, tables_dir)))
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from gridcast.functions.grid import in_box, is_finite, with_cells
 from gridcast.operators import history as hist
 from gridcast.operators.requests import validate_points
 from gridcast.plans.common import requests
+from gridcast.session import keep
 from gridcast.settings import LAT_MAX, LAT_MIN, LON_MAX, LON_MIN, MODEL_GRID
 from gridcast.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def hour_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.hour("occurred_at").cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
     slots = (cur.sparkSession.range(7).select(F.col("id").cast("int").alias("day_of_week"))
              .select("day_of_week", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = keep(counts)
     total = counts.agg(F.sum("n")).first()[0] or 0
     full = slots.join(counts, ["day_of_week", "hour"], "left").fillna(0, ["n"])
     share = F.col("n") / F.lit(float(total)) if total else F.lit(None).cast("double")
@@ -75,8 +75,8 @@ def top_cells_by_year(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     """The k cells with most offences each year; every cell competes, empty ones with 0."""
     cur = _current(spark, tables_dir, ["occurred_at", "latitude", "longitude", "crime_count"])
     located = with_cells(cur.where(in_box("latitude", "longitude")))
-    sums = located.groupBy(F.year("occurred_at").alias("year"), "cell_id").agg(
-        F.coalesce(F.sum("crime_count"), F.lit(0)).alias("offences")).persist(StorageLevel.MEMORY_AND_DISK)
+    sums = keep(located.groupBy(F.year("occurred_at").alias("year"), "cell_id").agg(
+        F.coalesce(F.sum("crime_count"), F.lit(0)).alias("offences")))
     years = sums.select("year").distinct()
     frame = years.select("year", F.explode(F.sequence(F.lit(0), F.lit(MODEL_GRID.rows * MODEL_GRID.cols - 1)))
                          .alias("cell_id"))
@@ -94,9 +94,9 @@ def daily_citywide_counts(spark: SparkSession, tables_dir: str, window_days: int
     days it contributes to, and a grouped sum gives every day's window at once.
     """
     cur = _current(spark, tables_dir, ["occurred_at", "crime_count"])
-    daily = cur.groupBy(F.to_date("occurred_at").alias("incident_date")).agg(
+    daily = keep(cur.groupBy(F.to_date("occurred_at").alias("incident_date")).agg(
         F.count(F.lit(1)).alias("n_incidents"),
-        F.coalesce(F.sum("crime_count"), F.lit(0)).alias("offences")).persist(StorageLevel.MEMORY_AND_DISK)
+        F.coalesce(F.sum("crime_count"), F.lit(0)).alias("offences")))
     span = daily.agg(F.min("incident_date").alias("d0"), F.max("incident_date").alias("d1"))
     days = span.where(F.col("d0").isNotNull()).select("d1", F.explode(F.sequence("d0", "d1")).alias("incident_date"))
     dense = (days.join(daily, "incident_date", "left")

@@ -7,12 +7,12 @@ rows or distinct values there are.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.grid import in_box, with_cells
 from gridcast.operators import history as hist
+from gridcast.session import keep
 from gridcast.sources.tables import read_table
 
 # Relative standard deviation of the distinct-count sketch; 5% error is five deviations.
@@ -56,8 +56,7 @@ def approx_top_blocks(spark: SparkSession, tables_dir: str, share: float = 0.01)
     at most 2/share candidates and misses no block above the support; a second pass counts
     just those candidates exactly. Blocks under ``share`` are then dropped.
     """
-    cur = hist.current_history(read_table(spark, tables_dir, "incidents"), columns=["block"])
-    cur = cur.persist(StorageLevel.MEMORY_AND_DISK)
+    cur = keep(hist.current_history(read_table(spark, tables_dir, "incidents"), columns=["block"]).select("block"))
     n = cur.count()
     if n == 0:
         return spark.createDataFrame([], "block string, est_incidents bigint")

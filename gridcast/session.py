@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -35,6 +35,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def keep(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared checkpoint folder once, for queries that read them several
+    times. Unlike a cached table it outlives lost executors and holds no memory."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")

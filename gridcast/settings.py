@@ -34,7 +34,6 @@ MAX_BATCH = 100
 # Risk levels by expected count: below 5 low, below 15 medium, below 30 high, else critical.
 RISK_THRESHOLDS = ((5.0, "low"), (15.0, "medium"), (30.0, "high"))
 RISK_TOP = "critical"
-RISK_ORDER = ("low", "medium", "high", "critical")
 
 # Two-sided 95% normal quantile used for the interval m +/- z * sqrt(m).
 Z_95 = 1.96
