@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 import zstandard
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gridcast.llm import benchmark_leaks, chat_format, language_id, secret_scan, warc
@@ -165,6 +166,19 @@ def test_chats_of_all_layouts_round_trip(spark):
     assert all(got[i].turns is None for i in (5, 6, 7, 8))
 
 
+def test_long_chats_are_read_whole(spark):
+    # Made up for this test: a very long text, and many short ones.
+    rows = spark.range(0, 2, 1, 1).withColumn("more", F.least("id", F.lit(0)).cast("int")).selectExpr("id as conv_id", """case id
+        when 0 then concat('{"prompt": "a \\\\" : b", "response" : "', repeat('x', 21000000 + more), '"}')
+        else concat('{"conversations": [', array_join(array_repeat('{"from": "gpt", "value": "<|é345678"}', 5000 + more), ','), ']}') end as record""")
+    got = {r.conv_id: r for r in chat_format.chat_digests(rows).collect()}
+    assert [(got[i].n_turns, got[i].loss_chars) for i in range(2)] == [(2, 21_000_000), (5000, 45_000)]
+    assert got[0].loss_sha256 == hashlib.sha256(b"x" * 21_000_000).hexdigest()
+    assert got[1].loss_sha256 == hashlib.sha256("<|é345678".encode() * 5000).hexdigest()
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        chat_format.chat_digests(rows.where("conv_id = 0").selectExpr("conv_id", "left(record, 20999999) as record")).collect()
+
+
 def test_pipeline_drops_and_cleans_what_it_should(spark):
     tables = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     docs = {r.doc_id: r for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
