@@ -1,8 +1,8 @@
 """Secrets in documents: candidates by shape, false positives removed by a random forest.
 
-A candidate is a run of 16 or more key characters with letters and digits. The forest judges it
-by its length, character transitions, dictionary coverage, whether it belongs to a path, and the
-neighbouring words. It is trained with MLlib from labelled findings; its nodes, whose number
+A candidate is a run of 16 or more key characters with letters and digits, or any value assigned to
+a name that speaks of a secret. The forest judges it by its length, character transitions, dictionary
+coverage, whether it belongs to a path, and the neighbouring words. It is trained with MLlib from labelled findings; its nodes, whose number
 is bounded by trees and depth, are sent to the tasks, so that texts are neither shuffled nor
 joined.
 """
@@ -32,11 +32,16 @@ AROUND = 40
 #: Words that name a secret, words that name other long values, and words common in identifiers.
 SECRET_WORDS = ("token", "secret", "password", "passwd", "apikey", "api_key", "api-key", "private", "credential", "auth", "bearer", "access")
 OTHER_WORDS = ("commit", "sha1", "sha256", "md5", "checksum", "digest", "uuid", "guid", "etag", "integrity", "revision", "example")
+#: What ends in a name that speaks of a secret, the sign that assigns, and the value: quoted, or up to white space or the next assignment.
+NAMED = re.compile(rb"(?i)(?:" + "|".join(SECRET_WORDS).encode() + rb")[\w.\-]*[\"'`\])]*\s*$")
+SIGN = re.compile(rb"=>|:=|[=:]")
+VALUE = re.compile(rb"""\s*(?:(?i:bearer|basic)\s+)?(?:"((?:[^"\\\r\n]|\\.)+)"|'((?:[^'\\\r\n]|\\.)+)'|`([^`\r\n]+)`|((?:(?![&,;][\w.\-]+=)[^\s"'`<>])+))""")
 COMMON_WORDS = ("test", "example", "sample", "user", "name", "page", "file", "image", "data", "index", "main", "item", "list", "report",
                 "content", "version", "release", "build", "static", "assets", "product", "article", "post", "blog", "news", "chapter",
                 "section", "figure", "table", "width", "height", "color", "style", "the", "and", "for", "with", "your", "here", "this")
 COVERED = re.compile("|".join(COMMON_WORDS).encode())
-FEATURES = ("length", "transitions", "digits", "entropy", "coverage", "path", "secret_words", "other_words", "assigned", "quoted")
+FEATURES = ("length", "transitions", "digits", "entropy", "coverage", "path", "secret_words", "other_words", "assigned", "quoted",
+            "named", "symbols", "spaces", "capitals")
 
 
 def features(text: bytes, start: int, end: int) -> list[float]:
@@ -45,7 +50,7 @@ def features(text: bytes, start: int, end: int) -> list[float]:
     before = text[max(0, start - AROUND):start].lower()
     after = text[end:end + AROUND].lower()
     kinds = [0 if 48 <= c < 58 else 1 if 97 <= c < 123 else 2 if 65 <= c < 91 else 3 for c in value]
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:])) / (len(value) - 1)
+    changes = sum(a != b for a, b in zip(kinds, kinds[1:])) / max(1, len(value) - 1)
     shares = [value.count(c) / len(value) for c in set(value)]
     near = before + b" " + after
     last = before.rstrip(b" \t\"'`")[-1:]
@@ -53,21 +58,33 @@ def features(text: bytes, start: int, end: int) -> list[float]:
             sum(map(len, COVERED.findall(lower))) / len(value),
             float(value.count(b"/") + (before[-1:] in (b"/", b".", b"?", b"&")) + (after[:1] in (b"/", b".", b"?"))),
             float(sum(w.encode() in near for w in SECRET_WORDS)), float(sum(w.encode() in near for w in OTHER_WORDS)),
-            float(last in (b"=", b":")), float(before[-1:] in (b'"', b"'", b"`") and after[:1] in (b'"', b"'", b"`"))]
+            float(last in (b"=", b":")), float(before[-1:] in (b'"', b"'", b"`") and after[:1] in (b'"', b"'", b"`")),
+            float(last in (b"=", b":") and NAMED.search(before.rstrip(b" \t\"'`").rstrip(b"=:")) is not None), kinds.count(3) / len(value),
+            sum(map(value.count, (b" ", b"\t"))) / len(value), sum(k == 2 for k in kinds[1:]) / len(value)]
 
 
-def candidates(text: bytes) -> Iterator[tuple[int, int]]:
-    """Start and end, in bytes, of each candidate."""
+def candidates(text: bytes) -> list[tuple[int, int]]:
+    """Start and end, in bytes, of each candidate, in order. Some may overlap."""
+    spans = set()
     for found in CANDIDATE.finditer(text):
         value = found[0]
         if any(48 <= c < 58 for c in value) and any(c >= 65 and c not in b"_" for c in value):
             # An assignment's name and sign aren't part of the value.
             start = found.start() + value.rstrip(b"=").rfind(b"=") + 1
             if found.end() - start >= 16:
-                yield start, found.end()
-
-
-def example_findings(count: int = 1500, seed: int = 7) -> list[tuple[str, bool]]:
+                spans.add((start, found.end()))
+    for sign in SIGN.finditer(text):
+        if NAMED.search(text[max(0, sign.start() - AROUND):sign.start()]) and (found := VALUE.match(text, sign.end())):
+            start, end = found.span(found.lastindex)
+            if found.lastindex == 4:
+                # Marks that end a sentence or close a bracket aren't part of a bare value.
+                end = start + len(text[start:end].rstrip(b".,;:)]}"))
+            if end > start:
+                spans.add((start, end))
+    return sorted(spans)
+
+
+def example_findings(count: int = 3000, seed: int = 7) -> list[tuple[str, bool]]:
     """Labelled findings to start with: made-up lines with one candidate each, and whether it is a secret.
 
     Teams with findings of their own that were judged by people should train on those.
@@ -77,11 +94,26 @@ def example_findings(count: int = 1500, seed: int = 7) -> list[tuple[str, bool]]
     mixed = lambda n: "".join(pick.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=n))
     words = lambda n, sign: sign.join(pick.choices(COMMON_WORDS, k=n)) + sign + str(pick.randrange(10_000))
     filler = lambda: " ".join(pick.choices(("of", "the", "in", "then", "was", "et", "und", "la", "set", "use"), k=pick.randrange(5)))
+    letters = lambda n: "".join(pick.choices("abcdefghijklmnoprstuvwyz", k=n))
+    passwords = (lambda: "".join(pick.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789!@#$%^&*?-_.", k=pick.randrange(8, 20))),
+                 lambda: f"{letters(pick.randrange(3, 9)).title()}{pick.choice(('', '!', '@', '_', '&'))}{pick.randrange(1, 10_000)}{pick.choice(('', '!', '#', '$'))}",
+                 lambda: f"{letters(pick.randrange(1, 4)).title()}{pick.randrange(10)}{letters(pick.randrange(2, 5))}{pick.randrange(10)}{letters(3)}"
+                         f"{pick.choice('!@#$%&*')}{pick.randrange(100)}",
+                 lambda: letters(pick.randrange(4, 10)) + str(pick.randrange(1, 10_000)), lambda: mixed(pick.randrange(8, 16)))
+    harmless = (lambda: letters(pick.randrange(1, 13)), lambda: letters(pick.randrange(2, 13)).title(), lambda: letters(pick.randrange(2, 9)).upper(),
+                lambda: pick.choice(COMMON_WORDS), lambda: str(pick.randrange(10_000)), lambda: "*" * pick.randrange(3, 12),
+                lambda: "${" + letters(6).upper() + "}", lambda: "{{ " + letters(6) + " }}", lambda: f"{letters(4)}.{letters(6)}",
+                lambda: f"{letters(5)}_{letters(6)}", lambda: f"{letters(6)}()", lambda: f"{letters(3)}-{letters(5)}",
+                lambda: f"https://{letters(6)}.example.com/{pick.choice(COMMON_WORDS)}", lambda: f"20{pick.randrange(10, 30)}-0{pick.randrange(1, 10)}-11",
+                lambda: " ".join(letters(pick.randrange(2, 9)) for _ in range(pick.randrange(2, 9))))
     out = []
     for i in range(count):
         value = pick.choice((hexes, mixed))(pick.choice((20, 24, 32, 40, 40, 64)))
         quote, sign = pick.choice(("", '"', '"', "'")), pick.choice((" = ", "=", ": ", ":"))
-        if i % 2:
+        if i % 5 < 2:
+            value = pick.choice(passwords if i % 2 else harmless)()
+            line = f"{pick.choice(SECRET_WORDS)}{sign}{quote}{value}{quote}"
+        elif i % 2:
             line = f"{pick.choice(SECRET_WORDS)}{sign}{quote}{value}{quote}"
         else:
             line = pick.choice((
@@ -123,7 +155,7 @@ def train_forest(spark: SparkSession, findings: list[tuple[str, bool]] | None =
     rows = []
     for text, secret in findings or example_findings():
         raw = text.encode()
-        for start, end in list(candidates(raw))[:1]:
+        for start, end in candidates(raw)[:1]:
             rows.append((features(raw, start, end), float(secret)))
     if len({label for _, label in rows}) < 2:
         raise ValueError("findings of both kinds are needed, secrets and others")
@@ -134,12 +166,18 @@ def train_forest(spark: SparkSession, findings: list[tuple[str, bool]] | None =
 
 
 def find_secrets(text: bytes, forest: Forest, least: float) -> list[tuple[int, int, float]]:
-    """(start, end, score) in bytes of each candidate the forest takes for a secret."""
-    spans = list(candidates(text))
+    """(start, end, score) in bytes of each candidate the forest takes for a secret; overlapping ones are one."""
+    spans = candidates(text)
     if not spans:
         return []
-    scores = forest.score(np.array([features(text, a, b) for a, b in spans]))
-    return [(a, b, float(s)) for (a, b), s in zip(spans, scores) if s >= least]
+    out: list[tuple[int, int, float]] = []
+    for (a, b), s in zip(spans, forest.score(np.array([features(text, a, b) for a, b in spans])).tolist()):
+        if s >= least:
+            if out and a < out[-1][1]:
+                first, end, score = out.pop()
+                a, b, s = first, max(b, end), max(s, score)
+            out.append((a, b, s))
+    return out
 
 
 def scan_secrets(docs: DataFrame, forest: Forest, least: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -122,6 +122,17 @@ def test_secrets_on_findings_not_trained_on(spark):
     assert clean == {1: 'é token = "[SECRET]" and internationalisation2', 2: None, 3: "", 4: "plain words"}
 
 
+def test_short_secrets_with_a_name(spark):
+    forest = secret_scan.train_forest(spark)
+    found = lambda text: [text.encode()[a:b].decode() for a, b, _ in secret_scan.find_secrets(text.encode(), forest, 0.5)]
+    # All credentials are made up for this test.
+    assert found('password = "Tr0ub4dor&3"') == ["Tr0ub4dor&3"]
+    assert found("é {'db_passwd': 'Kx7!pq2Z'}, user=me") == ["Kx7!pq2Z"]
+    assert found("secret=hG5$kk9w&page=2.") == ["hG5$kk9w"]
+    for text in ("password: required", "The author: Smith", 'access = "public"', "token: ${TOKEN}", "secret: the way to go"):
+        assert found(text) == []
+
+
 def test_archives_round_trip(spark):
     long = "<p>" + "ä" * 600 + "</p>"
     rows = [(1, "http://a.example/\r\nX: y", long), (2, None, long), (-3, "u", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "", "")]
