@@ -2,14 +2,17 @@
 
 With room for k edits, an item is split into k + 1 pieces; wherever the item stands with at most k
 edits, at least one piece stands unchanged. All pieces are searched for at once, and each hit is
-verified by Myers' bit-parallel edit distance on the text around it.
+verified by Myers' bit-parallel edit distance on the text around it. A short item must stand
+unchanged, and as whole words.
 """
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -21,6 +24,10 @@ from gridcast.llm import arrow_text
 #: Characters of benchmark text searched for in one pass over the documents.
 PASS_CHARS = 8_000_000
 IGNORED = (string.punctuation + string.whitespace).encode()
+#: An item of fewer bytes without case, white space and punctuation is short.
+SHORT = 25
+#: A word, or any other character. Scripts without spaces between words (Thai to Khmer, Chinese, Japanese) have a word in each character.
+PARTS = re.compile(r"(?:[^\W_\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]|[\u0300-\u036f])+|.", re.DOTALL)
 
 
 def normalised(text: str | None) -> str:
@@ -28,6 +35,11 @@ def normalised(text: str | None) -> str:
     return (text or "").lower().encode("utf-8", "replace").translate(None, IGNORED).decode("latin-1")
 
 
+def edges(text: str) -> set[int]:
+    """The places in the normalised text where words begin or end."""
+    return {0, *accumulate(len(normalised(part)) for part in PARTS.findall(text.lower()))}
+
+
 def pieces(item: str, edits: int) -> list[tuple[int, str]]:
     """``edits`` + 1 pieces of about equal length, with their places."""
     cuts = [len(item) * i // (edits + 1) for i in range(edits + 2)]
@@ -60,7 +72,7 @@ class Items:
     """Benchmark items with the automaton that finds their pieces."""
 
     def __init__(self, items: tuple[tuple, ...], error_rate: float):
-        self.items = [(item, text, int(len(text) * error_rate)) for item, text in items]
+        self.items = [(item, text, int(len(text) * error_rate) if len(text) >= SHORT else 0) for item, text in items]
         self.automaton = ahocorasick.Automaton()
         found: dict[str, list] = {}
         for i, (_, text, edits) in enumerate(self.items):
@@ -70,14 +82,20 @@ class Items:
             self.automaton.add_word(piece, places)
         self.automaton.make_automaton()
 
-    def search(self, text: str) -> Iterator[tuple]:
-        """(item, distance) of each item within its edits of some passage of ``text``."""
+    def search(self, text: str | None) -> Iterator[tuple]:
+        """(item, distance) of each item within its edits of some passage of ``text``, a short one as whole words."""
         begins: dict[int, set[int]] = {}
+        raw, text, words = text or "", normalised(text), None
         for end, places in self.automaton.iter(text):
             for i, done in places:
                 begins.setdefault(i, set()).add(end + 1 - done)
         for i in sorted(begins):
             item, wanted, edits = self.items[i]
+            if len(wanted) < SHORT:
+                words = words or edges(raw)
+                if any(begin in words and begin + len(wanted) in words for begin in begins[i]):
+                    yield item, 0
+                continue
             best, last = edits + 1, None
             for begin in sorted(begins[i]):
                 if last is None or begin > last:
@@ -94,18 +112,17 @@ def _ready(items: tuple[tuple, ...], error_rate: float) -> Items:
     return Items(items, error_rate)
 
 
-def item_groups(benchmark: DataFrame, least: int = 25) -> list[tuple[tuple, ...]]:
+def item_groups(benchmark: DataFrame) -> list[tuple[tuple, ...]]:
     """The items (item_id, text) of ``benchmark`` to search for, in groups of bounded size.
 
-    An item of fewer than ``least`` bytes without case, white space and punctuation could stand
-    anywhere and is left out, as are null items.
+    Null items are left out, and those of nothing but white space and punctuation.
     """
     benchmark = benchmark.where("text is not null").select("item_id", "text")
     parts = (benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS + 1
     groups = []
     for part in range(parts):
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        groups.append(tuple((r["item_id"], text) for r in rows if len(text := normalised(r["text"])) >= least))
+        groups.append(tuple((r["item_id"], text) for r in rows if (text := normalised(r["text"]))))
     return [g for g in groups if g]
 
 
@@ -113,9 +130,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0
     """(id_col, item_id, distance) for each benchmark item that stands in a document.
 
     ``benchmark`` has item_id and text. Case, ASCII white space and ASCII punctuation don't count,
-    and neither do up to ``error_rate`` edits a byte. A null or empty text has no leaks. A
-    repeated item or document row is reported as often as it stands there; other columns are
-    ignored. Each group of items takes one pass over the documents.
+    and neither do up to ``error_rate`` edits a byte; an item of fewer than SHORT bytes must stand
+    as whole words, without edits. A null or empty text has no leaks. A repeated item or document
+    row is reported as often as it stands there; other columns are ignored. Each group of items
+    takes one pass over the documents.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(F.col(text_col).cast("string")).alias("text"))
     schema = f"id {docs.schema['id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, distance int"
@@ -136,7 +154,7 @@ def _clean(items: tuple[tuple, ...], error_rate: float):
     @F.pandas_udf("boolean")
     def clean(texts):
         ready = _ready(items, error_rate)
-        return texts.map(lambda text: next(ready.search(normalised(text)), None) is None).astype(bool)
+        return texts.map(lambda text: next(ready.search(text), None) is None).astype(bool)
     return clean
 
 
@@ -146,7 +164,7 @@ def _search(items: tuple[tuple, ...], error_rate: float):
         for piece in arrow_text.pieces(batches):
             rows, found = [], []
             for i, text in enumerate(piece.column("text")):
-                for hit in ready.search(normalised(text.as_py())):
+                for hit in ready.search(text.as_py()):
                     rows.append(i)
                     found.append(hit)
             yield pa.RecordBatch.from_arrays([piece.column("id").take(pa.array(rows, pa.int64())), pa.array([f[0] for f in found], kind),

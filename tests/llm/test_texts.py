@@ -104,11 +104,20 @@ def test_edit_distance_and_leaks(spark):
     docs = spark.createDataFrame([(1, f"x {item.upper()} y"), (2, item.replace("quick", "quack")), (3, item[:30]), (4, None), (5, ""),
                                   (6, item.replace(" ", "\n"))], "doc_id long, text string")
     benchmark = spark.createDataFrame([(9, item), (10, "fox"), (11, None)], "item_id long, text string")
-    assert sorted(map(tuple, benchmark_leaks.benchmark_leaks(docs, benchmark).collect())) == [(1, 9, 0), (2, 9, 1), (6, 9, 0)]
-    assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(docs, benchmark).collect()) == [3, 4, 5]
+    assert sorted(map(tuple, benchmark_leaks.benchmark_leaks(docs, benchmark).collect())) == [(1, 9, 0), (1, 10, 0), (2, 9, 1), (2, 10, 0), (3, 10, 0), (6, 9, 0), (6, 10, 0)]
+    assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(docs, benchmark).collect()) == [4, 5]
+    assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(docs, benchmark.where("item_id <> 10")).collect()) == [3, 4, 5]
     assert benchmark_leaks.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_stand_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "He asked:\n'Who was  Ada?' Nobody knew."), (2, "who was adamant"), (3, "Who is Ada?"), (4, "問い：空はなぜ青い？"),
+                                  (5, "a who-was-ada")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Who was Ada?"), (2, "空はなぜ青い"), (3, "?!")], "item_id long, text string")
+    assert sorted(map(tuple, benchmark_leaks.benchmark_leaks(docs, benchmark).collect())) == [(1, 1, 0), (4, 2, 0), (5, 1, 0)]
+    assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(docs, benchmark).collect()) == [2, 3]
+
+
 def test_secrets_on_findings_not_trained_on(spark):
     forest = secret_scan.train_forest(spark)
     right = [bool(secret_scan.find_secrets(text.encode(), forest, 0.5)) == secret for text, secret in secret_scan.example_findings(600, seed=99)]
