@@ -14,7 +14,7 @@ from gridcast.llm.storage import save
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text has a language."""
+    """Documents whose text has something in common with a known language."""
     return language_id.with_language(docs, language_id.learned_profiles(docs))
 
 

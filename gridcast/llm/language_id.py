@@ -135,12 +135,15 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], id_col: str = "do
 
 
 def with_language(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language; null, empty and letterless texts have none."""
+    """The rows of ``docs`` whose text shares an n-gram with some profile.
+
+    Null, empty and letterless texts share none, nor do those in a script that no profile knows.
+    """
     ready = Profiles(profiles)
 
     @F.pandas_udf("boolean")
     def known(texts):
-        return pd.Series([ready.predict(*g)[0] != UNKNOWN for g in grams(pa.array(texts, pa.string(), from_pandas=True))], dtype=bool)
+        return pd.Series([ready.predict(*g)[1] > 0 for g in grams(pa.array(texts, pa.string(), from_pandas=True))], dtype=bool)
 
     return docs.where(known(F.make_valid_utf8(F.col(text_col).cast("string"))))
 

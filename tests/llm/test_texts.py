@@ -84,6 +84,8 @@ def test_languages_of_held_out_texts(spark):
     assert [r.lang_pred for r in language_id.identify(odd, {}).collect()] == ["und"] * 4
     profile = {"fr": np.array([ord("é")], np.uint64)}
     assert [r.lang_pred for r in language_id.identify(odd, profile).orderBy("doc_id").collect()] == ["und"] * 3 + ["fr"]
+    scripts = odd.union(spark.createDataFrame([(5, "ქართული ენა"), (6, "ქართული é")], odd.schema))
+    assert sorted(r.doc_id for r in language_id.with_language(scripts, profile).collect()) == [4, 6]
 
 
 def plain_distance(item, text):
