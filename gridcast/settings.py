@@ -52,7 +52,9 @@ WEIGHT_COLUMNS = tuple(f"w_{name}" for name in FEATURES)
 BASELINE_VERSION = "baseline_v1"
 BASELINE_NAME = "PoissonRegressor"
 BASELINE_TYPE = "baseline"
-BASELINE_INTERCEPT = math.log(5.0)
+# The service's exp gives slightly less than 5 for ln 5, so a day's forecast is low there; Spark's
+# gives exactly 5, which would be medium, hence the next smaller intercept.
+BASELINE_INTERCEPT = math.nextafter(math.log(5.0), 0.0)
 UNKNOWN_VERSION = "unknown"
 DEFAULT_MODEL_ID = "mdl-1007"
 

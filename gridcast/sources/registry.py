@@ -69,18 +69,22 @@ def model_info(registry: DataFrame, grid_rows: int = MODEL_GRID.rows, grid_cols:
         F.array(F.lit(grid_rows), F.lit(grid_cols)).alias("grid_shape"))
 
 
+def _scoring_rows(registry: DataFrame, *also: str) -> DataFrame:
+    """Every registry row with the coefficients it scores with and its resolved version."""
+    art = F.col("has_artifact")
+    coef = [F.when(art, F.col("intercept")).otherwise(F.lit(BASELINE_INTERCEPT)).alias("intercept")]
+    coef += [F.when(art, F.col(w)).otherwise(F.lit(0.0)).alias(w) for w in WEIGHT_COLUMNS]
+    return _metadata(registry).select("model_id", *coef, _version().alias("model_version"), *also)
+
+
 def resolved_models(registry: DataFrame) -> DataFrame:
     """Every registered model with the coefficients it scores with and its resolved version.
 
     A model that was trained again counts as it was registered last.
     """
     columns = registry.columns
-    registry = (registry.groupBy("model_id").agg(F.max_by(F.struct(*columns), "registered_at").alias("last"))
-                .select("last.*"))
-    art = F.col("has_artifact")
-    coef = [F.when(art, F.col("intercept")).otherwise(F.lit(BASELINE_INTERCEPT)).alias("intercept")]
-    coef += [F.when(art, F.col(w)).otherwise(F.lit(0.0)).alias(w) for w in WEIGHT_COLUMNS]
-    return _metadata(registry).select("model_id", *coef, _version().alias("model_version"))
+    return _scoring_rows(registry.groupBy("model_id").agg(F.max_by(F.struct(*columns), "registered_at").alias("last"))
+                         .select("last.*"))
 
 
 @dataclass(frozen=True)
@@ -101,6 +105,27 @@ def load_model(registry: DataFrame, model_id: str) -> ScoringModel:
                         tuple(r[w] for w in WEIGHT_COLUMNS))
 
 
+def with_model_in_force(requests: DataFrame, registry: DataFrame, at: str = "received_at") -> tuple[DataFrame, ScoringModel]:
+    """``requests`` with the model registered last, but not after ``at``, and that model for scoring.
+
+    Of models registered at once the greatest model_id counts; before the first registration the
+    baseline does, without a model_id. The registry has a row for each training, whatever the
+    number of requests, so it travels with the plan as one array in order of registration, in which each
+    request finds its model by halving. Requests aren't shuffled, however many models there are.
+    """
+    known = _scoring_rows(registry.where("registered_at is not null"), F.unix_micros(F.col("registered_at").cast("timestamp")).alias("since")).collect()
+    baseline = {"model_id": None, "model_version": BASELINE_VERSION, "intercept": BASELINE_INTERCEPT, **dict.fromkeys(WEIGHT_COLUMNS, 0.0), "since": -2 ** 63}
+    rows = [baseline, *sorted((r.asDict() for r in known), key=lambda r: (r["since"], r["model_id"]))]
+    fields = ", ".join(f"{c}: double" for c in ("intercept", *WEIGHT_COLUMNS))
+    models = F.from_json(F.lit(json.dumps(rows, ensure_ascii=False)), f"array<struct<model_id: string, model_version: string, {fields}, since: bigint>>")
+    steps = F.lit([1 << i for i in reversed(range(len(rows).bit_length()))])
+    asked = F.unix_micros(F.col(at).cast("timestamp"))
+    place = F.aggregate(steps, F.lit(0), lambda i, step: F.when(F.get(models, i + step)["since"] <= asked, i + step).otherwise(i))
+    column = lambda name: F.col(f"in_force.{name}")
+    return (requests.withColumn("in_force", F.get(models, place)).withColumn("model_id", column("model_id")),
+            ScoringModel("", column("model_version"), column("intercept"), tuple(column(w) for w in WEIGHT_COLUMNS)))
+
+
 def load_all_models(registry: DataFrame) -> list[ScoringModel]:
     """All registered models; a registry has a row for each training, whatever the data's size."""
     rows = resolved_models(registry).collect()
