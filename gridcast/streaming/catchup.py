@@ -11,11 +11,12 @@ from gridcast.plans import sql_text as _q
 from gridcast.plans.common import DEFAULT_AS_OF, registry
 from gridcast.plans.forecasts import POINT_FORECAST_SQL
 from gridcast.plans.history import RASTER_SQL
+from gridcast.plans.models import FORECAST_VS_ACTUAL_SQL
 from gridcast.plans.payloads import PAYLOAD_REJECTS_SQL
 from gridcast.session import work_path
 from gridcast.settings import DEFAULT_MODEL_ID
 from gridcast.sources.registry import load_model
-from gridcast.streaming import jobs, results
+from gridcast.streaming import jobs, results, watch
 from gridcast.streaming.io import table_glob
 
 
@@ -102,6 +103,21 @@ def streaming_windowed_counts(spark: SparkSession, tables_dir: str, wait_days: i
     return results.windowed_counts(spark, f"{root}/out")
 
 
+def streaming_silent_beats(spark: SparkSession, tables_dir: str, silence_days: int = 14) -> DataFrame:
+    root = work_path(spark, "silent-beats")
+    _run(watch.silent_beats_stream(spark, table_glob(tables_dir, "incidents"), f"{root}/out", f"{root}/checkpoint", silence_days))
+    return watch.silent_beats(spark, f"{root}/out")
+
+
+def streaming_forecast_accuracy(spark: SparkSession, tables_dir: str, model_id: str = DEFAULT_MODEL_ID,
+                                grace_days: int = 14) -> DataFrame:
+    root = work_path(spark, "forecast-accuracy")
+    model = load_model(registry(spark, tables_dir), model_id)
+    _run(watch.asked_forecasts_stream(spark, table_glob(tables_dir, "forecast_requests"), model, f"{root}/out", f"{root}/asked"))
+    _run(watch.accuracy_stream(spark, table_glob(tables_dir, "incidents"), f"{root}/out", f"{root}/settled", grace_days))
+    return watch.forecast_accuracy(spark, f"{root}/out", grace_days)
+
+
 # ---- reference SQL (DuckDB): a drained stream equals these batch results ------------
 
 STREAMING_FORECAST_SQL = POINT_FORECAST_SQL
@@ -124,3 +140,23 @@ STREAMING_LATE_INCIDENTS_SQL = f"""SELECT incident_id, occurred_at, updated_at,
 FROM ({_q.first(['occurred_at', 'updated_at'])}) WHERE epoch_us(updated_at) - epoch_us(occurred_at) > 30 * 86400000000"""
 
 STREAMING_PAYLOAD_REJECTS_SQL = PAYLOAD_REJECTS_SQL
+
+STREAMING_SILENT_BEATS_SQL = """SELECT beat, updated_at AS last_report_at, updated_at + INTERVAL 14 DAY AS alert_at
+FROM (SELECT *, lead(updated_at) OVER (PARTITION BY beat ORDER BY updated_at) AS next, max(updated_at) OVER () AS newest
+      FROM (SELECT DISTINCT beat, updated_at FROM incidents))
+WHERE (next IS NULL OR next > updated_at + INTERVAL 14 DAY) AND newest > updated_at + INTERVAL 14 DAY"""
+
+STREAMING_FORECAST_ACCURACY_SQL = f"""WITH f AS (SELECT s.*, v.confidence_lower AS lo, v.confidence_upper AS hi,
+    CAST(s.prediction_date + s.horizon_days + 14 AS TIMESTAMP) AS settled_at
+  FROM ({FORECAST_VS_ACTUAL_SQL}) s JOIN ({POINT_FORECAST_SQL}) v USING (request_id)),
+near AS (SELECT DISTINCT f.request_id, i.incident_id FROM f JOIN incidents i
+  ON i.occurred_at >= f.prediction_date AND i.occurred_at < f.prediction_date + f.horizon_days),
+known AS (SELECT f.request_id, f.cell_id, f.prediction_date, f.horizon_days, i.*, row_number() OVER (
+    PARTITION BY f.request_id, i.incident_id ORDER BY {_q.version_terms(_q.LOCATED_COLUMNS, 'DESC NULLS LAST')}) AS k
+  FROM near JOIN f USING (request_id) JOIN incidents i USING (incident_id) WHERE i.updated_at < f.settled_at),
+actual AS (SELECT request_id, CAST(sum(crime_count) AS BIGINT) AS n FROM known
+  WHERE k = 1 AND {_q.in_box()} AND {_q.lat_bin()} * 10 + {_q.lon_bin()} = cell_id
+    AND occurred_at >= prediction_date AND occurred_at < prediction_date + horizon_days GROUP BY request_id)
+SELECT request_id, cell_id, settled_at, predicted_count, COALESCE(n, 0) AS actual_count,
+  COALESCE(n, 0) BETWEEN lo AND hi AS within_interval, risk_level
+FROM f LEFT JOIN actual USING (request_id) WHERE settled_at <= (SELECT max(updated_at) FROM incidents)"""
