@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.scoring import Z_95, interval_lower, interval_upper
+from gridcast.operators.features import CATEGORICAL, NUMERIC, fit_vocabularies
 from gridcast.operators.fit import fit_poisson
+from gridcast.operators.sparse import fit_sparse
 from gridcast.operators.uncertainty import bootstrap_fits, rate_deviation
+from gridcast.plans.history import feature_rows
 from gridcast.plans.models import DEFAULT_CUT, _split, fit_rate, training_table
 from gridcast.session import keep
 from gridcast.settings import FEATURES
@@ -34,3 +37,11 @@ def interval_shares(rows: DataFrame) -> DataFrame:
 
 def interval_backtest_job(spark: SparkSession, tables_dir: str, cut_date: str = DEFAULT_CUT, alpha: float = 1.0) -> DataFrame:
     return interval_backtest(training_table(spark, tables_dir), cut_date, alpha)
+
+
+def sparse_feature_fit(spark: SparkSession, tables_dir: str, alpha: float = 0.001) -> DataFrame:
+    """Weights of the one-hot incident features for the offence count, useless ones exactly 0."""
+    rows = keep(feature_rows(spark, tables_dir))
+    vocabularies = fit_vocabularies(rows)
+    weights = fit_sparse(rows, {c: vocabularies.values[c] for c in CATEGORICAL}, list(NUMERIC), alpha=alpha)
+    return spark.createDataFrame(weights, "feature string, weight double")
