@@ -99,7 +99,12 @@ def fit_poisson_path(train: DataFrame, alphas, features=FEATURES, target: str =
                      max_iter: int = 100, tol: float = 1e-10) -> list[PoissonFit]:
     """Fit one model per penalty in ``alphas``; every Newton step of every model shares one
     aggregation pass over the compressed table."""
-    comp = compress(train, features, target).persist(StorageLevel.MEMORY_AND_DISK)
+    return fit_sums(compress(train, features, target), alphas, features, max_iter, tol)
+
+
+def fit_sums(comp: DataFrame, alphas, features=FEATURES, max_iter: int = 100, tol: float = 1e-10) -> list[PoissonFit]:
+    """The same for a table that is compressed already: feature vectors with n rows and target sum sy."""
+    comp = comp.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary = comp.agg(F.sum("n").alias("n"), F.sum("sy").alias("sy"),
                            *[F.min(c).alias(f"lo_{c}") for c in features],

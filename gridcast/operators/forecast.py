@@ -181,13 +181,14 @@ def lattice_points(valid_areas: DataFrame, grid: GridSpec = MODEL_GRID) -> DataF
                .where(in_box("latitude", "longitude", grid)))
 
 
-def score_area(valid_areas: DataFrame, model: ScoringModel, grid: GridSpec = MODEL_GRID) -> DataFrame:
+def score_area(valid_areas: DataFrame, model: ScoringModel, grid: GridSpec = MODEL_GRID, keep_rate: bool = False) -> DataFrame:
     """One-day rate and risk level at each lattice point for the request's hour, weekday, month."""
     pts = with_cells(lattice_points(valid_areas, grid), grid=grid)
     rate = model_rate(model, ["lat_bin", "lon_bin", "day_of_week", "month", "hour"])
-    return (pts.withColumn("rate", rate)
-               .select("request_id", "i", "j", "latitude", "longitude", "cell_id",
-                       round_count("rate").alias("predicted_count"), risk_level("rate").alias("risk_level")))
+    out = (pts.withColumn("rate", rate)
+              .select("request_id", "i", "j", "latitude", "longitude", "cell_id", "rate",
+                      round_count("rate").alias("predicted_count"), risk_level("rate").alias("risk_level")))
+    return out if keep_rate else out.drop("rate")
 
 
 def score_with_models(features: DataFrame, models_array, features_cols=FEATURES) -> DataFrame:

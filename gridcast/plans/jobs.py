@@ -8,7 +8,6 @@ overwrite), so rerunning a job on the same inputs leaves the same result.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +23,9 @@ from gridcast.plans.forecasts import (batch_forecast, export_envelopes, grid_for
 from gridcast.plans.models import _split, backtest_metrics, fit_rate
 from gridcast.plans.payloads import answers, without_redeliveries
 from gridcast.session import checkpoint_root
-from gridcast.settings import FEATURES, MODEL_GRID, RASTER_GRID
+from gridcast.settings import MODEL_GRID, RASTER_GRID
 from gridcast.sources import registry as reg
-from gridcast.sources.tables import MODEL_REGISTRY, read_path
+from gridcast.sources.tables import read_path
 
 PARTITION = "occurrence_month"
 
@@ -159,12 +158,7 @@ def training_run(spark: SparkSession, history_path: str, registry_path: str, mod
     tc = hist.training_counts(_history(spark, history_path), MODEL_GRID).checkpoint(eager=True)
     fit = fit_poisson(tc, alpha=alpha)
     m = backtest_metrics(tc, fit_rate(fit)).first()
-    trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    meta = {"version": model_version, "name": "PoissonRegressor", "type": "trained", "features": list(FEATURES),
-            "trained_at": trained_at.strftime("%Y-%m-%dT%H:%M:%S"), "alpha": alpha,
-            "metrics": {"deviance": m["deviance"], "mae": m["mae"], "n_rows": fit.n_rows}}
-    row = (model_id, True, json.dumps(meta), fit.intercept, *[fit.weights[f] for f in FEATURES], trained_at)
-    spark.createDataFrame([row], MODEL_REGISTRY).write.mode("append").parquet(registry_path)
+    reg.register_fit(spark, fit, registry_path, model_id, model_version, {"deviance": m["deviance"], "mae": m["mae"]}, trained_at)
     return {"model_id": model_id, **fit.coefficients(), "n_rows": fit.n_rows}
 
 

@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.scoring import Z_95, interval_lower, interval_upper
+from gridcast.functions.calendar import day_of_week, month
+from gridcast.functions.scoring import interval_lower, interval_upper
 from gridcast.operators.features import CATEGORICAL, NUMERIC, fit_vocabularies
-from gridcast.operators.fit import fit_poisson
+from gridcast.operators.fit import fit_poisson, fit_sums
+from gridcast.operators.forecast import score_area
+from gridcast.operators.history import current_history, located, training_counts
+from gridcast.operators.requests import validate_areas
 from gridcast.operators.sparse import fit_sparse
 from gridcast.operators.uncertainty import bootstrap_fits, rate_deviation
 from gridcast.plans.history import feature_rows
 from gridcast.plans.models import DEFAULT_CUT, _split, fit_rate, training_table
-from gridcast.session import keep
-from gridcast.settings import FEATURES
+from gridcast.session import keep, work_path
+from gridcast.settings import FEATURES, Z_95
+from gridcast.sources.registry import load_model, register_fit
+from gridcast.sources.tables import read_path, read_table
 
 
 def interval_backtest(counts: DataFrame, cut_date: str = DEFAULT_CUT, alpha: float = 1.0) -> DataFrame:
@@ -45,3 +51,31 @@ def sparse_feature_fit(spark: SparkSession, tables_dir: str, alpha: float = 0.00
     vocabularies = fit_vocabularies(rows)
     weights = fit_sparse(rows, {c: vocabularies.values[c] for c in CATEGORICAL}, list(NUMERIC), alpha=alpha)
     return spark.createDataFrame(weights, "feature string, weight double")
+
+
+def hourly_sums(counts: DataFrame, history: DataFrame) -> DataFrame:
+    """Training rows of every cell, day and hour, as row count and target sum per feature vector.
+
+    The target is 24 times the hour's offences, so that rates stay daily. Hours without offences
+    count as well; they follow from the number of days and need no rows of their own.
+    """
+    place = ["lat_bin", "lon_bin", "day_of_week", "month"]
+    days = counts.groupBy(*place).agg(F.count("*").cast("double").alias("n")).withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    hourly = (located(history).groupBy("lat_bin", "lon_bin", day_of_week("incident_date").alias("day_of_week"), month("incident_date").alias("month"),
+                                       F.hour("occurred_at").alias("hour"))
+              .agg((F.sum("crime_count") * 24).cast("double").alias("sy")))
+    return (days.join(hourly, list(FEATURES), "left")
+            .select(*[F.col(c).cast("double").alias(c) for c in FEATURES], "n", F.coalesce("sy", F.lit(0.0)).alias("sy")))
+
+
+def hourly_area_forecast_job(spark: SparkSession, tables_dir: str, alpha: float = 1.0) -> DataFrame:
+    """Area forecasts for the requested hour, by a model trained on history by hour.
+
+    The fitted model is registered in a folder of its own before it scores.
+    """
+    history = keep(current_history(read_table(spark, tables_dir, "incidents"), columns=["occurred_at", "latitude", "longitude", "crime_count"]))
+    fit = fit_sums(hourly_sums(training_counts(history), history), [alpha])[0]
+    path = work_path(spark, "hourly-model")
+    register_fit(spark, fit, path, "hourly", "poisson_hourly_v1")
+    areas = validate_areas(read_table(spark, tables_dir, "area_requests")).where("is_valid")
+    return score_area(areas, load_model(read_path(spark, path, "model_registry"), "hourly"), keep_rate=True)

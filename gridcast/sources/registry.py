@@ -7,15 +7,17 @@ baseline: a constant daily rate of 5 (intercept ln 5, zero weights), version ``b
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.text import is_json
 from gridcast.settings import (BASELINE_INTERCEPT, BASELINE_NAME, BASELINE_TYPE, BASELINE_VERSION,
                                FEATURES, MODEL_GRID, UNKNOWN_VERSION, WEIGHT_COLUMNS)
+from gridcast.sources.tables import MODEL_REGISTRY
 
 METADATA_SCHEMA = ("version STRING, name STRING, type STRING, features ARRAY<STRING>, "
                    "trained_at STRING, metrics MAP<STRING, STRING>")
@@ -126,6 +128,16 @@ def with_model_in_force(requests: DataFrame, registry: DataFrame, at: str = "rec
             ScoringModel("", column("model_version"), column("intercept"), tuple(column(w) for w in WEIGHT_COLUMNS)))
 
 
+def register_fit(spark: SparkSession, fit, registry_path: str, model_id: str, model_version: str, metrics: dict | None = None,
+                 trained_at: dt.datetime | None = None) -> None:
+    """Append a fitted Poisson model to a registry: coefficients, artifact flag and metadata."""
+    trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    meta = {"version": model_version, "name": "PoissonRegressor", "type": "trained", "features": list(FEATURES),
+            "trained_at": trained_at.strftime("%Y-%m-%dT%H:%M:%S"), "alpha": fit.alpha, "metrics": {**(metrics or {}), "n_rows": fit.n_rows}}
+    row = (model_id, True, json.dumps(meta), fit.intercept, *[fit.weights[f] for f in FEATURES], trained_at)
+    spark.createDataFrame([row], MODEL_REGISTRY).write.mode("append").parquet(registry_path)
+
+
 def load_all_models(registry: DataFrame) -> list[ScoringModel]:
     """All registered models; a registry has a row for each training, whatever the data's size."""
     rows = resolved_models(registry).collect()
