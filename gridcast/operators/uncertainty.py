@@ -49,7 +49,8 @@ def bootstrap_fits(train: DataFrame, alpha: float = 1.0, refits: int = REFITS, f
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         if not rows["sy"].sum():
             return pd.DataFrame({"b": []})
-        found = fit_compressed(rows, alpha, features)
+        # In one order, as sums of doubles depend on it.
+        found = fit_compressed(rows.sort_values(list(features), ignore_index=True), alpha, features)
         return pd.DataFrame({"b": [[found.intercept, *(found.weights[c] for c in features)]]})
 
     sums = (groups.mapInPandas(_weighted(refits, tuple(features)), f"refit int, {columns}, n double, sy double")

@@ -119,24 +119,31 @@ def recorded(forecasts: DataFrame, versions: DataFrame, grace_days: int) -> Data
             .withColumn("settled_at", F.date_add(last, 1 + grace_days).cast("timestamp_ntz")))
 
 
-def _settled(spark: SparkSession, output: str, before: int | None, grace_days: int, wait_days: int) -> DataFrame:
-    """Forecasts not settled before that are due ``wait_days`` before the newest record."""
-    logs = [read_log(spark, f"{output}/{name}", StructType.fromDDL(schema))
-            for name, schema in (("asked", ASKED), ("settled", SETTLED))]
+def _latest_settled(spark: SparkSession, output: str, before: int | None) -> DataFrame:
+    log = read_log(spark, f"{output}/settled", StructType.fromDDL(SETTLED))
+    return latest_per_key(log if before is None else log.where(F.col(BATCH_COLUMN) < before), ["request_id"])
+
+
+def _settled(spark: SparkSession, output: str, batch_id: int | None, grace_days: int, wait_days: int) -> DataFrame:
+    """Forecasts that are due ``wait_days`` before the newest record and not settled yet, and settled
+    ones that change because a delivery of this micro-batch came later than that."""
     versions = read_log(spark, f"{output}/versions", StructType([f for c in VERSION for f in INCIDENTS if f.name == c]))
-    if before is not None:
-        logs[1] = logs[1].where(F.col(BATCH_COLUMN) < before)
-        versions = versions.where(F.col(BATCH_COLUMN) <= before)
+    versions = versions if batch_id is None else versions.where(F.col(BATCH_COLUMN) <= batch_id)
     days = latest_versions(versions, VERSION).where(in_box("latitude", "longitude")).agg(F.min("occurred_at"), F.max("occurred_at")).first()
-    newest = versions.agg(F.max("updated_at")).first()[0]
-    first, last, clock = (F.lit(at).cast("timestamp_ntz") for at in (*days, newest))
-    due = (logs[0].drop(BATCH_COLUMN).join(logs[1].select("request_id"), "request_id", "left_anti")
-           .withColumn("end", F.date_add("prediction_date", F.col("horizon_days") - 1))
-           .where((F.col("prediction_date") >= F.to_date(first)) & (F.col("end") <= F.to_date(last))
-                  & (F.date_add("end", 1 + grace_days + wait_days).cast("timestamp_ntz") <= clock)))
-    return (recorded(due, versions, grace_days)
+    arrived = F.when(F.col(BATCH_COLUMN) == (-1 if batch_id is None else batch_id), F.col("updated_at"))
+    newest, earliest = versions.agg(F.max("updated_at"), F.min(arrived)).first()
+    first, last, clock, since = (F.lit(at).cast("timestamp_ntz") for at in (*days, newest, earliest))
+    done = _latest_settled(spark, output, batch_id)
+    last_day = F.date_add("prediction_date", F.col("horizon_days") - 1)
+    final = done.where(F.coalesce(F.col("settled_at") <= since, F.lit(True)))
+    due = (read_log(spark, f"{output}/asked", StructType.fromDDL(ASKED)).drop(BATCH_COLUMN)
+           .join(final.select("request_id"), "request_id", "left_anti")
+           .where((F.col("prediction_date") >= F.to_date(first)) & (last_day <= F.to_date(last))
+                  & (F.date_add(last_day, 1 + grace_days + wait_days).cast("timestamp_ntz") <= clock)))
+    rows = (recorded(due, versions, grace_days)
             .withColumn("within_interval", F.col("actual_count").between(F.col("confidence_lower"), F.col("confidence_upper")))
             .select(*StructType.fromDDL(SETTLED).names))
+    return rows.join(done.select("request_id", "actual_count"), ["request_id", "actual_count"], "left_anti").select(*rows.columns)
 
 
 def accuracy_stream(spark: SparkSession, source: str, output: str, checkpoint: str, grace_days: int = 14, wait_days: int = 31,
@@ -144,10 +151,10 @@ def accuracy_stream(spark: SparkSession, source: str, output: str, checkpoint: s
     """Settle the forecasts in ``output`` against the incidents as they arrive.
 
     A forecast is due ``grace_days`` after its last day. Deliveries come out of order, so it is
-    written to the settled table, once and for good, ``wait_days`` of event time later;
-    ``forecast_accuracy`` adds those that are due but still wait. It doesn't matter whether a
-    request or its incidents arrive first. Each micro-batch that settles reads the log of incident
-    versions once, seven narrow columns.
+    appended to the settled table ``wait_days`` of event time later, and ``forecast_accuracy`` adds
+    those that still wait. Should a delivery come later than that and change a count, the forecast
+    is appended anew and the latest row counts. It doesn't matter whether a request or its
+    incidents arrive first. Each micro-batch reads seven narrow columns of the incident versions.
     """
     output = output.rstrip("/")
 
@@ -162,5 +169,4 @@ def accuracy_stream(spark: SparkSession, source: str, output: str, checkpoint: s
 def forecast_accuracy(spark: SparkSession, output: str, grace_days: int = 14) -> DataFrame:
     """Each forecast that is due, with what was recorded by then and whether its interval held."""
     output = output.rstrip("/")
-    done = read_log(spark, f"{output}/settled", StructType.fromDDL(SETTLED)).drop(BATCH_COLUMN)
-    return done.unionByName(_settled(spark, output, None, grace_days, 0))
+    return _latest_settled(spark, output, None).unionByName(_settled(spark, output, None, grace_days, 0))

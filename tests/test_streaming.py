@@ -12,7 +12,7 @@ from gridcast.plans import forecasts, history, payloads
 from gridcast.plans import jobs as plans_jobs
 from gridcast.plans.common import DEFAULT_AS_OF, registry
 from gridcast.sources.registry import load_model
-from gridcast.streaming import catchup, jobs, results
+from gridcast.streaming import catchup, jobs, results, watch
 from sql_check import compare
 
 
@@ -147,3 +147,33 @@ def test_raw_bodies_are_answered_alike_by_job_and_stream(spark, tmp_path):
             os.rename(held, files[-1])
     assert sorted(map(repr, results.payload_forecasts_from_log(spark, out["f"]).collect())) == expected
     assert sorted(map(repr, results.payload_rejects_from_log(spark, out["r"]).collect())) == refused
+
+
+@pytest.mark.parametrize("first_batch,files_per_trigger,requests_first", [(2, 1, True), (3, 2, False)])
+def test_watching_streams_survive_restart_and_disorder(spark, tmp_path, first_batch, files_per_trigger, requests_first):
+    """Months are delivered far out of order here, so silences and counts have to be revised."""
+    d = data_dir("odd")
+    model = load_model(registry(spark, d), "mdl-1007")
+    staged, landing = tmp_path / "staged", tmp_path / "landing"
+    staged.mkdir()
+    landing.mkdir()
+    files = _deliveries(f"{d}/incidents.parquet", str(staged), "source_month", 4)
+    out, beats = str(tmp_path / "out"), str(tmp_path / "beats")
+
+    def ask():
+        _run(watch.asked_forecasts_stream(spark, f"{d}/{{forecast_requests.parquet}}", model, out, str(tmp_path / "ck_asked")))
+
+    def drain():
+        _run(watch.accuracy_stream(spark, str(landing), out, str(tmp_path / "ck"), max_files=files_per_trigger))
+        _run(watch.silent_beats_stream(spark, str(landing), beats, str(tmp_path / "ck_beats"), max_files=files_per_trigger))
+
+    if requests_first:
+        ask()
+    for some in (files[:first_batch], files[first_batch:]):
+        for f in some:
+            os.replace(f, landing / os.path.basename(f))
+        drain()
+    if not requests_first:
+        ask()
+    assert compare(watch.forecast_accuracy(spark, out), catchup.STREAMING_FORECAST_ACCURACY_SQL, d) == []
+    assert compare(watch.silent_beats(spark, beats), catchup.STREAMING_SILENT_BEATS_SQL, d) == []
