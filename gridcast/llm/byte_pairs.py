@@ -94,8 +94,14 @@ class BytePairs:
         starts = at[piece_starts(chars, np.searchsorted(at, bounds))]
         ends = np.append(starts[1:], len(data))[:len(starts)]
         places = self._merge(data, starts, ends)
-        ids = self.merged[_runs(*places)]
-        return ids, np.concatenate([[0], np.cumsum(places[1])])[np.searchsorted(starts, bounds)]
+        ids, counts = self.merged[_runs(*places)], places[1]
+        if not np.array_equal(self.decode(ids), data):
+            # Two pieces have one hash: merge each by its bytes.
+            self._forget()
+            merge = lru_cache(maxsize=None)(self.merger.encode_ordinary)
+            found = [merge(data[a:b].tobytes().decode()) for a, b in zip(starts.tolist(), ends.tolist())]
+            ids, counts = np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
+        return ids, np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, bounds)]
 
     def _merge(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each piece, the place of its ids in ``merged`` and their number.

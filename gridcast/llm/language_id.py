@@ -134,18 +134,27 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], id_col: str = "do
     return docs.mapInArrow(run, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
-def with_language(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text shares an n-gram with some profile.
+def with_language(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text has a letter, a missing ``lang_col`` filled with the language found.
 
-    Null, empty and letterless texts share none, nor do those in a script that no profile knows.
+    Null, empty and letterless texts go. A text in a script that no profile knows stays, and so do
+    all texts when there are no profiles; their language stays as it is. Repeated rows are treated
+    alike, and all columns keep their names and order.
     """
     ready = Profiles(profiles)
 
-    @F.pandas_udf("boolean")
-    def known(texts):
-        return pd.Series([ready.predict(*g)[1] > 0 for g in grams(pa.array(texts, pa.string(), from_pandas=True))], dtype=bool)
-
-    return docs.where(known(F.make_valid_utf8(F.col(text_col).cast("string"))))
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for codes, counts in grams(pa.array(texts, pa.string(), from_pandas=True)):
+            lang, score = ready.predict(codes, counts)
+            rows.append((len(codes) > 0, lang if score > 0 else None))
+        return pd.DataFrame(rows, columns=["letters", "lang"])
+
+    # Called nondeterministic, so that the filter isn't a second call.
+    judged = F.pandas_udf(judge, "letters boolean, lang string").asNondeterministic()
+    found = docs.withColumn("judged language", judged(F.make_valid_utf8(F.col(text_col).cast("string"))))
+    return (found.where(F.col("judged language")["letters"])
+            .withColumn(lang_col, F.coalesce(lang_col, F.col("judged language")["lang"])).select(*docs.columns))
 
 
 def held_out(doc_id: Column) -> Column:

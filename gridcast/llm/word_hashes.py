@@ -1,8 +1,10 @@
 """Vectorised word splitting and 64-bit hashing of word sequences.
 
 A word is a run of bytes other than space and the controls 0x09 to 0x0D. The hash of a span is a
-polynomial in an odd base modulo 2^64, taken as a difference of prefix sums and scaled back by
-the inverse power, so that equal spans hash alike wherever they stand.
+pair of polynomials modulo the prime 2^31 - 1, one over the low halves of its values and one over
+the high halves. Each is taken as a difference of prefix sums and scaled back by the inverse power,
+so that equal spans hash alike wherever they stand. Modulo a power of two, two letters in a
+Thue-Morse pattern would hash like the pattern with both exchanged.
 """
 
 from __future__ import annotations
@@ -13,8 +15,10 @@ import numpy as np
 
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
+GOLDEN = 0x9E3779B97F4A7C15
+PRIME = (1 << 31) - 1
+#: One base for each half of the values.
+BASES = (1_214_336_833, 1_716_591_377)
 #: Elements hashed with one table of powers; a longer single span gets a table of its own.
 SEGMENT = 1 << 20
 
@@ -26,17 +30,29 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(GOLDEN))
 #: The same for A-Z as for a-z.
 FOLDED_VALUES = BYTE_VALUES.copy()
 FOLDED_VALUES[65:91] = BYTE_VALUES[97:123]
 
 
-@lru_cache(maxsize=2)
+def _folded(x: np.ndarray) -> np.ndarray:
+    """Numbers below 2^33 that equal ``x`` modulo the prime."""
+    return (x & np.uint64(PRIME)) + (x >> np.uint64(31))
+
+
+def _rest(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo the prime."""
+    x = _folded(_folded(x))
+    return np.where(x >= PRIME, x - np.uint64(PRIME), x)
+
+
+@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    out = np.ones(1, np.uint64)
+    while len(out) < size:
+        out = np.concatenate([out, _rest(out * np.uint64(pow(base, len(out), PRIME)))])
+    return out[:size]
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -44,14 +60,17 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     out = np.empty(len(starts), np.uint64)
     done = 0
     while done < len(starts):
-        base = int(starts[done])
-        stop = max(done + 1, int(np.searchsorted(ends, base + SEGMENT, side="right")))
-        size = int(ends[stop - 1]) - base
+        begin = int(starts[done])
+        stop = max(done + 1, int(np.searchsorted(ends, begin + SEGMENT, side="right")))
+        size = int(ends[stop - 1]) - begin
         table = max(SEGMENT, size) + 1
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(values[base:base + size] * _powers(BASE, table)[:size], out=sums[1:])
-        first = starts[done:stop] - base
-        out[done:stop] = (sums[ends[done:stop] - base] - sums[first]) * _powers(INVERSE, table)[first]
+        first, last = starts[done:stop] - begin, ends[done:stop] - begin
+        halves = []
+        for base, half in zip(BASES, (values[begin:begin + size] & np.uint64(PRIME), values[begin:begin + size] >> np.uint64(33))):
+            sums = np.zeros(size + 1, np.uint64)
+            np.cumsum(_folded(half * _powers(base, table)[:size]), out=sums[1:])
+            halves.append(_rest(_rest(sums[last] - sums[first]) * _powers(pow(base, -1, PRIME), table)[first]))
+        out[done:stop] = (halves[0] << np.uint64(31)) | halves[1]
         done = stop
     return mix(out + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import os
 import random
 from collections import Counter
 
@@ -113,3 +114,38 @@ def test_word_hashes_do_not_depend_on_place(monkeypatch):
     hashes, rows = word_hashes.word_hashes(data, np.array([0, 16, 16, 19]), fold_case=True)
     assert rows.tolist() == [0, 4, 4, 5]
     assert hashes[0] == hashes[2] == hashes[4] and hashes[1] == hashes[3] != hashes[0]
+
+
+def thue_morse(a, b):
+    """Two words of 1,024 letters, made to have one polynomial hash modulo any power of two."""
+    bits = [bin(i).count("1") % 2 for i in range(1024)]
+    return "".join((a, b)[i] for i in bits), "".join((b, a)[i] for i in bits)
+
+
+def test_crafted_words_are_told_apart(spark):
+    one, other = thue_morse("a", "b")
+    df = spark.createDataFrame([(1, one), (2, other), (3, f"{one} " * 40), (4, f"{other} " * 40)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(df).collect()} == {1: 1, 2: 2, 3: 3, 4: 4}
+    long = [f"{word} " + " ".join(f"w{i}" for i in range(start, start + 8)) for word, start in ((one, 0), (other, 0))]
+    df = spark.createDataFrame(list(enumerate(long)), "doc_id long, text string")
+    assert [r.n_removed for r in repeated_passages.remove_repeated_passages(df, length=9).collect()] == [0, 0]
+
+
+def test_crafted_words_keep_their_tokens():
+    from gridcast.llm.byte_pairs import BytePairs
+    import pyarrow as pa
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        coder = BytePairs(file.read())
+    texts = list(thue_morse("a", "b"))
+    for _ in range(2):
+        assert coder.decode(coder.encode(pa.array(texts))[0]).tobytes().decode() == "".join(texts)
+
+
+def test_equal_hashes_are_noticed_by_the_bytes(monkeypatch):
+    from gridcast.llm.byte_pairs import BytePairs
+    import pyarrow as pa
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        coder = BytePairs(file.read())
+    monkeypatch.setattr(word_hashes, "span_hashes", lambda values, starts, ends: np.full(len(starts), 7, np.uint64))
+    ids, bounds = coder.encode(pa.array(["one two", "", "three"]))
+    assert coder.decode(ids[:bounds[1]]).tobytes() == b"one two" and coder.decode(ids[bounds[2]:]).tobytes() == b"three"

@@ -85,7 +85,10 @@ def test_languages_of_held_out_texts(spark):
     profile = {"fr": np.array([ord("é")], np.uint64)}
     assert [r.lang_pred for r in language_id.identify(odd, profile).orderBy("doc_id").collect()] == ["und"] * 3 + ["fr"]
     scripts = odd.union(spark.createDataFrame([(5, "ქართული ენა"), (6, "ქართული é")], odd.schema))
-    assert sorted(r.doc_id for r in language_id.with_language(scripts, profile).collect()) == [4, 6]
+    labelled = scripts.withColumn("lang", F.when(F.col("doc_id") == 6, F.lit("ka")))
+    kept = language_id.with_language(labelled, profile)
+    assert {r.doc_id: r.lang for r in kept.collect()} == {4: "fr", 5: None, 6: "ka"} and kept.columns == labelled.columns
+    assert {r.doc_id: r.lang for r in language_id.with_language(labelled, {}).collect()} == {4: None, 5: None, 6: "ka"}
 
 
 def plain_distance(item, text):
@@ -208,3 +211,21 @@ def test_pipeline_drops_and_cleans_what_it_should(spark):
     kept = {r.doc_id for r in out.collect()}
     assert out.columns == ["doc_id", "ids", "offsets"] and 0.8 * len(docs) < len(kept) < len(docs)
     assert kept <= docs.keys()
+
+
+def test_pipeline_keeps_clean_documents_without_labels(spark, tmp_path):
+    """Small made-up documents, one for each thing that a stage must drop or clean."""
+    pick = random.Random(9)
+    words = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randrange(3, 9))) for _ in range(800)]
+    prose = lambda n: " ".join(pick.choices(words, k=n))
+    question, base, token = prose(30), prose(120), "".join(pick.choices("0123456789abcdef", k=40))
+    texts = {1: prose(80), 2: base, 3: base + " end", 4: f"{prose(20)} {question} {prose(20)}", 5: f"{prose(20)}\napi_key = {token}\n{prose(20)}",
+             6: "ქართული ენა არის", 7: "123 456 !!", 8: None, 9: ""}
+    spark.createDataFrame([(i, t, None, "s", len(t or "")) for i, t in texts.items()],
+                          "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("q", question)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(rows) == {1, 2, 5, 6}
+    coder = Vocabulary(spark).load()
+    decoded = {i: coder.decode(np.array(r.ids)).tobytes().decode() for i, r in rows.items()}
+    assert all(decoded[i] == texts[i] for i in (1, 2, 6)) and token not in decoded[5] and "api_key" in decoded[5]
