@@ -23,6 +23,9 @@ BODY_TEXT = ("latitude STRING, longitude STRING, prediction_date STRING, horizon
              "grid_resolution STRING, requests ARRAY<STRING>")
 _NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# The opening quote of a string that starts like an object, white space and brace escaped or not.
+# A closing quote is never followed by these, and a quote within a string has a backslash before it.
+_OBJECT_IN_STRING = r'(?<!\\)"(?=(?:\s|\\[nrt]|\\u00(?:09|0[aAdD]|20))*(?:\{|\\u007[bB]))'
 
 
 def is_readable(body: Column) -> Column:
@@ -122,13 +125,12 @@ def with_shape(payloads: DataFrame) -> DataFrame:
     """Add the route kind, readability, the parsed body and, for batches, the parsed members."""
     kind = route_kind(F.col("route"))
     body = F.col("body")
+    # Members come out as text. One that is a string holding an object's text is no object.
+    told_apart = F.when(kind == "batch", F.regexp_replace(body, _OBJECT_IN_STRING, '"string ')).otherwise(body)
     step = (payloads.withColumn("kind", kind)
             .withColumn("readable", is_readable(body))
-            .withColumn("top", F.when(F.col("kind").isNotNull() & F.col("readable"), parsed(body, BODY_TEXT))))
-    # A string that holds the JSON text of an object is no object.
-    values = F.try_variant_get(F.try_parse_json(body), "$.requests", "array<variant>")
-    is_text = lambda i: F.coalesce(F.schema_of_variant(F.get(values, i)) == "STRING", F.lit(False))
-    parsed_members = F.transform(F.col("top.p.requests"), lambda x, i: parsed(F.when(~is_text(i), x)))
+            .withColumn("top", F.when(F.col("kind").isNotNull() & F.col("readable"), parsed(told_apart, BODY_TEXT))))
+    parsed_members = F.transform(F.col("top.p.requests"), lambda member: parsed(member))
     return (step.withColumn("members_parsed", F.when(F.col("kind") == "batch", parsed_members))
                 .withColumn("members", F.transform("members_parsed", point_typed))
                 .withColumn("single", F.when(F.col("kind") == "point", point_typed(F.col("top"))))

@@ -4,12 +4,14 @@ import datetime as dt
 import json
 import math
 import re
+import time
 
 import duckdb
 import pytest
 
 from conftest import data_dir
 from gridcast.plans import payloads
+from gridcast.sources import payloads as parsing
 
 POINT = ("/api/v1/predictions/", "/api/v1/predictions")
 BATCH = "/api/v1/predictions/batch"
@@ -180,3 +182,25 @@ def test_numbers_and_members_are_read_strictly(spark):
     bodies += [(2, BATCH_ROUTE, json.dumps({"requests": [point]})), (20, BATCH_ROUTE, json.dumps({"requests": [json.dumps(point)]}))]
     rows = pl.ingest(spark.createDataFrame(bodies, "payload_id long, route string, body string")).collect()
     assert {r.payload_id for r in rows if r.parse_ok} == {1, 2}
+
+
+def test_members_given_as_text_are_refused_whatever_else_the_body_holds(spark):
+    """Made-up bodies whose members are strings that hold an object's JSON text."""
+    member = '{"latitude":41.8,"longitude":-87.7,"prediction_date":"2025-01-02"}'
+    text = member.replace('"', '\\"')
+    bodies = [f'{{"requests":["{text}"]}}', f'{{"a":1,"a":2,"requests":["{text}",{member}]}}', f'{{"requests":["\\n \\u007b{text[1:]}"]}}',
+              f'{{"requests": [ {member} , " {text}"]}}', '{"requests":["{}",{}]}']
+    df = spark.createDataFrame([(i, BATCH, b) for i, b in enumerate(bodies)], "payload_id long, route string, body string")
+    got = {(r.payload_id, r.pos): r.parse_error for r in parsing.ingest(df).collect()}
+    no_object = "missing or bad: not an object"
+    assert got == {(0, 0): no_object, (1, 0): no_object, (1, 1): None, (2, 0): no_object, (3, 0): None, (3, 1): no_object,
+                   (4, 0): no_object, (4, 1): "missing or bad: latitude, longitude, prediction_date"}
+
+
+def test_a_long_batch_is_parsed_once(spark):
+    member = '{"latitude":41.8,"longitude":-87.7,"prediction_date":"2025-01-02"}'
+    df = spark.createDataFrame([(1, BATCH, f'{{"requests":[{",".join([member] * 20_000)}]}}')], "payload_id long, route string, body string")
+    # Took minutes when every member parsed the body again.
+    began = time.monotonic()
+    assert parsing.ingest(df).where("parse_ok").count() == 20_000
+    assert time.monotonic() - began < 60
