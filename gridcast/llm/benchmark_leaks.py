@@ -18,6 +18,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from gridcast.llm import arrow_text
 
@@ -139,7 +140,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0
     schema = f"id {docs.schema['id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, distance int"
     out = docs.sparkSession.createDataFrame([], schema)
     for items in item_groups(benchmark):
-        out = out.union(docs.mapInArrow(_search(items, error_rate), schema))
+        out = out.union(docs.mapInArrow(_search(items, error_rate, to_arrow_type(benchmark.schema["item_id"].dataType)), schema))
     return out.withColumnRenamed("id", id_col)
 
 
@@ -158,7 +159,7 @@ def _clean(items: tuple[tuple, ...], error_rate: float):
     return clean
 
 
-def _search(items: tuple[tuple, ...], error_rate: float):
+def _search(items: tuple[tuple, ...], error_rate: float, kind: pa.DataType):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready = _ready(items, error_rate)
         for piece in arrow_text.pieces(batches):
@@ -169,7 +170,6 @@ def _search(items: tuple[tuple, ...], error_rate: float):
                     found.append(hit)
             yield pa.RecordBatch.from_arrays([piece.column("id").take(pa.array(rows, pa.int64())), pa.array([f[0] for f in found], kind),
                                               pa.array([f[1] for f in found], pa.int32())], ["id", "item_id", "distance"])
-    kind = pa.array([items[0][0]]).type
     return run
 
 

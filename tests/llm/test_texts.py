@@ -113,6 +113,9 @@ def test_edit_distance_and_leaks(spark):
     assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(docs, benchmark).collect()) == [4, 5]
     assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(docs, benchmark.where("item_id <> 10")).collect()) == [3, 4, 5]
     assert benchmark_leaks.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
+    # Ids of any type, a missing one first.
+    unnamed = spark.createDataFrame([(None, "fox"), (7, item)], "item_id int, text string").coalesce(1)
+    assert sorted((r.doc_id, r.item_id or 0) for r in benchmark_leaks.benchmark_leaks(docs.where("doc_id = 1"), unnamed).collect()) == [(1, 0), (1, 7)]
 
 
 def test_short_benchmark_items_stand_as_whole_words(spark):
