@@ -10,8 +10,8 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -142,19 +142,21 @@ def with_language(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: st
     alike, and all columns keep their names and order.
     """
     ready = Profiles(profiles)
+    place = docs.columns.index(lang_col)
 
-    def judge(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for codes, counts in grams(pa.array(texts, pa.string(), from_pandas=True)):
-            lang, score = ready.predict(codes, counts)
-            rows.append((len(codes) > 0, lang if score > 0 else None))
-        return pd.DataFrame(rows, columns=["letters", "lang"])
-
-    # Called nondeterministic, so that the filter isn't a second call.
-    judged = F.pandas_udf(judge, "letters boolean, lang string").asNondeterministic()
-    found = docs.withColumn("judged language", judged(F.make_valid_utf8(F.col(text_col).cast("string"))))
-    return (found.where(F.col("judged language")["letters"])
-            .withColumn(lang_col, F.coalesce(lang_col, F.col("judged language")["lang"])).select(*docs.columns))
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in arrow_text.pieces(batches, text_col):
+            texts = [(t.as_py() or b"").decode("utf-8", "replace") for t in piece.column(text_col).cast(pa.binary())]
+            letters, langs = [], []
+            for codes, counts in grams(pa.array(texts, pa.string())):
+                lang, score = ready.predict(codes, counts)
+                letters.append(len(codes) > 0)
+                langs.append(lang if score > 0 else None)
+            field = piece.schema.field(place)
+            named = pc.coalesce(piece.column(place), pa.array(langs, field.type))
+            yield piece.set_column(place, field, named).filter(pa.array(letters, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def held_out(doc_id: Column) -> Column:

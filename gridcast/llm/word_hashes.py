@@ -19,8 +19,8 @@ GOLDEN = 0x9E3779B97F4A7C15
 PRIME = (1 << 31) - 1
 #: One base for each half of the values.
 BASES = (1_214_336_833, 1_716_591_377)
-#: Elements hashed with one table of powers; a longer single span gets a table of its own.
-SEGMENT = 1 << 20
+#: Elements hashed at once, few enough for a processor's cache; a longer single span gets a table of its own.
+SEGMENT = 1 << 16
 
 
 def mix(x: np.ndarray) -> np.ndarray:
