@@ -86,22 +86,29 @@ def payload_forecast_run(spark: SparkSession, model_id: str, as_of, payloads_pat
         refused.write.mode("overwrite").parquet(rejects_path)
 
 
+def _in_months(rows: DataFrame, months: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` of these ``months``, or all others; no month of occurrence counts as a month too."""
+    wanted = months.select(F.col(PARTITION).alias("wanted"))
+    return rows.join(wanted, F.col(PARTITION).eqNullSafe(F.col("wanted")), how)
+
+
 def _replace_months(rows: DataFrame, months: DataFrame, path: str) -> None:
-    """Put ``rows`` in place of all stored rows of ``months``.
+    """Put ``rows`` in place of all stored rows of ``months``; no other month's files change.
 
-    Only those months are rewritten. Where one of them is left without rows, which an overwrite
-    by partition can't express, the whole table is.
+    A month left without rows, which an overwrite by partition can't express, gets an empty file.
+    That comes last: until then a moved incident stands in both months, and no failure loses one.
     """
     spark = rows.sparkSession
-    mode = "dynamic"
+    emptied = []
     if _exists(spark, path):
         spark.catalog.refreshByPath(path)
-        stored = spark.read.schema(rows.schema).parquet(path)
-        emptied = months.join(rows.select(PARTITION), PARTITION, "left_anti")
-        if not stored.join(emptied, PARTITION, "left_semi").isEmpty():
-            rest = stored.join(months, PARTITION, "left_anti").select(*rows.columns)
-            rows, mode = rest.unionByName(rows).checkpoint(eager=True), "static"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PARTITION).parquet(path)
+        stored = _in_months(spark.read.schema(rows.schema).parquet(path).select(PARTITION), months).distinct()
+        # At most one row a month.
+        emptied = [r[0] for r in _in_months(stored, rows.select(PARTITION).distinct(), "left_anti").collect()]
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
+    for month in emptied:
+        (rows.drop(PARTITION).limit(0).write.mode("overwrite")
+         .parquet(f"{path.rstrip('/')}/{PARTITION}={month or '__HIVE_DEFAULT_PARTITION__'}"))
 
 
 def incident_history_run(spark: SparkSession, deliveries_path: str, history_path: str, quarantine_path: str,
@@ -120,10 +127,10 @@ def incident_history_run(spark: SparkSession, deliveries_path: str, history_path
     delivered = delivered.withColumn(PARTITION, month_text("occurred_at"))
     if _exists(spark, history_path):
         spark.catalog.refreshByPath(history_path)
-        stored = spark.read.parquet(history_path).select(*delivered.columns)
+        stored = spark.read.schema(delivered.schema).parquet(history_path)
         touched = stored.join(delivered.select("incident_id"), "incident_id", "left_semi")
         months = delivered.select(PARTITION).union(touched.select(PARTITION)).distinct().checkpoint(eager=True)
-        affected = stored.join(months, PARTITION, "left_semi")
+        affected = _in_months(stored, months)
         both = affected.unionByName(delivered).drop(PARTITION, "location_ok")
         merged = hist.current_history(both).withColumn(PARTITION, month_text("occurred_at"))
     else:

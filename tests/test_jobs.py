@@ -148,6 +148,29 @@ def test_a_correction_that_empties_a_month_leaves_no_old_row(spark, tmp_path):
     assert spark.read.schema("incident_id long").parquet(quar).count() == 0
 
 
+def test_emptying_a_month_leaves_other_months_files_alone(spark, tmp_path):
+    from gridcast.sources.tables import INCIDENTS
+    row = spark.read.schema(INCIDENTS).parquet(f"{data_dir('odd')}/incidents.parquet").limit(1)
+
+    def deliver(name, updated, *incidents):
+        # Times of occurrence made up for this test, one of them unknown.
+        rows = [row.withColumn("incident_id", F.lit(i).cast("long")).withColumn("occurred_at", F.lit(at).cast("timestamp_ntz"))
+                .withColumn("updated_at", F.lit(updated).cast("timestamp_ntz")) for i, at in incidents]
+        for one in rows:
+            one.write.mode("append").parquet(str(tmp_path / name))
+        jobs.incident_history_run(spark, str(tmp_path / name), hist_path, str(tmp_path / "quarantine"))
+        return {r.incident_id: r.occurred_at and r.occurred_at.month for r in _read(spark, hist_path).collect()}
+
+    hist_path = str(tmp_path / "history")
+    assert deliver("a", "2024-06-01", (1, "2024-01-05"), (2, "2024-02-05"), (3, "2024-03-05"), (4, None)) == {1: 1, 2: 2, 3: 3, 4: None}
+    before = _partition_files(hist_path)
+    assert deliver("b", "2024-06-02", (1, "2024-02-06")) == {1: 2, 2: 2, 3: 3, 4: None}
+    after = _partition_files(hist_path)
+    assert [p for p in before if before[p] == after[p]] == ["occurrence_month=2024-03", "occurrence_month=__HIVE_DEFAULT_PARTITION__"]
+    assert deliver("c", "2024-06-03", (5, None)) == {1: 2, 2: 2, 3: 3, 4: None, 5: None}
+    assert deliver("d", "2024-06-04", (4, "2024-03-01"), (5, "2024-03-01")) == {1: 2, 2: 2, 3: 3, 4: 3, 5: 3}
+
+
 def test_a_model_trained_again_counts_as_registered_last(spark):
     import datetime as dt
     from gridcast.sources.registry import load_all_models, models_column
