@@ -1,8 +1,8 @@
 """Web archives (.warc.zst): one zstandard frame per record, the dictionary in a leading frame.
 
-Spark's text writer puts the archives on any file system Spark can write to, so a task that is
-lost and run again leaves one whole file. It writes a separator after each row; here that is an
-empty skippable frame, which every zstandard reader passes over.
+Spark's text writer puts the archives, one a row and one a file, on any file system Spark can write
+to, so a task that is lost and run again leaves whole files. It writes a separator after each row;
+here that is an empty skippable frame, which every zstandard reader passes over.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,6 +31,8 @@ DICTIONARY_START = b"\x37\xa4\x30\xec"
 SEPARATOR = "P*M\x18\0\0\0\0"
 #: Payload bytes an archive's dictionary is trained on, and its size.
 SAMPLE_BYTES, DICTIONARY_BYTES = 2 << 20, 64 << 10
+#: Bytes at which a new archive begins, few enough for a task to hold one whole.
+ARCHIVE_BYTES = 32 << 20
 #: Payloads of fewer bytes are stored each time.
 LEAST_REVISIT = 1000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -116,42 +119,40 @@ def read_archive(data: bytes) -> Iterator[Record]:
         yield parse_record(record)
 
 
-def _frames(date: str):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, packer = [], 0, None
-
-        def start() -> list[bytes]:
-            nonlocal packer
-            frame, trained = dictionary_frame(held)
-            packer = zstandard.ZstdCompressor(level=6, dict_data=trained)
-            return [frame] * bool(frame) + [packer.compress(r) for r in held]
-
+def _archives(date: str, most: int):
+    """Archives of at most ``most`` bytes, all with the dictionary trained on the task's first pages."""
+    def records(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
         for piece in arrow_text.pieces(batches, "html"):
-            records = [write_record(page, url, (html or "").encode(), original, date)
-                       for page, url, html, original in zip(*(piece.column(c).to_pylist() for c in ("page_id", "url", "html", "original")))]
-            if packer is None:
-                held += records
-                size += sum(map(len, records))
-                if size < SAMPLE_BYTES:
-                    continue
-                out, held = start(), []
-            else:
-                out = [packer.compress(r) for r in records]
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["frame"])
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array(start(), pa.binary())], ["frame"])
+            for page, url, html, original in zip(*(piece.column(c).to_pylist() for c in ("page_id", "url", "html", "original"))):
+                yield write_record(page, url, (html or "").encode(), original, date)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left, sample, size = records(batches), [], 0
+        while size < SAMPLE_BYTES and (record := next(left, None)):
+            sample.append(record)
+            size += len(record)
+        leading, trained = dictionary_frame(sample)
+        packer, archive = zstandard.ZstdCompressor(level=6, dict_data=trained), bytearray(leading)
+        for record in chain(sample, left):
+            frame = packer.compress(record)
+            if len(archive) > len(leading) and len(archive) + len(frame) > most:
+                yield pa.RecordBatch.from_arrays([pa.array([bytes(archive)], pa.binary())], ["archive"])
+                archive = bytearray(leading)
+            archive += frame
+        if sample:
+            yield pa.RecordBatch.from_arrays([pa.array([bytes(archive)], pa.binary())], ["archive"])
     return run
 
 
-def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
+def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", most: int = ARCHIVE_BYTES) -> None:
     """Write a record for each row of ``pages`` (page_id, url, html) to archives in the new folder ``path``.
 
     Of the pages with one payload of LEAST_REVISIT bytes or more, that with the largest page_id
     is a response and the others are revisits that refer to it; smaller payloads are all
     responses. A null html is an empty payload; a null url becomes an address made of the page_id.
     ``date`` is given to all records. Page ids must not be null; other columns are ignored. Each
-    task writes one archive and trains its dictionary on the first pages it gets, so that archives
-    are as large as the session's partitions.
+    task trains a dictionary on the first pages it gets and begins a new archive where one would
+    exceed ``most`` bytes; only a record that is longer by itself makes a longer one.
     """
     pages = pages.select("page_id", "url", F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit(""))).alias("html"))
     pages = pages.withColumn("digest", F.when(F.octet_length("html") >= LEAST_REVISIT, F.sha1("html")))
@@ -159,8 +160,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     originals = save(pages.where("digest is not null").groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
                      .where("n > 1").select("digest", "original"), "repeated_payloads")
     marked = pages.join(originals, "digest", "left").withColumn("original", F.when(F.col("original") != F.col("page_id"), F.col("original")))
-    (marked.select("page_id", "url", "html", "original").mapInArrow(_frames(date), "frame binary")
-     .select(F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR).text(path))
+    (marked.select("page_id", "url", "html", "original").mapInArrow(_archives(date, most), "archive binary")
+     .select(F.col("archive").cast("string").alias("value")).write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", 1).text(path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
