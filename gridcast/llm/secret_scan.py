@@ -1,10 +1,11 @@
 """Secrets in documents: candidates by shape, false positives removed by a random forest.
 
-A candidate is a run of 16 or more key characters with letters and digits, or any value assigned to
-a name that speaks of a secret. The forest judges it by its length, character transitions, dictionary
-coverage, whether it belongs to a path, and the neighbouring words. It is trained with MLlib from labelled findings; its nodes, whose number
-is bounded by trees and depth, are sent to the tasks, so that texts are neither shuffled nor
-joined.
+A candidate is a run of 16 or more key characters with letters and digits, any value assigned to a
+name that speaks of a secret, or the password within an address. The forest judges it by its length,
+character transitions, dictionary coverage, whether it belongs to a path, and the neighbouring words.
+The dictionary is the corpus's own most frequent words. The forest is trained with MLlib from labelled
+findings; its nodes, whose number is bounded by trees and depth, and the dictionary, of WORDS words at
+most, are sent to the tasks, so that texts are neither shuffled nor joined.
 """
 
 from __future__ import annotations
@@ -36,17 +37,44 @@ OTHER_WORDS = ("commit", "sha1", "sha256", "md5", "checksum", "digest", "uuid",
 NAMED = re.compile(rb"(?i)(?:" + "|".join(SECRET_WORDS).encode() + rb")[\w.\-]*[\"'`\])]*\s*$")
 SIGN = re.compile(rb"=>|:=|[=:]")
 VALUE = re.compile(rb"""\s*(?:(?i:bearer|basic)\s+)?(?:"((?:[^"\\\r\n]|\\.)+)"|'((?:[^'\\\r\n]|\\.)+)'|`([^`\r\n]+)`|((?:(?![&,;][\w.\-]+=)[^\s"'`<>])+))""")
-COMMON_WORDS = ("test", "example", "sample", "user", "name", "page", "file", "image", "data", "index", "main", "item", "list", "report",
-                "content", "version", "release", "build", "static", "assets", "product", "article", "post", "blog", "news", "chapter",
-                "section", "figure", "table", "width", "height", "color", "style", "the", "and", "for", "with", "your", "here", "this")
-COVERED = re.compile("|".join(COMMON_WORDS).encode())
-FEATURES = ("length", "transitions", "digits", "entropy", "coverage", "path", "secret_words", "other_words", "assigned", "quoted",
-            "named", "symbols", "spaces", "capitals")
+#: How the issuers of well-known keys begin them.
+PREFIXES = (b"AKIA", b"ASIA", b"AIza", b"ghp_", b"gho_", b"ghs_", b"github_pat_", b"glpat-", b"xoxb-", b"xoxp-", b"sk_live_", b"rk_live_",
+            b"npm_", b"hf_")
+#: The password within an address.
+ADDRESS = re.compile(rb"://[^\s/:@]{0,60}:([^\s/@\"'<>]+)@")
+#: Words that every dictionary holds, first of all.
+COMMON_WORDS = ("the", "and", "for", "with", "your", "here", "this", "not", "are", "you", "from", "must", "enter", "please", "new", "forgot",
+                "change", "invalid", "required", "test", "example", "sample", "user", "name", "page", "file", "image", "data", "index", "main",
+                "item", "list", "report", "content", "version", "release", "build", "static", "assets", "product", "article", "post", "blog",
+                "news", "chapter", "section", "figure", "table", "width", "height", "color", "style", "public", "none", "null", "true", "false",
+                "token", "secret", "password", "pass", "key", "private", "access")
+#: Words of a corpus's dictionary, and how many of them count as everyday words.
+WORDS, EVERYDAY = 20_000, 200
+#: Words within a value: parts of names in mixed case count by themselves.
+PARTS = re.compile(rb"[A-Z]?[a-z]{2,}|[A-Z]{3,}")
+FEATURES = ("length", "transitions", "digits", "entropy", "coverage", "everyday", "path", "secret_words", "other_words", "assigned", "quoted",
+            "named", "symbols", "spaces", "capitals", "prefix", "address")
 
 
-def features(text: bytes, start: int, end: int) -> list[float]:
-    """What the forest sees of the candidate text[start:end]."""
-    value, lower = text[start:end], text[start:end].lower()
+def frequent_words(docs: DataFrame, text_col: str = "text", count: int = WORDS) -> list[str]:
+    """The ``count`` most frequent words of 3 to 20 letters a-z in all texts, in any case; ties by name.
+
+    Null and empty texts have no words.
+    """
+    words = docs.select(F.explode(F.split(F.lower(F.col(text_col).cast("string")), r"\P{L}+")).alias("word"))
+    top = words.where("word rlike '^[a-z]{3,20}$'").groupBy("word").count().orderBy(F.desc("count"), "word").limit(count)
+    return [r.word for r in top.collect()]
+
+
+def dictionary(words: Iterable[str] = ()) -> dict[bytes, int]:
+    """Each word's rank: COMMON_WORDS come first, then ``words`` in their order."""
+    return {word.encode(): rank for rank, word in enumerate(dict.fromkeys((*COMMON_WORDS, *words)))}
+
+
+def features(text: bytes, start: int, end: int, known: dict[bytes, int]) -> list[float]:
+    """What the forest sees of the candidate text[start:end], given a ``dictionary``."""
+    value = text[start:end]
+    parts = [(len(w), known.get(w.lower(), len(known))) for w in PARTS.findall(value)]
     before = text[max(0, start - AROUND):start].lower()
     after = text[end:end + AROUND].lower()
     kinds = [0 if 48 <= c < 58 else 1 if 97 <= c < 123 else 2 if 65 <= c < 91 else 3 for c in value]
@@ -55,12 +83,13 @@ def features(text: bytes, start: int, end: int) -> list[float]:
     near = before + b" " + after
     last = before.rstrip(b" \t\"'`")[-1:]
     return [float(len(value)), changes, kinds.count(0) / len(value), -sum(p * math.log2(p) for p in shares),
-            sum(map(len, COVERED.findall(lower))) / len(value),
+            sum(n for n, rank in parts if rank < len(known)) / len(value), sum(n for n, rank in parts if rank < EVERYDAY) / len(value),
             float(value.count(b"/") + (before[-1:] in (b"/", b".", b"?", b"&")) + (after[:1] in (b"/", b".", b"?"))),
             float(sum(w.encode() in near for w in SECRET_WORDS)), float(sum(w.encode() in near for w in OTHER_WORDS)),
             float(last in (b"=", b":")), float(before[-1:] in (b'"', b"'", b"`") and after[:1] in (b'"', b"'", b"`")),
             float(last in (b"=", b":") and NAMED.search(before.rstrip(b" \t\"'`").rstrip(b"=:")) is not None), kinds.count(3) / len(value),
-            sum(map(value.count, (b" ", b"\t"))) / len(value), sum(k == 2 for k in kinds[1:]) / len(value)]
+            sum(map(value.count, (b" ", b"\t"))) / len(value), sum(k == 2 for k in kinds[1:]) / len(value),
+            float(value.startswith(PREFIXES)), float(after[:1] == b"@" and ADDRESS.search(text, max(0, start - 64), end + 1) is not None)]
 
 
 def candidates(text: bytes) -> list[tuple[int, int]]:
@@ -81,55 +110,69 @@ def candidates(text: bytes) -> list[tuple[int, int]]:
                 end = start + len(text[start:end].rstrip(b".,;:)]}"))
             if end > start:
                 spans.add((start, end))
+    spans.update(found.span(1) for found in ADDRESS.finditer(text))
     return sorted(spans)
 
 
-def example_findings(count: int = 3000, seed: int = 7) -> list[tuple[str, bool]]:
+def example_findings(count: int = 4000, seed: int = 7, words: Iterable[str] = ()) -> list[tuple[str, bool]]:
     """Labelled findings to start with: made-up lines with one candidate each, and whether it is a secret.
 
+    Ordinary phrases are drawn from COMMON_WORDS and the frequent ``words``, frequent ones more often.
     Teams with findings of their own that were judged by people should train on those.
     """
     pick = random.Random(seed)
-    hexes = lambda n: "".join(pick.choices("0123456789abcdef", k=n))
-    mixed = lambda n: "".join(pick.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=n))
-    words = lambda n, sign: sign.join(pick.choices(COMMON_WORDS, k=n)) + sign + str(pick.randrange(10_000))
-    filler = lambda: " ".join(pick.choices(("of", "the", "in", "then", "was", "et", "und", "la", "set", "use"), k=pick.randrange(5)))
-    letters = lambda n: "".join(pick.choices("abcdefghijklmnoprstuvwyz", k=n))
-    passwords = (lambda: "".join(pick.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789!@#$%^&*?-_.", k=pick.randrange(8, 20))),
-                 lambda: f"{letters(pick.randrange(3, 9)).title()}{pick.choice(('', '!', '@', '_', '&'))}{pick.randrange(1, 10_000)}{pick.choice(('', '!', '#', '$'))}",
-                 lambda: f"{letters(pick.randrange(1, 4)).title()}{pick.randrange(10)}{letters(pick.randrange(2, 5))}{pick.randrange(10)}{letters(3)}"
-                         f"{pick.choice('!@#$%&*')}{pick.randrange(100)}",
-                 lambda: letters(pick.randrange(4, 10)) + str(pick.randrange(1, 10_000)), lambda: mixed(pick.randrange(8, 16)))
-    harmless = (lambda: letters(pick.randrange(1, 13)), lambda: letters(pick.randrange(2, 13)).title(), lambda: letters(pick.randrange(2, 9)).upper(),
-                lambda: pick.choice(COMMON_WORDS), lambda: str(pick.randrange(10_000)), lambda: "*" * pick.randrange(3, 12),
-                lambda: "${" + letters(6).upper() + "}", lambda: "{{ " + letters(6) + " }}", lambda: f"{letters(4)}.{letters(6)}",
-                lambda: f"{letters(5)}_{letters(6)}", lambda: f"{letters(6)}()", lambda: f"{letters(3)}-{letters(5)}",
-                lambda: f"https://{letters(6)}.example.com/{pick.choice(COMMON_WORDS)}", lambda: f"20{pick.randrange(10, 30)}-0{pick.randrange(1, 10)}-11",
-                lambda: " ".join(letters(pick.randrange(2, 9)) for _ in range(pick.randrange(2, 9))))
-    out = []
-    for i in range(count):
-        value = pick.choice((hexes, mixed))(pick.choice((20, 24, 32, 40, 40, 64)))
-        quote, sign = pick.choice(("", '"', '"', "'")), pick.choice((" = ", "=", ": ", ":"))
-        if i % 5 < 2:
-            value = pick.choice(passwords if i % 2 else harmless)()
-            line = f"{pick.choice(SECRET_WORDS)}{sign}{quote}{value}{quote}"
-        elif i % 2:
-            line = f"{pick.choice(SECRET_WORDS)}{sign}{quote}{value}{quote}"
-        else:
-            line = pick.choice((
-                f"{pick.choice(OTHER_WORDS)}{pick.choice((' ', sign))}{quote}{hexes(pick.choice((32, 40, 64)))}{quote}",
-                f"https://site.example.com/{words(3, '-')}/{words(3, '-')}", f"/{words(2, '/')}/{words(2, '_')}.html",
-                f"id{sign}{quote}{uuid.UUID(int=pick.getrandbits(128))}{quote}", words(5, "_"), words(4, "-"),
-                f"{pick.choice(SECRET_WORDS)}{sign}{quote}{words(4, '-')}{quote}", "a1" * pick.randrange(8, 20)))
-        out.append((f"{filler()} {line} {filler()}", bool(i % 2)))
-    return out
+    known = [word.decode() for word in dictionary(words)]
+    one_of = lambda *makers: pick.choice(makers)()
+    text = lambda letters, least, most: "".join(pick.choices(letters, k=pick.randint(least, most)))
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    name = lambda least=1, most=12: text(lower, least, most)
+    word = lambda: known[int(len(known) ** pick.random()) - 1]
+    joined = lambda sign, least, most: sign.join(word() for _ in range(pick.randint(least, most)))
+    number = lambda: str(pick.randrange(10_000))
+    hexes = lambda: text("0123456789abcdef", *[pick.choice((20, 32, 40, 40, 64))] * 2)
+    mixed = lambda: text(lower + lower.upper() + digits, *[pick.choice((20, 24, 32, 40, 64))] * 2)
+
+    def assigned(value: str, names: tuple = SECRET_WORDS, quotes: tuple = ("", '"', '"', "'")) -> str:
+        quote = pick.choice(quotes)
+        return f"{pick.choice(names)}{pick.choice((' = ', '=', ': ', ':'))}{quote}{value}{quote}"
+
+    def address(value: str) -> str:
+        return f"{pick.choice(('postgres', 'mysql', 'https', 'redis', 'amqp'))}://{name(0, 8)}:{value}@{name(3, 9)}.{name(2, 3)}/{name()}"
+
+    password = lambda: one_of(
+        lambda: text(lower + lower.upper() + digits + "!#$%^&*?-_.", 8, 19),
+        lambda: f"{name(3, 8).title()}{pick.choice(('', '!', '_', '&'))}{number()}{pick.choice(('', '!', '#', '$'))}",
+        lambda: f"{name(1, 3).title()}{pick.randrange(10)}{name(2, 4)}{pick.randrange(10)}{name(3, 3)}{pick.choice('!#$%&*')}{pick.randrange(100)}",
+        lambda: name(4, 9) + number(), lambda: text(lower + lower.upper() + digits, 8, 15))
+    # Words that don't make a sentence: rare ones, or none of the dictionary.
+    passphrase = lambda: " ".join(pick.choice((name(3, 9), pick.choice(known[EVERYDAY:] or [name(4, 9)]))) for _ in range(pick.randint(3, 7)))
+    sentence = lambda: pick.choice((str, str.capitalize))(joined(" ", 2, 9)) + pick.choice(("", "", ".", "!"))
+    hidden = lambda: one_of(lambda: "*" * pick.randint(3, 11), lambda: "${" + name().upper() + "}", lambda: "{{" + name() + "}}",
+                            lambda: pick.choice(SECRET_WORDS), word)
+    harmless = lambda: one_of(
+        name, lambda: name().title(), lambda: name(2, 8).upper(), word, number, hidden, hidden, lambda: f"{name(3, 5)}.{name(3, 8)}",
+        lambda: f"{name(3, 6)}_{name(3, 8)}", lambda: f"{name(3, 8)}()", lambda: f"{name(3, 5)}-{name(3, 8)}",
+        lambda: f"https://{name()}.example.com/{word()}", lambda: f"20{pick.randrange(10, 30)}-0{pick.randrange(1, 10)}-11")
+    secrets = (
+        lambda: assigned(one_of(hexes, mixed)), lambda: assigned(one_of(hexes, mixed)), lambda: assigned(password()), lambda: assigned(password()),
+        lambda: pick.choice(("", '"', "'")) + pick.choice(PREFIXES).decode() + one_of(lambda: text(lower.upper() + digits, 16, 16), mixed),
+        lambda: address(password()), lambda: assigned(passphrase(), quotes=('"', "'")))
+    others = (
+        lambda: assigned(harmless()), lambda: assigned(harmless()), lambda: assigned(sentence(), quotes=('"', "'")), lambda: address(hidden()),
+        lambda: assigned(hexes(), OTHER_WORDS), lambda: f"{pick.choice(OTHER_WORDS)} {hexes()}", lambda: one_of(hexes, mixed),
+        lambda: f"https://site.example.com/{joined('-', 3, 5)}-{number()}", lambda: f"/{joined('/', 2, 3)}/{joined('_', 2, 3)}_{number()}.html",
+        lambda: assigned(str(uuid.UUID(int=pick.getrandbits(128))), ("id", *OTHER_WORDS)), lambda: joined("_", 4, 6) + "_" + number(),
+        lambda: assigned(f"{joined('-', 3, 5)}-{number()}"), lambda: pick.choice(PREFIXES).decode() + joined("_", 3, 4) + "_" + number(),
+        lambda: "a1" * pick.randint(8, 20))
+    filler = lambda: " ".join(word() for _ in range(pick.randrange(5)))
+    return [(f"{filler()} {pick.choice(secrets if i % 2 else others)()} {filler()}", bool(i % 2)) for i in range(count)]
 
 
 class Forest:
-    """A trained forest's nodes as arrays."""
+    """A trained forest's nodes as arrays, and the dictionary it was trained with."""
 
-    def __init__(self, nodes: list):
-        self.trees = []
+    def __init__(self, nodes: list, known: dict[bytes, int]):
+        self.trees, self.known = [], known
         for tree in sorted({n["treeID"] for n in nodes}):
             mine = sorted((n["nodeData"] for n in nodes if n["treeID"] == tree), key=lambda n: n["id"])
             self.trees.append((np.array([n["leftChild"] for n in mine]), np.array([n["rightChild"] for n in mine]),
@@ -150,19 +193,23 @@ class Forest:
         return total / len(self.trees)
 
 
-def train_forest(spark: SparkSession, findings: list[tuple[str, bool]] | None = None) -> Forest:
-    """A forest from labelled findings: texts with their first candidate judged. Both labels must occur."""
-    rows = []
-    for text, secret in findings or example_findings():
+def train_forest(spark: SparkSession, words: Iterable[str] = (), findings: list[tuple[str, bool]] | None = None) -> Forest:
+    """A forest from labelled findings: texts with their first candidate judged. Both labels must occur.
+
+    ``words`` are the corpus's ``frequent_words``; without them COMMON_WORDS are the dictionary.
+    """
+    words, rows = list(words), []
+    known = dictionary(words)
+    for text, secret in findings or example_findings(words=words):
         raw = text.encode()
         for start, end in candidates(raw)[:1]:
-            rows.append((features(raw, start, end), float(secret)))
+            rows.append((features(raw, start, end, known), float(secret)))
     if len({label for _, label in rows}) < 2:
         raise ValueError("findings of both kinds are needed, secrets and others")
     table = spark.createDataFrame(rows, "x array<double>, label double").coalesce(1).select(array_to_vector("x").alias("features"), "label")
     path = work_path(spark, "secret_forest")
     RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1).fit(table).save(path)
-    return Forest(spark.read.parquet(f"{path}/data").collect())
+    return Forest(spark.read.parquet(f"{path}/data").collect(), known)
 
 
 def find_secrets(text: bytes, forest: Forest, least: float) -> list[tuple[int, int, float]]:
@@ -171,7 +218,7 @@ def find_secrets(text: bytes, forest: Forest, least: float) -> list[tuple[int, i
     if not spans:
         return []
     out: list[tuple[int, int, float]] = []
-    for (a, b), s in zip(spans, forest.score(np.array([features(text, a, b) for a, b in spans])).tolist()):
+    for (a, b), s in zip(spans, forest.score(np.array([features(text, a, b, forest.known) for a, b in spans])).tolist()):
         if s >= least:
             if out and a < out[-1][1]:
                 first, end, score = out.pop()
@@ -217,4 +264,5 @@ def redact_secrets(docs: DataFrame, forest: Forest, least: float = 0.5, mark: st
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in the documents."""
-    return scan_secrets(spark.read.parquet(f"{tables_dir}/documents.parquet"), train_forest(spark))
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return scan_secrets(docs, train_forest(spark, frequent_words(docs)))

@@ -139,6 +139,40 @@ def test_secrets_on_findings_not_trained_on(spark):
     assert clean == {1: 'é token = "[SECRET]" and internationalisation2', 2: None, 3: "", 4: "plain words"}
 
 
+def test_each_kind_of_secret_is_found_and_harmless_values_are_not(spark):
+    # All credentials are made up for this test, and its lines are none of those trained on.
+    pick = random.Random(5)
+    mixed = lambda k: "".join(pick.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=k))
+    hexes = lambda k: "".join(pick.choices("0123456789abcdef", k=k))
+    nouns = "correct horse battery staple purple monkey river mountain copper lantern window garden thunder orbit maple rocket".split()
+    secrets = {
+        "named token": lambda: f'The client sends token = "{hexes(40)}" with each call.',
+        "cloud key": lambda: f"We deployed with AKIA{mixed(16).upper()} in region two.",
+        "prefixed token": lambda: f"push it using ghp_{mixed(36)} and then log out",
+        "database address": lambda: f"DATABASE_URL=postgresql://app:{mixed(12)}@db.internal:5432/prod",
+        "passphrase": lambda: f'password = "{" ".join(pick.sample(nouns, 4))}"',
+        "password": lambda: f"export ADMIN_PASSWORD='{pick.choice(nouns).title()}!{pick.randrange(10, 9999)}'",
+    }
+    others = {
+        "commit": lambda: f"fixed in commit {hexes(40)} last week",
+        "uuid": lambda: f"request id {hexes(8)}-{hexes(4)}-{hexes(4)}-{hexes(4)}-{hexes(12)} failed",
+        "label": lambda: f'"password": "{pick.choice(("Enter your new password", "Please enter the password", "Forgot your password?"))}"',
+        "placeholder": lambda: "mysql://user:password@localhost/test",
+        "address": lambda: f"see https://news.example.org/{pick.randrange(2000, 2030)}/{'-'.join(pick.sample(nouns, 4))}-{pick.randrange(99999)}",
+        "prose": lambda: f"The secret: {' '.join(pick.sample(nouns, 5))}.",
+    }
+    forest = secret_scan.train_forest(spark)
+    found = {kind: sum(bool(secret_scan.find_secrets(line().encode(), forest, 0.5)) for _ in range(100)) for kind, line in (secrets | others).items()}
+    assert all(found[kind] >= 90 for kind in secrets) and all(found[kind] <= 5 for kind in others), found
+
+
+def test_frequent_words_of_whole_texts(spark):
+    docs = spark.createDataFrame([(1, "Zebra zebra, été a ZEBRA lion's lion"), (2, None), (3, ""), (4, "ox " * 9 + "apple")], "doc_id long, text string")
+    assert secret_scan.frequent_words(docs) == ["zebra", "lion", "apple"]
+    assert secret_scan.frequent_words(docs, count=1) == ["zebra"]
+    assert secret_scan.frequent_words(docs.limit(0)) == []
+
+
 def test_short_secrets_with_a_name(spark):
     forest = secret_scan.train_forest(spark)
     found = lambda text: [text.encode()[a:b].decode() for a, b, _ in secret_scan.find_secrets(text.encode(), forest, 0.5)]
@@ -164,6 +198,21 @@ def test_archives_round_trip(spark):
         assert row.refers_to == (2 if page in (1, -3) else None) and (row.payload == raw if row.refers_to is None else row.payload is None)
 
 
+def test_archives_begin_anew_at_their_size(spark):
+    pick = random.Random(3)
+    rows = [(i, "u", "<p>" + "".join(pick.choices("abcdefgh <>", k=5000)) + "</p>") for i in range(600)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    path = work_path(spark, "archives")
+    warc.write_archives(pages, path, most=400_000)
+    files = [bytes(r.content) for r in spark.read.format("binaryFile").load(path).collect()]
+    assert len(files) > 2 and all(len(f) <= 400_000 + len(warc.SEPARATOR) for f in files)
+    assert all(int.from_bytes(f[:4], "little") == warc.DICTIONARY_MAGIC for f in files)
+    assert {(r.page_id, bytes(r.payload).decode()) for r in warc.read_archives(spark, path).collect()} == {(i, html) for i, _, html in rows}
+    empty = work_path(spark, "archives")
+    warc.write_archives(pages.limit(0), empty)
+    assert warc.read_archives(spark, empty).count() == 0
+
+
 def test_damaged_archives_are_refused():
     # Damaged on purpose for this test.
     record = warc.write_record(1, "u", b"payload", None, "2020-01-01T00:00:00Z")
