@@ -33,7 +33,8 @@ def unleaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, secrets in their texts replaced."""
-    return secret_scan.redact_secrets(docs, secret_scan.train_forest(spark)).withColumn("n_chars", F.length("text").cast("long"))
+    forest = secret_scan.train_forest(spark, secret_scan.frequent_words(docs))
+    return secret_scan.redact_secrets(docs, forest).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
