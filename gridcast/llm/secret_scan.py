@@ -4,7 +4,7 @@ A candidate is a run of 16 or more key characters with letters and digits, any v
 name that speaks of a secret, or the password within an address. The forest judges it by its length,
 character transitions, dictionary coverage, whether it belongs to a path, and the neighbouring words.
 The dictionary is the corpus's own most frequent words. The forest is trained with MLlib from labelled
-findings; its nodes, whose number is bounded by trees and depth, and the dictionary, of WORDS words at
+findings; its nodes, whose number is bounded by trees and depth, and the dictionary, of SHARE words at
 most, are sent to the tasks, so that texts are neither shuffled nor joined.
 """
 
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm import arrow_text
+from gridcast.llm.storage import save
 from gridcast.session import work_path
 
 CANDIDATE = re.compile(rb"[A-Za-z0-9_+/=\-]{16,}")
@@ -48,22 +49,26 @@ COMMON_WORDS = ("the", "and", "for", "with", "your", "here", "this", "not", "are
                 "item", "list", "report", "content", "version", "release", "build", "static", "assets", "product", "article", "post", "blog",
                 "news", "chapter", "section", "figure", "table", "width", "height", "color", "style", "public", "none", "null", "true", "false",
                 "token", "secret", "password", "pass", "key", "private", "access")
-#: Words of a corpus's dictionary, and how many of them count as everyday words.
-WORDS, EVERYDAY = 20_000, 200
+#: A word belongs to a corpus's dictionary if at least one word in SHARE is that word, so that there are never more than SHARE.
+SHARE = 200_000
+#: How many of the dictionary's first words count as everyday words.
+EVERYDAY = 200
 #: Words within a value: parts of names in mixed case count by themselves.
 PARTS = re.compile(rb"[A-Z]?[a-z]{2,}|[A-Z]{3,}")
 FEATURES = ("length", "transitions", "digits", "entropy", "coverage", "everyday", "path", "secret_words", "other_words", "assigned", "quoted",
             "named", "symbols", "spaces", "capitals", "prefix", "address")
 
 
-def frequent_words(docs: DataFrame, text_col: str = "text", count: int = WORDS) -> list[str]:
-    """The ``count`` most frequent words of 3 to 20 letters a-z in all texts, in any case; ties by name.
+def frequent_words(docs: DataFrame, text_col: str = "text", share: int = SHARE) -> list[str]:
+    """The words of 3 to 20 letters a-z, in any case, that make up at least one in ``share`` of all such words.
 
-    Null and empty texts have no words.
+    The most frequent come first, ties by name. Null and empty texts have no words.
     """
     words = docs.select(F.explode(F.split(F.lower(F.col(text_col).cast("string")), r"\P{L}+")).alias("word"))
-    top = words.where("word rlike '^[a-z]{3,20}$'").groupBy("word").count().orderBy(F.desc("count"), "word").limit(count)
-    return [r.word for r in top.collect()]
+    counts = save(words.where("word rlike '^[a-z]{3,20}$'").groupBy("word").count(), "word_counts")
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    # At most ``share`` rows.
+    return [r.word for r in sorted(counts.where(F.col("count") * share >= total).collect(), key=lambda r: (-r["count"], r.word))]
 
 
 def dictionary(words: Iterable[str] = ()) -> dict[bytes, int]:

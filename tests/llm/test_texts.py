@@ -169,7 +169,7 @@ def test_each_kind_of_secret_is_found_and_harmless_values_are_not(spark):
 def test_frequent_words_of_whole_texts(spark):
     docs = spark.createDataFrame([(1, "Zebra zebra, été a ZEBRA lion's lion"), (2, None), (3, ""), (4, "ox " * 9 + "apple")], "doc_id long, text string")
     assert secret_scan.frequent_words(docs) == ["zebra", "lion", "apple"]
-    assert secret_scan.frequent_words(docs, count=1) == ["zebra"]
+    assert secret_scan.frequent_words(docs, share=2) == ["zebra"]
     assert secret_scan.frequent_words(docs.limit(0)) == []
 
 
