@@ -25,17 +25,9 @@ from gridcast.plans.payloads import answers, without_redeliveries
 from gridcast.session import checkpoint_root
 from gridcast.settings import MODEL_GRID, RASTER_GRID
 from gridcast.sources import registry as reg
+from gridcast.sources.months import MONTH, exists, in_months, replace_months
 from gridcast.sources.tables import read_path
 
-PARTITION = "occurrence_month"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _model(spark, registry_path, model_id):
     return reg.load_model(read_path(spark, registry_path, "model_registry"), model_id)
 
@@ -86,31 +78,6 @@ def payload_forecast_run(spark: SparkSession, model_id: str, as_of, payloads_pat
         refused.write.mode("overwrite").parquet(rejects_path)
 
 
-def _in_months(rows: DataFrame, months: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The ``rows`` of these ``months``, or all others; no month of occurrence counts as a month too."""
-    wanted = months.select(F.col(PARTITION).alias("wanted"))
-    return rows.join(wanted, F.col(PARTITION).eqNullSafe(F.col("wanted")), how)
-
-
-def _replace_months(rows: DataFrame, months: DataFrame, path: str) -> None:
-    """Put ``rows`` in place of all stored rows of ``months``; no other month's files change.
-
-    A month left without rows, which an overwrite by partition can't express, gets an empty file.
-    That comes last: until then a moved incident stands in both months, and no failure loses one.
-    """
-    spark = rows.sparkSession
-    emptied = []
-    if _exists(spark, path):
-        spark.catalog.refreshByPath(path)
-        stored = _in_months(spark.read.schema(rows.schema).parquet(path).select(PARTITION), months).distinct()
-        # At most one row a month.
-        emptied = [r[0] for r in _in_months(stored, rows.select(PARTITION).distinct(), "left_anti").collect()]
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
-    for month in emptied:
-        (rows.drop(PARTITION).limit(0).write.mode("overwrite")
-         .parquet(f"{path.rstrip('/')}/{PARTITION}={month or '__HIVE_DEFAULT_PARTITION__'}"))
-
-
 def incident_history_run(spark: SparkSession, deliveries_path: str, history_path: str, quarantine_path: str,
                          fmt: str = "parquet") -> None:
     """Merge delivered monthly files into the current incident table.
@@ -124,29 +91,29 @@ def incident_history_run(spark: SparkSession, deliveries_path: str, history_path
     """
     checkpoint_root(spark)
     delivered = hist.current_history(read_path(spark, deliveries_path, "incidents", fmt))
-    delivered = delivered.withColumn(PARTITION, month_text("occurred_at"))
-    if _exists(spark, history_path):
+    delivered = delivered.withColumn(MONTH, month_text("occurred_at"))
+    if exists(spark, history_path):
         spark.catalog.refreshByPath(history_path)
         stored = spark.read.schema(delivered.schema).parquet(history_path)
         touched = stored.join(delivered.select("incident_id"), "incident_id", "left_semi")
-        months = delivered.select(PARTITION).union(touched.select(PARTITION)).distinct().checkpoint(eager=True)
-        affected = _in_months(stored, months)
-        both = affected.unionByName(delivered).drop(PARTITION, "location_ok")
-        merged = hist.current_history(both).withColumn(PARTITION, month_text("occurred_at"))
+        months = delivered.select(MONTH).union(touched.select(MONTH)).distinct().checkpoint(eager=True)
+        affected = in_months(stored, months)
+        both = affected.unionByName(delivered).drop(MONTH, "location_ok")
+        merged = hist.current_history(both).withColumn(MONTH, month_text("occurred_at"))
     else:
-        merged, months = delivered, delivered.select(PARTITION).distinct()
+        merged, months = delivered, delivered.select(MONTH).distinct()
     merged = merged.checkpoint(eager=True)
-    _replace_months(merged, months, history_path)
+    replace_months(merged, months, history_path)
     finite = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     reason = F.when(~finite | F.isnan("latitude") | F.isnan("longitude"), F.lit("no_coordinates")) \
               .otherwise(F.lit("outside_box"))
-    bad = merged.where(~F.col("location_ok")).select("incident_id", "source_month", reason.alias("reason"), PARTITION)
-    _replace_months(bad, months, quarantine_path)
+    bad = merged.where(~F.col("location_ok")).select("incident_id", "source_month", reason.alias("reason"), MONTH)
+    replace_months(bad, months, quarantine_path)
 
 
 def _history(spark, history_path):
     spark.catalog.refreshByPath(history_path)
-    return spark.read.parquet(history_path).drop(PARTITION)
+    return spark.read.parquet(history_path).drop(MONTH)
 
 
 def raster_run(spark: SparkSession, history_path: str, output_path: str) -> None:

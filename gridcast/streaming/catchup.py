@@ -82,7 +82,9 @@ def _contributions(spark: SparkSession, tables_dir: str) -> str:
 
 
 def streaming_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return results.cell_counts_from_log(spark, _contributions(spark, tables_dir))
+    root = work_path(spark, "cell-counts")
+    _run(jobs.cell_count_stream(spark, table_glob(tables_dir, "incidents"), f"{root}/out", f"{root}/checkpoint"))
+    return results.cell_counts(spark, f"{root}/out")
 
 
 def streaming_raster(spark: SparkSession, tables_dir: str) -> DataFrame:

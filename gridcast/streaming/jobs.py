@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gridcast.functions.calendar import month_text
 from gridcast.functions.grid import in_box, with_cells
 from gridcast.operators import forecast as fc
 from gridcast.operators.history import version_key, version_order
 from gridcast.operators.requests import single_requests, validate_points
 from gridcast.plans.payloads import answers
+from gridcast.session import keep
 from gridcast.settings import MODEL_GRID, RASTER_GRID
 from gridcast.sources import payloads as pl
+from gridcast.sources.months import MONTH, in_months, replace_months
 from gridcast.sources.registry import ScoringModel
 from gridcast.sources.tables import INCIDENTS
 from gridcast.streaming.io import BATCH_COLUMN, latest_per_key, read_log, read_stream, write_micro_batch
@@ -169,7 +172,7 @@ def incident_contribution_stream(spark: SparkSession, source: str, output: str,
     and adds the new one, a repeat or an older version changes nothing. The micro-batch then
     logs its new versions and its net changes per cell-day and raster cell; a replayed
     micro-batch reads only earlier micro-batches and rewrites the same folders. Summing the
-    change log gives current totals (``cell_counts_from_log``, ``raster_from_log``).
+    change log gives current totals (``cell_count_stream``, ``raster_from_log``).
     ``then(batch_id)`` is called once a micro-batch is logged.
     """
     s = read_stream(spark, source, "incidents", max_files)
@@ -204,6 +207,31 @@ def incident_contribution_stream(spark: SparkSession, source: str, output: str,
     return _start(w, trigger)
 
 
+def _upsert_counts(spark: SparkSession, output: str, batch_id: int) -> None:
+    """Bring the counts of all months that a micro-batch changed up to date.
+
+    They are summed anew from the change log, so a replayed micro-batch leaves the same table.
+    """
+    log = (read_log(spark, f"{output}/changes", StructType.fromDDL(CONTRIB_SCHEMA))
+           .where(F.col(BATCH_COLUMN) <= batch_id).withColumn(MONTH, month_text("incident_date")))
+    months = keep(log.where(F.col(BATCH_COLUMN) == batch_id).select(MONTH).distinct())
+    counts = (in_months(log, months).groupBy(MONTH, "cell_id", "incident_date")
+              .agg(F.sum("offences").alias("crime_count"), F.sum("incidents").alias("n")).where("n > 0"))
+    replace_months(keep(counts.select("cell_id", "incident_date", "crime_count", MONTH)), months, f"{output}/counts")
+
+
+def cell_count_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+                      trigger: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Keep a table of current offences per cell and day, in ``output``/counts by month.
+
+    A correction that moves an incident changes its old day too; no delivery is too late. Only
+    the months that a micro-batch changes are rewritten.
+    """
+    output = output.rstrip("/")
+    return incident_contribution_stream(spark, source, output, checkpoint, trigger, max_files,
+                                        then=lambda batch_id: _upsert_counts(spark, output, batch_id))
+
+
 LATE_SCHEMA = "incident_id long, occurred_at timestamp_ntz, updated_at timestamp_ntz, source_month string"
 
 

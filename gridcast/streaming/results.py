@@ -71,12 +71,10 @@ def _changes(spark: SparkSession, root: str) -> DataFrame:
     return read_log(spark, f"{root.rstrip('/')}/changes", _schema(CONTRIB_SCHEMA))
 
 
-def cell_counts_from_log(spark: SparkSession, root: str) -> DataFrame:
-    """Current offences per (cell_id, incident_date) for cell-days holding incidents."""
-    c = _changes(spark, root)
-    agg = c.groupBy("cell_id", "incident_date").agg(F.sum("offences").alias("crime_count"),
-                                                    F.sum("incidents").alias("n"))
-    return agg.where(F.col("n") > 0).select("cell_id", "incident_date", F.col("crime_count").cast("bigint"))
+def cell_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The table of current offences per (cell_id, incident_date) for cell-days holding incidents."""
+    schema = _schema("cell_id int, incident_date date, crime_count long")
+    return read_file_sink(spark, f"{root.rstrip('/')}/counts", schema).select(schema.names)
 
 
 def raster_from_log(spark: SparkSession, root: str) -> DataFrame:

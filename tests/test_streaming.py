@@ -55,7 +55,7 @@ def test_incident_streams_survive_restart(spark, tmp_path, first_batch, files_pe
     late_ck, late_out = str(tmp_path / "late_ck"), str(tmp_path / "late_out")
 
     def drain():
-        _run(jobs.incident_contribution_stream(spark, str(landing), out, ck, max_files=files_per_trigger))
+        _run(jobs.cell_count_stream(spark, str(landing), out, ck, max_files=files_per_trigger))
         _run(jobs.incident_upsert_stream(spark, str(landing), up_out, up_ck, max_files=files_per_trigger))
         _run(jobs.first_delivery_stream(spark, str(landing), late_out, late_ck, max_files=files_per_trigger))
 
@@ -65,7 +65,7 @@ def test_incident_streams_survive_restart(spark, tmp_path, first_batch, files_pe
     for f in files[first_batch:]:
         os.replace(f, landing / os.path.basename(f))
     drain()
-    assert compare(results.cell_counts_from_log(spark, out), catchup.STREAMING_CELL_COUNTS_SQL, d) == []
+    assert compare(results.cell_counts(spark, out), catchup.STREAMING_CELL_COUNTS_SQL, d) == []
     assert compare(results.raster_from_log(spark, out), catchup.STREAMING_RASTER_SQL, d) == []
     assert compare(results.history_from_log(spark, up_out), catchup.STREAMING_INCIDENT_UPSERT_SQL, d) == []
     assert compare(results.late_incidents_from_log(spark, late_out), catchup.STREAMING_LATE_INCIDENTS_SQL, d) == []
@@ -119,8 +119,10 @@ def test_closed_days_and_late_changes_add_up(spark, tmp_path, files_per_trigger)
         n, offences = total.get(key, (0, 0))
         total[key] = n + r.n_incidents, offences + r.crime_count
     last = max(total)[0]
+    counts = str(tmp_path / "counts")
+    _run(jobs.cell_count_stream(spark, str(landing), counts, str(tmp_path / "counts_ck")))
     exact = {(r.incident_date, r.cell_id): r.crime_count
-             for r in results.cell_counts_from_log(spark, out).collect() if r.incident_date <= last}
+             for r in results.cell_counts(spark, counts).collect() if r.incident_date <= last}
     assert {k: offences for k, (n, offences) in total.items() if n} == exact
 
 
