@@ -1,6 +1,7 @@
 """Hard negatives against a search through all rows."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from gridcast.llm import hard_negatives as hn
@@ -57,6 +58,19 @@ def test_tree_leaves_out_subtrees_but_no_vector():
     assert reached.sum() < 0.5 * 40 * len(np.unique(leaf))
 
 
+def test_anchors_are_packed_once_however_many_leaves_they_see():
+    x = np.floor(256 * np.random.default_rng(5).normal(size=(4000, 24)))
+    tree = hn.Tree(float((x * x).sum(axis=1).max()), 2)
+    tree.grow(tree.lift(x))
+    leaf, distances = tree.leaves(tree.lift(x))
+    tree.learn_ranges(leaf, distances, distances)
+    anchors = pd.DataFrame({"row": range(300), "id": range(300), "label": "a", "size": 24, "vector": list(x[:300]),
+                            "keys": [[0]] * 300, "low": [[float("-inf")]] * 300, "high": [[float("inf")]] * 300})
+    packs = pd.concat(hn._routed(tree, 24, False)([anchors]))
+    assert sorted(i for pack in packs["anchors"] for i in pack) == list(range(300))
+    assert set(packs["leaves"].iloc[0]) == set(leaf) and len(set(leaf)) > 50
+
+
 def test_no_rows_no_anchors_no_exact_scores(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert hn.hard_negatives(empty, "true").collect() == []
