@@ -2,8 +2,9 @@
 
 Incidents are dealt to buckets of space and time, wide enough to hold a few hundred on average. An
 incident near the edge of its bucket also visits the later neighbours within reach, so that every
-close pair meets in exactly one bucket. A crowded bucket is split into parts that are compared two
-by two. A task returns how many partners each incident has there, never the pairs.
+close pair meets in exactly one bucket. A crowded bucket is split by crime type, and a type that is
+still too large into parts that are compared two by two. A task returns how many partners each
+incident has there, never the pairs.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 
 from gridcast.session import keep
 
-#: Incidents meant for a bucket, and the most on either side of a comparison.
-BUCKET, PART = 500, 2048
+#: Incidents meant for a bucket, and the most in one or, of a type, on either side of a comparison.
+BUCKET, PART = 500, 32_768
+#: Incidents meant for a task, and those compared at once on either side.
+TASK, ROWS, COLUMNS = 200_000, 512, 4096
 METRES_PER_DEGREE = 111_320.0
 #: Middle latitude of the city box, at which a degree of longitude is measured.
 MIDDLE_LATITUDE = 41.83
@@ -41,23 +44,37 @@ def _partners(metres: float, micros: int):
         edges = np.flatnonzero(np.append(rows["crime_type"].to_numpy()[1:] != rows["crime_type"].to_numpy()[:-1], True)) + 1
         for start, end in zip([0, *edges[:-1]], edges):
             a, b = (np.flatnonzero(part[start:end] == p) + start for p in (low, high))
-            for i in range(0, len(a), 512):
-                one = a[i:i + 512]
-                if not len(b):
-                    break
+            for one in (a[i:i + ROWS] for i in range(0, len(a), ROWS)):
                 # Both sides ascend by time, so only a stretch of the other can be close.
-                near = b[np.searchsorted(at[b], at[one[0]] - micros):np.searchsorted(at[b], at[one[-1]] + micros, side="right")]
-                close = ((x[one, None] - x[near]) ** 2 + (y[one, None] - y[near]) ** 2 <= metres ** 2)
-                close &= (np.abs(at[one, None] - at[near]) <= micros) & (home[one, None] | home[near])
+                first, last = np.searchsorted(at[b], at[one[0]] - micros), np.searchsorted(at[b], at[one[-1]] + micros, side="right")
                 if low == high:
-                    close &= one[:, None] < near
-                count[one] += close.sum(axis=1)
-                count[near] += close.sum(axis=0)
+                    first = max(first, np.searchsorted(b, one[0]))
+                for near in (b[j:min(j + COLUMNS, last)] for j in range(first, last, COLUMNS)):
+                    close = ((x[one, None] - x[near]) ** 2 + (y[one, None] - y[near]) ** 2 <= metres ** 2)
+                    close &= (np.abs(at[one, None] - at[near]) <= micros) & (home[one, None] | home[near])
+                    if low == high:
+                        close &= one[:, None] < near
+                    count[one] += close.sum(axis=1)
+                    count[near] += close.sum(axis=0)
         found = count > 0
         return pd.DataFrame({"crime_type": rows["crime_type"][found], "incident_id": rows["incident_id"][found], "partners": count[found]})
     return run
 
 
+def _tiles(dealt: DataFrame, bucket: list[str]) -> DataFrame:
+    """``dealt`` with the comparison that each incident takes part in: once, unless its type crowds the bucket."""
+    # Each of these buckets holds more than PART incidents, so that they are few.
+    crowded = (dealt.groupBy(*bucket, "crime_type").agg(F.count("*").alias("n")).groupBy(*bucket)
+               .agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("crime_type", F.ceil(F.col("n") / PART)))).alias("types"))
+               .where(F.col("n") > PART).drop("n"))
+    return (dealt.join(F.broadcast(crowded), bucket, "left")
+            .withColumns({"only_type": F.when(F.col("types").isNotNull(), F.col("crime_type")),
+                          "parts": F.coalesce(F.col("types")[F.col("crime_type")], F.lit(1))}).drop("types")
+            .withColumn("part", F.pmod(F.xxhash64("incident_id"), "parts"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "other"))
+
+
 def near_repeats(incidents: DataFrame, max_metres: float = 200.0, max_days: float = 14.0) -> DataFrame:
     """Per crime type: incidents, close pairs, incidents in a close pair, and their share.
 
@@ -88,11 +105,9 @@ def near_repeats(incidents: DataFrame, max_metres: float = 200.0, max_days: floa
     dealt = (steps.where(home | onward)
              .select("incident_id", "crime_type", *axes, home.alias("home"),
                      *[(F.floor(F.col(c) / e) + F.col(f"{c}_step")).alias(b) for c, e, b in zip(axes, edges, bucket)]))
-    parts = dealt.groupBy(*bucket).agg(F.ceil(F.count("*") / PART).alias("parts"), F.max("home").alias("inhabited")).where("inhabited")
-    tiles = (dealt.join(parts.drop("inhabited"), bucket).withColumn("part", F.pmod(F.xxhash64("incident_id"), "parts"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "other"))
-    found = (tiles.groupBy(*bucket, "low", "high")
+    tiles = _tiles(dealt, bucket)
+    keys = [*bucket, "only_type", "low", "high"]
+    found = (tiles.repartition(max(8, math.ceil(known["n"] / TASK)), *keys).groupBy(*keys)
              .applyInPandas(_partners(max_metres, int(max_days * DAY)), "crime_type string, incident_id long, partners long")
              .groupBy("crime_type", "incident_id").agg(F.sum("partners").alias("partners"))
              .groupBy("crime_type").agg(F.count("*").alias("involved"), (F.sum("partners") / 2).cast("long").alias("pairs")))

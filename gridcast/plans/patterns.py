@@ -18,7 +18,7 @@ from gridcast.sources.tables import read_table
 
 def near_repeat_report(spark: SparkSession, tables_dir: str, max_metres: float = 200.0, max_days: float = 14.0) -> DataFrame:
     """How often incidents of each crime type follow each other closely in space and time."""
-    incidents = current_history(read_table(spark, tables_dir, "incidents"))
+    incidents = current_history(read_table(spark, tables_dir, "incidents"), columns=[*_q.LOCATED_COLUMNS, "crime_type"])
     return nr.near_repeats(incidents.where("location_ok and crime_type is not null"), max_metres, max_days)
 
 
