@@ -30,6 +30,8 @@ BANDS, BAND_ROWS = 32, 5
 HASHES = BANDS * BAND_ROWS
 #: Pairs a document of a small bucket has with its fellows, on average, and documents on either side of a tile.
 PAIRS, TILE = 8, 1024
+#: Shingles whose signature values are computed at once.
+CACHED = 1 << 15
 #: Signature values compared between two looks at the posterior.
 BATCH = 32
 _SEEDS = word_hashes.mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
@@ -38,12 +40,27 @@ SHIFTS = (_SEEDS[HASHES:, None] >> np.uint64(32)).astype(np.uint32)
 BAND_FACTORS = word_hashes.mix(np.arange(1, HASHES + 1, dtype=np.uint64) << np.uint64(20)).reshape(BANDS, BAND_ROWS) | np.uint64(1)
 
 
-def signature(shingle_set: np.ndarray) -> np.ndarray:
-    """The smallest value of each hash function over a set of shingle hashes."""
-    values = (shingle_set >> np.uint64(32)).astype(np.uint32)
-    out = np.full(HASHES, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(values), 2048):
-        np.minimum(out, (FACTORS * values[None, at:at + 2048] + SHIFTS).min(axis=1), out=out)
+def distinct(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's distinct hashes in rising order, and where they begin. Sorts ``hashes`` in place."""
+    for a, b in zip(rows[:-1].tolist(), rows[1:].tolist()):
+        hashes[a:b].sort()
+    first = np.ones(len(hashes), bool)
+    first[1:] = hashes[1:] != hashes[:-1]
+    first[rows[:-1][rows[:-1] < len(hashes)]] = True
+    return hashes[first], np.concatenate([[0], np.cumsum(first)])[rows]
+
+
+def signatures_of(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each set of shingle hashes, which begin at ``starts``, the smallest value of each hash function."""
+    values = (sets >> np.uint64(32)).astype(np.uint32)
+    out = np.empty((len(starts), HASHES), np.uint32)
+    # A few documents at once, so that their values stay in a processor's cache for all functions.
+    bounds = np.append(starts, len(values))
+    edges = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(values), CACHED)), len(starts)))
+    for a, b in zip(edges[:-1], edges[1:]):
+        some = values[bounds[a]:bounds[b]]
+        for k in range(HASHES):
+            out[a:b, k] = np.minimum.reduceat(some * FACTORS[k] + SHIFTS[k], starts[a:b] - starts[a])
     return out
 
 
@@ -53,15 +70,16 @@ def _sketches(size: int):
             data, bounds = arrow_text.text_bytes(piece.column("text"))
             hashes, rows = word_hashes.word_hashes(data, bounds, fold_case=True)
             runs, rows = word_hashes.shingles(hashes, rows, size)
-            count = np.zeros(piece.num_rows, np.int64)
+            sets, bounds = distinct(runs, rows)
+            count = np.diff(bounds)
             digest = np.zeros((piece.num_rows, 2), np.uint64)
             signatures = np.zeros((piece.num_rows, HASHES), np.uint32)
-            for i, (a, b) in enumerate(zip(rows[:-1].tolist(), rows[1:].tolist())):
-                if b > a:
-                    one = np.unique(runs[a:b])
-                    count[i] = len(one)
-                    digest[i] = one.sum(), word_hashes.mix(one).sum()
-                    signatures[i] = signature(one)
+            filled = np.flatnonzero(count)
+            if len(filled):
+                starts = bounds[filled]
+                digest[filled, 0] = np.add.reduceat(sets, starts)
+                digest[filled, 1] = np.add.reduceat(word_hashes.mix(sets), starts)
+                signatures[filled] = signatures_of(sets, starts)
             keys = word_hashes.mix((signatures.reshape(-1, BANDS, BAND_ROWS) * BAND_FACTORS).sum(axis=2, dtype=np.uint64))
             yield pa.RecordBatch.from_arrays([
                 piece.column("id"), pa.array(count), arrow_text.binaries(digest.view(np.uint8)),

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridcast.llm import embedding_duplicates, near_duplicates, repeated_passages, word_hashes
@@ -58,6 +59,24 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, pairs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_signatures_do_not_depend_on_how_many_are_computed_at_once(monkeypatch):
+    sets, starts = word_hashes.mix(np.arange(1, 41, dtype=np.uint64)), np.array([0, 1, 4, 30])
+    values = (sets >> np.uint64(32)).astype(np.uint32)
+    want = [(near_duplicates.FACTORS * v + near_duplicates.SHIFTS).min(axis=1).tolist() for v in np.split(values, starts[1:])]
+    for cached in (1, 7, 1000):
+        monkeypatch.setattr(near_duplicates, "CACHED", cached)
+        assert near_duplicates.signatures_of(sets, starts).tolist() == want
+
+
+def test_sketches_of_repeated_missing_and_short_texts():
+    rows = [None, "ba be ba be ba be ba", "", "ca", "ba be ba be ba", " "]
+    batch = pa.RecordBatch.from_pydict({"id": range(6), "text": pa.array(rows, pa.string())})
+    out = pa.Table.from_batches(near_duplicates._sketches(4)([batch])).to_pydict()
+    assert out["n_shingles"] == [0, 2, 0, 1, 2, 0]
+    assert out["digest"][1] == out["digest"][4] != out["digest"][3] and out["codes"][1] == out["codes"][4]
+    assert out["digest"][0] == out["digest"][2] == out["digest"][5] == bytes(16)
+
+
 def test_components_of_a_long_path_and_of_nothing(spark):
     path = spark.createDataFrame([(i + 1, i) for i in range(20)] + [(40, 41), (41, 40), (50, 50), (None, 3)], "a long, b long")
     got = {r.id: r.component for r in components(path).collect()}
